@@ -27,8 +27,8 @@ from tasteloom.functions.arrow import (
     to_numpy,
 )
 from tasteloom.operators.tiles import (
+    cogroup_tiles,
     hash_block,
-    map_tiles,
     spread_senders,
     tile_count,
     to_tiles,
@@ -226,7 +226,7 @@ def search_blocks(
     item_side = spread_senders(items, "item_id", query_blocks).withColumn(
         "tile", F.explode(F.sequence(first_tile, first_tile + query_blocks - 1))
     )
-    lists = map_tiles(
+    lists = cogroup_tiles(
         to_tiles(query_side, n_tiles), to_tiles(item_side, n_tiles), search_tile, MATCHES_SCHEMA
     )
     best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, k).alias("matches")

@@ -6,14 +6,18 @@ and choose the number of tiles from the size of the data, so a tile never outgro
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tasteloom.functions.arrow import to_matrix
 
@@ -62,13 +66,29 @@ def spread_senders(rows: DataFrame, key: str, copies: int) -> DataFrame:
     return rows.repartition(_task_count(rows, copies), key)
 
 
-def map_tiles(
+def _run_tile(work: Callable[..., pa.Table], schema: pa.Schema, *inputs: pa.Table) -> pa.Table:
+    # A worker collects garbage after every task. Exempting its imports halves a short task's cost.
+    if not gc.get_freeze_count():
+        gc.freeze()
+    return work(*inputs).cast(schema)
+
+
+def map_tiles(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Call ``work`` with the rows of each tile of a table laid out by :func:`to_tiles`."""
+    columns = StructType.fromDDL(schema)
+    run = partial(_run_tile, work, to_arrow_schema(columns))
+    return rows.groupBy("tile").applyInArrow(lambda tile: run(tile), columns)
+
+
+def cogroup_tiles(
     left: DataFrame, right: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Call ``work`` with the rows of each tile of two tables laid out by :func:`to_tiles`."""
+    """Like :func:`map_tiles`, with the rows that two tables have in each tile."""
+    columns = StructType.fromDDL(schema)
+    run = partial(_run_tile, work, to_arrow_schema(columns))
     # Renaming keeps the sides apart when they stem from one table; Spark would prune the right one.
     both = left.groupBy("tile").cogroup(right.toDF(*right.columns).groupBy("tile"))
-    return both.applyInArrow(lambda left_rows, right_rows: work(left_rows, right_rows), schema)
+    return both.applyInArrow(lambda left_tile, right_tile: run(left_tile, right_tile), columns)
 
 
 def gram_matrix(vectors: DataFrame, column: str, length: int) -> np.ndarray:

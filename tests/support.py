@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tasteloom.sources.tables import RATINGS_SCHEMA, SCHEMAS, table_path
+from tasteloom.sources.tables import RATINGS_SCHEMA, SCHEMAS, Data, table_path
 
 
 def data_folder(name: str) -> str:
@@ -76,10 +76,10 @@ def assert_rows(result: DataFrame | pa.Table, expected: DataFrame | Iterable[Seq
         assert len(got) == len(want) and all(map(_close, got, want)), f"{got} instead of {want}"
 
 
-def run_sql(statement: str, data: str) -> pa.Table:
-    """Run a statement in DuckDB over the tables of a data folder."""
+def run_sql(statement: str, data: Data) -> pa.Table:
+    """Run a statement in DuckDB over a job's input tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in SCHEMAS if isinstance(data, str) else data:
             path = table_path(data, name)
             if os.path.exists(path):
                 files = f"{path}/*.parquet" if os.path.isdir(path) else path
@@ -87,12 +87,13 @@ def run_sql(statement: str, data: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data: str) -> None:
-    """The result has the columns, types and rows that the statement gives."""
+def assert_matches_sql(result: DataFrame, statement: str, data: str) -> int:
+    """The result has the columns, types and rows that the statement gives; returns their number."""
     expected = run_sql(statement, data)
     columns = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in columns]
     assert_rows(result, rows_of(expected))
+    return expected.num_rows
 
 
 def vectors_of(table: pd.DataFrame, key: str) -> tuple[np.ndarray, np.ndarray]:
