@@ -34,7 +34,7 @@ def random_vector(length: int, reach: float, seed: int, *keys: str) -> Column:
 
 def dot(left: str, right: str, length: int) -> Column:
     """The dot product of two vectors, written out so that it stays inside generated code."""
-    terms = (f"double(`{left}`[{dim}]) * double(`{right}`[{dim}])" for dim in range(length))
+    terms = (f"double(get({left}, {dim})) * double(get({right}, {dim}))" for dim in range(length))
     return F.expr(" + ".join(terms) or "0D")
 
 

@@ -36,8 +36,8 @@ from tasteloom.operators.tiles import (
 
 MATCHES_SCHEMA = "tile int, query_id bigint, matches array<struct<cost: double, item_id: bigint>>"
 
-QUERIES_PER_CHUNK = 512
-ITEMS_PER_STRIP = 4096
+QUERIES_PER_CHUNK = 128
+ITEMS_PER_STRIP = 2048
 MERGE_FAN_IN = 64
 
 
@@ -120,8 +120,7 @@ class Shortlist:
         self.first_query = queries.start
         self.k = k
         self.bounds = np.full(len(queries), np.inf, np.float32)
-        self._parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))]
-        self._n_unsettled = 0
+        self._keep(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))
 
     def offer(self, rows: np.ndarray, items: slice, hidden: tuple | None = None) -> None:
         """Show a run of items to the queries ``rows``; ``hidden`` indexes pairs to pass over."""
@@ -135,25 +134,38 @@ class Shortlist:
         cells = np.flatnonzero(estimates < self.bounds[rows, None])
         row, column = np.divmod(cells, estimates.shape[1])
         self._parts.append((rows[row], items.start + column, estimates.ravel()[cells]))
-        self._n_unsettled += len(cells)
-        if self._n_unsettled > 2 * self.k * len(self.bounds):
-            self.settle()
+        self._n_candidates += len(cells)
+        if self._n_candidates > 3 * self.k * len(self.bounds):
+            self._cut_by_estimate()
+            if self._n_candidates > 2 * self.k * len(self.bounds):
+                self.settle()
+
+    def _keep(self, rows: np.ndarray, items: np.ndarray, estimates: np.ndarray) -> None:
+        self._parts = [(rows, items, estimates)]
+        self._n_candidates = len(rows)
+
+    def _cut_by_estimate(self) -> None:
+        """Drop the candidates that are clearly worse than their query's k-th best."""
+        rows, items, estimates = (np.concatenate(column) for column in zip(*self._parts))
+        counts = np.bincount(rows, minlength=len(self.bounds))
+        full = np.flatnonzero(counts >= self.k)
+        # Estimates lie between -1 and 1, so one plain sort orders them query by query.
+        kth = np.sort(4.0 * rows + estimates)[offsets_of(counts)[full] + self.k - 1] - 4.0 * full
+        self.bounds[full] = kth + self.tile.slack
+        kept = estimates < self.bounds[rows]
+        self._keep(rows[kept], items[kept], estimates[kept])
 
     def settle(self) -> pa.ListArray:
-        """Cut each query's candidates to its k best, and return these as lists of matches."""
-        rows, items, estimates = (np.concatenate(column) for column in zip(*self._parts))
+        """Cut each query's candidates to exactly its k best, and return these as its matches."""
+        self._cut_by_estimate()
+        ((rows, items, estimates),) = self._parts
         costs = self.tile.costs(self.first_query + rows, items)
-        order = np.lexsort((self.tile.item_ids[items], costs, rows))
+        ids = self.tile.item_ids[items]
+        order = np.lexsort((ids, costs, rows))
         counts = np.bincount(rows, minlength=len(self.bounds))
-        place = np.arange(len(order)) - offsets_of(counts)[rows[order]]
-        kept, last = order[place < self.k], order[place == self.k - 1]
-
-        self.bounds[rows[last]] = estimates[last] + self.tile.slack
-        self._parts = [(rows[kept], items[kept], estimates[kept])]
-        self._n_unsettled = 0
-        matches = pa.StructArray.from_arrays(
-            [costs[kept], self.tile.item_ids[items[kept]]], ["cost", "item_id"]
-        )
+        kept = order[np.arange(len(order)) - offsets_of(counts)[rows[order]] < self.k]
+        self._keep(rows[kept], items[kept], estimates[kept])
+        matches = pa.StructArray.from_arrays([costs[kept], ids[kept]], ["cost", "item_id"])
         return to_lists(matches, np.minimum(counts, self.k))
 
 

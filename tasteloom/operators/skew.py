@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasteloom.session import checkpoint, pin
+from tasteloom.session import materialize, pin, prepare
 
 Order = Sequence[str | Column]
 
@@ -25,11 +25,10 @@ def lookup(
     """Join ``facts`` to a side with one row per key, splitting hot keys across tasks.
 
     Spark broadcasts the dimension only if it finds it small. Otherwise adaptive execution cuts each
-    oversized partition of ``facts`` into pieces. By default it refuses to when the dimension comes
-    straight from an aggregate on the join key, or when an aggregate on that key follows. The
-    coalesce, which moves no rows, lifts the first limit and the setting lifts the second.
+    oversized partition of ``facts`` into pieces. It would not do so for a dimension that comes
+    straight from an aggregate on the join key; the coalesce, which moves no rows, hides that.
     """
-    facts.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    prepare(facts.sparkSession)
     keys = [on] if isinstance(on, str) else list(on)
     return facts.join(dimension.coalesce(ALL_PARTITIONS), keys, how)
 
@@ -57,17 +56,21 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) ->
     return cut(rows, *keys)
 
 
-def number_by_range(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+def number_by_range(
+    rows: DataFrame, keys: Sequence[str], order: Order, name: str, n_ranges: int | None = None
+) -> DataFrame:
     """Number the rows of a few large groups from 1, with every group spread over many tasks.
 
     Rows are sorted into ranges and numbered within each; a range is then shifted by the rows of
     its group in earlier ranges. The shifts are at most one row per range plus one per group, so the
-    caller must bound the number of groups. Without ``keys`` the whole table is one group.
+    caller must bound the number of groups. Without ``keys`` the whole table is one group, and
+    without ``n_ranges`` Spark sizes the ranges by their compressed bytes.
     """
     # The source partition breaks ties, so that even identical rows are divided between ranges.
     ranged = rows.withColumn("_source", F.spark_partition_id())
-    placed = checkpoint(
-        ranged.repartitionByRange(*keys, *order, "_source")
+    fixed_count = [n_ranges] if n_ranges else []
+    placed = materialize(
+        ranged.repartitionByRange(*fixed_count, *keys, *order, "_source")
         .sortWithinPartitions(*keys, *order)
         .select(
             *rows.columns,
@@ -101,7 +104,9 @@ def number_rows(
     if hot.isEmpty():
         return rows.withColumn(name, place)
     ordinary = rows.join(F.broadcast(hot), list(keys), "left_anti").withColumn(name, place)
-    split = number_by_range(rows.join(F.broadcast(hot), list(keys), "left_semi"), keys, order, name)
+    of_hot_groups = rows.join(F.broadcast(hot), list(keys), "left_semi")
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    split = number_by_range(of_hot_groups, keys, order, name, n_ranges)
     return ordinary.unionByName(split).select(*rows.columns, name)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,11 +18,36 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that the jobs count on in any session, unless its owner has chosen otherwise.
+JOB_DEFAULTS = {
+    # Split a join's hot keys even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM interprets longer methods, which a few dot products can add up to, very slowly.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # An event may come again however late, so its id is kept for good: on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_prepared: WeakSet[SparkSession] = WeakSet()
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Fill in the ``JOB_DEFAULTS`` that a session leaves unset. Reading a named table does this."""
+    if spark not in _prepared:
+        for key, value in JOB_DEFAULTS.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+        _prepared.add(spark)
+    return spark
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults; the master comes from the deployment."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    return prepare(builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate())
 
 
 def shared_folder(spark: SparkSession) -> str:

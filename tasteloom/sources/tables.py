@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tasteloom.session import prepare
+
 # Either a folder that holds each table as ``<name>.parquet``, or the path of each table by name.
 Data = str | Mapping[str, str]
 
@@ -52,7 +54,7 @@ def _read_options(path: str) -> dict[str, str]:
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """Scan a named table with its declared schema."""
     path = table_path(data, name)
-    return spark.read.schema(SCHEMAS[name]).options(**_read_options(path)).parquet(path)
+    return prepare(spark).read.schema(SCHEMAS[name]).options(**_read_options(path)).parquet(path)
 
 
 def read_split_tables(spark: SparkSession, data: Data) -> tuple[DataFrame, DataFrame]:
@@ -70,7 +72,7 @@ def stream_table(
     spark: SparkSession, data: Data, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a named table as a file stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = prepare(spark).readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder; as a glob it may also be a single file.

@@ -13,15 +13,6 @@ from tasteloom.sources.files import OwnFolders
 from tasteloom.sources.sinks import output_folder
 from tasteloom.sources.tables import Data, stream_table
 
-# An event may come again however late, so its id is never forgotten. Unless the session says
-# otherwise, that state lives on disk and only its changes are checkpointed.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -48,9 +39,6 @@ class StreamJob:
 
     def run(self, writer: DataStreamWriter) -> None:
         """Start a query, resuming from its checkpoint, and wait for it to end."""
-        for key, value in STATE_DEFAULTS.items():
-            if self.spark.conf.get(key, None) is None:
-                self.spark.conf.set(key, value)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         location = f"{self.folder}/checkpoints/{self.name}"
         query = writer.trigger(**trigger).option("checkpointLocation", location).start()
