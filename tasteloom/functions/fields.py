@@ -15,25 +15,22 @@ DECIMAL_NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)"
 
 
 def _number(field: Column, pattern: str, data_type: str) -> Column:
-    """``field`` without padding and one pair of quotes, or null unless it matches ``pattern``."""
-    match = F.regexp_extract(field, rf'\A *("?)({pattern})\1 *\z', 2)
-    return match.try_cast(data_type)
+    """``field`` without padding and one pair of quotes, or null unless it matches ``pattern``.
 
-
-def _whole_number(field: Column) -> Column:
-    """Nearly every field is a number as Spark would print it, and those skip the pattern."""
-    plain = field.try_cast("long")
-    return F.when(plain.cast("string") == field, plain).otherwise(_number(field, WHOLE_NUMBER, "long"))
+    Bare numbers skip the extraction, and malformed text never reaches the cast, which fails slowly.
+    """
+    unwrapped = F.get(F.regexp_extract_all(field, F.lit(rf'\A *("?)({pattern})\1 *\z'), 2), 0)
+    return F.when(field.rlike(rf"\A{pattern}\z"), field).otherwise(unwrapped).try_cast(data_type)
 
 
 def rating_columns(fields: Sequence[Column]) -> list[Column]:
     """Four text fields as user_id, item_id, rating and ts. A malformed field becomes null."""
     user_id, item_id, rating, ts = fields
     return [
-        _whole_number(user_id).alias("user_id"),
-        _whole_number(item_id).alias("item_id"),
+        _number(user_id, WHOLE_NUMBER, "long").alias("user_id"),
+        _number(item_id, WHOLE_NUMBER, "long").alias("item_id"),
         _number(rating, DECIMAL_NUMBER, "float").alias("rating"),
-        _whole_number(ts).alias("ts"),
+        _number(ts, WHOLE_NUMBER, "long").alias("ts"),
     ]
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.models.least_squares import OTHER_SIDE, weigh_pairs
-from tasteloom.operators.interactions import stack_sides
+from tasteloom.models.least_squares import weigh_pairs
+from tasteloom.operators.interactions import OTHER_SIDE, stack_sides
 from tasteloom.operators.skew import lookup
 from tasteloom.session import materialize
 

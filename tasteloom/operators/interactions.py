@@ -9,6 +9,7 @@ from tasteloom.operators.cleaning import PAIR, drop_incomplete
 from tasteloom.operators.skew import lookup, number_by_range
 
 SIDES = ("user", "item")
+OTHER_SIDE = {"user": "item", "item": "user"}
 
 # Relative standard error of the distinct counts: an error of 5% is over four deviations away.
 SKETCH_ERROR = 0.0125
@@ -17,11 +18,9 @@ SKETCH_ERROR = 0.0125
 def by_side(ratings: DataFrame, *carried: str | Column) -> DataFrame:
     """Each row once under its user and once under its item, so that one scan serves both sides.
 
-    Gives ``side``, the non-null ``raw_id``, the ``partner_id`` on the other side, and ``carried``.
+    Gives ``side``, the non-null ``raw_id``, and the ``carried`` columns.
     """
-    both = F.expr(
-        "stack(2, 'user', user_id, item_id, 'item', item_id, user_id) AS (side, raw_id, partner_id)"
-    )
+    both = F.expr("stack(2, 'user', user_id, 'item', item_id) AS (side, raw_id)")
     return ratings.select(both, *carried).filter(F.col("raw_id").isNotNull())
 
 
