@@ -26,7 +26,7 @@ from tasteloom.plans import (
     training,
     tuning,
 )
-from tasteloom.session import build_session
+from tasteloom.session import build_session, temporary_steps
 from tasteloom.sources.sinks import stage_parquet
 from tasteloom.sources.tables import SCHEMAS, Data, table_path
 from tasteloom.streaming import activity, monitors
@@ -79,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     repeated = {"action": "append", "default": []}
     parser.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs listed below")
-    parser.add_argument("--data", help="folder of <table>.parquet inputs, or of CSV files to ingest")
+    parser.add_argument("--data", help="folder of <table>.parquet inputs, or of CSV files")
     parser.add_argument(
         "--table", type=_assignment, metavar="NAME=PATH", help="path of one input table", **repeated
     )
@@ -131,5 +131,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parse(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tasteloom").setLevel(logging.INFO)
-    with build_session(f"tasteloom {arguments.job}", dict(arguments.conf)) as spark:
+    spark = build_session(f"tasteloom {arguments.job}", dict(arguments.conf))
+    with spark, temporary_steps(spark):
         run(spark, arguments).show(arguments.show, truncate=40)

@@ -103,7 +103,8 @@ def concentration_curve(ratings: DataFrame) -> DataFrame:
 
 def support_quantiles(ratings: DataFrame, percents: Sequence[int] = QUANTILE_PERCENTS) -> DataFrame:
     """Sketched quantiles of the number of ratings per user and per item."""
-    supports = by_side(ratings, "rating").groupBy("side", "raw_id").agg(F.count("rating").alias("n"))
+    ids = by_side(ratings, "rating").groupBy("side", "raw_id")
+    supports = ids.agg(F.count("rating").alias("n"))
     fractions = [percent / 100 for percent in percents]
     sketched = supports.groupBy("side").agg(
         F.lit(list(percents)).alias("pct"),

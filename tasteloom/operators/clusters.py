@@ -16,7 +16,7 @@ from tasteloom.functions.vectors import array_literal, collect_vector, squared_d
 from tasteloom.session import checkpoint
 
 N_CLUSTERS = 10
-CLUSTER_ITERATIONS = 50
+CLUSTER_ITERATIONS = 30
 CELL_ITERATIONS = 6
 
 
@@ -54,7 +54,7 @@ def _nearest(centres: np.ndarray) -> Column:
 
 
 def _assign(vectors: DataFrame, centres: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """Label vectors by their nearest centre, and move each centre that has members to their mean."""
+    """Label vectors by their nearest centre; also gives the means of the non-empty clusters."""
     labelled = vectors.withColumn("nearest", _nearest(centres))
     occupied = (
         labelled.select("nearest", F.posexplode("features").alias("dim", "entry"))
@@ -69,11 +69,12 @@ def _assign(vectors: DataFrame, centres: np.ndarray) -> tuple[DataFrame, np.ndar
     number = F.array_position(F.lit(occupied["nearest"].to_pylist()), F.col("nearest")) - 1
     own_centre = F.get(array_literal(means), F.col("cluster_id"))
     members = labelled.withColumn("cluster_id", number.cast("int")).drop("nearest")
-    return members.withColumn("centre_dist", F.sqrt(squared_distance("features", own_centre))), means
+    distance = F.sqrt(squared_distance("features", own_centre))
+    return members.withColumn("centre_dist", distance), means
 
 
 def cluster_vectors(vectors: DataFrame, k: int = N_CLUSTERS, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``cluster_id`` and ``centre_dist``, the distance to the mean of the cluster's ``features``.
+    """Add ``cluster_id`` and ``centre_dist``, the distance to the cluster's mean ``features``.
 
     There are ``k`` non-empty clusters unless there are fewer distinct vectors.
     """

@@ -108,7 +108,9 @@ def served_slots(served: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """
     slot = F.when(F.col("pos") <= k, F.struct("pos", "item_id"))
     lists = served.groupBy("user_id").agg(F.sort_array(F.collect_list(slot)).alias("slots"))
-    return lists.selectExpr("user_id", "slots.pos AS served_positions", "slots.item_id AS served_items")
+    return lists.selectExpr(
+        "user_id", "slots.pos AS served_positions", "slots.item_id AS served_items"
+    )
 
 
 def served_hits(served: DataFrame, truth: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
@@ -161,7 +163,9 @@ def count_hits(lists: DataFrame, relevant: DataFrame) -> DataFrame:
     )
 
 
-def mean_precision(hits: DataFrame, k: int = LIST_LENGTH, by: Sequence[str] = BY_SPLIT) -> DataFrame:
+def mean_precision(
+    hits: DataFrame, k: int = LIST_LENGTH, by: Sequence[str] = BY_SPLIT
+) -> DataFrame:
     """Users, hits and mean precision at ``k``, from one row with ``n_hits`` per user."""
     totals = hits.groupBy(*by).agg(F.count("*").alias("n_users"), F.sum("n_hits").alias("n_hits"))
     return totals.withColumn(f"precision_at_{k}", F.col("n_hits") / (k * F.col("n_users")))

@@ -31,7 +31,7 @@ from tasteloom.session import materialize
 
 
 def score_open(model: FactorModel, truth: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-    """Each known user's top ``k`` by dot product, seen items included, scored against their truth."""
+    """Each known user's top ``k`` by dot product, seen items included, with its metrics."""
     lists = recommended_ids(recommend_top_k(model, truth, k))
     return score_lists(pair_with_truth(lists, truth), k)
 
@@ -86,7 +86,7 @@ def compare_protocols(
         ("masked", "factors"): count_hits(unseen_lists, relevant),
     }
     labelled = (
-        rows.select("split", F.lit(protocol).alias("protocol"), F.lit(name).alias("ranker"), "n_hits")
+        rows.selectExpr("split", f"'{protocol}' AS protocol", f"'{name}' AS ranker", "n_hits")
         for (protocol, name), rows in hits.items()
     )
     return mean_precision(reduce(DataFrame.union, labelled), k, ["split", "protocol", "ranker"])

@@ -37,7 +37,7 @@ def recommend_top_k(
     seen: DataFrame | None = None,
     sizes: TileSizes = TileSizes(),
 ) -> DataFrame:
-    """The exact top ``k`` by dot product for the model's users, or for those who occur in ``users``.
+    """The exact top ``k`` by dot product for the model's users, or for those in ``users``.
 
     ``biased`` adds both biases to the score, and the pairs in ``seen`` are never listed. Read the
     result with :func:`recommended_ids` or :func:`recommended_slots`.

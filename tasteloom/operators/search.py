@@ -26,6 +26,7 @@ from tasteloom.functions.arrow import (
     to_matrix,
     to_numpy,
 )
+from tasteloom.operators.skew import lookup
 from tasteloom.operators.tiles import (
     cogroup_tiles,
     hash_block,
@@ -273,7 +274,8 @@ def top_k(
     if hidden is None:
         queries = queries.withColumn("hidden", F.array().cast("array<bigint>"))
     else:
-        masks = hidden.groupBy("query_id", block).agg(F.collect_set("item_id").alias("hidden"))
+        listable = lookup(hidden, items.select("item_id"), "item_id", "left_semi")
+        masks = listable.groupBy("query_id", block).agg(F.collect_set("item_id").alias("hidden"))
         queries = queries.join(masks, ["query_id", "block"], "left")
     search_tile = partial(_search_tile, metric=metric, k=k)
     return search_blocks(
@@ -284,4 +286,4 @@ def top_k(
 def match_rows(lists: DataFrame) -> DataFrame:
     """One row per match: query_id, ``pos`` from 1, item_id and cost."""
     slots = lists.select("query_id", F.posexplode("matches").alias("place", "match"))
-    return slots.select("query_id", (F.col("place") + 1).alias("pos"), "match.item_id", "match.cost")
+    return slots.selectExpr("query_id", "place + 1 AS pos", "match.item_id", "match.cost")

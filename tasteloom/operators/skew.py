@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasteloom.session import materialize, pin, prepare
+from tasteloom.session import materialize, pin, prepare, shuffle_width
 
 Order = Sequence[str | Column]
 
@@ -35,8 +36,8 @@ def lookup(
 
 def top_rows(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1 as ``pos``. Each task passes on only k."""
-    first = rows.orderBy(*order).limit(k)
-    return first.select(F.row_number().over(Window.orderBy(*order)).alias("pos"), "*")
+    first = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return first.selectExpr("int(monotonically_increasing_id() + 1) AS pos", "*")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
@@ -78,14 +79,21 @@ def number_by_range(
             F.monotonically_increasing_id().alias("_serial"),
         )
     )
+    return placed.join(F.broadcast(_range_shifts(placed, keys)), ["_range", *keys]).select(
+        *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
+    )
+
+
+def _range_shifts(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per range and group, what turns a ``_serial`` into a row number within the group."""
     runs = placed.groupBy("_range", *keys).agg(
         F.count("*").alias("_rows"), F.max("_serial").alias("_last")
     )
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy("_range"))
-    shifts = pin(runs.select("_range", *keys, (rows_so_far - F.col("_last")).alias("_shift")))
-    return placed.join(F.broadcast(shifts), ["_range", *keys]).select(
-        *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
-    )
+    table = runs.toArrow().sort_by("_last")
+    sizes = table.to_pandas()
+    rows_so_far = (sizes.groupby(list(keys)) if keys else sizes)["_rows"].cumsum()
+    shifts = table.append_column("_shift", pa.array(rows_so_far - sizes["_last"], pa.int64()))
+    return placed.sparkSession.createDataFrame(shifts)
 
 
 def number_rows(
@@ -105,8 +113,7 @@ def number_rows(
         return rows.withColumn(name, place)
     ordinary = rows.join(F.broadcast(hot), list(keys), "left_anti").withColumn(name, place)
     of_hot_groups = rows.join(F.broadcast(hot), list(keys), "left_semi")
-    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    split = number_by_range(of_hot_groups, keys, order, name, n_ranges)
+    split = number_by_range(of_hot_groups, keys, order, name, shuffle_width(rows.sparkSession))
     return ordinary.unionByName(split).select(*rows.columns, name)
 
 

@@ -20,13 +20,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tasteloom.functions.arrow import to_matrix
+from tasteloom.session import shuffle_width
 
 TASKS_PER_CORE = 8
 COPIES_PER_SENDER = 64
 
 
 def tile_count(spark: SparkSession, size: int, smallest: int, largest: int) -> int:
-    """Enough tiles that none exceeds ``largest``, and more to fill idle cores, down to ``smallest``."""
+    """Enough tiles that none exceeds ``largest``; more, down to ``smallest``, to fill the cores."""
     to_fill_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / smallest))
     return max(1, to_fill_cores, math.ceil(size / largest))
 
@@ -38,9 +39,8 @@ def hash_block(n_blocks: int, *keys: str | Column) -> Column:
 
 def _task_count(rows: DataFrame, n_tiles: int) -> int:
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
-    return min(n_tiles, max(shuffle_partitions, TASKS_PER_CORE * cores))
+    return min(n_tiles, max(shuffle_width(spark), TASKS_PER_CORE * cores))
 
 
 def to_tiles(rows: DataFrame, n_tiles: int) -> DataFrame:

@@ -17,7 +17,8 @@ _ERROR_SUMMARY = "count(*) AS n_scored, avg(error) AS mean_error, sqrt(avg(error
 
 def rating_rmse(spark: SparkSession, data: Data) -> DataFrame:
     """Measure a stored model's root mean squared rating error on validation and test."""
-    return errors.rmse(predict_ratings(spark, data, keep_unknown=True), ["split"]).drop("mean_error")
+    predictions = predict_ratings(spark, data, keep_unknown=True)
+    return errors.rmse(predictions, ["split"]).drop("mean_error")
 
 
 RATING_RMSE_SQL = f"""
@@ -60,7 +61,7 @@ FROM predictions LEFT JOIN genres USING (item_id) GROUP BY ALL
 
 
 def worst_predicted_users(spark: SparkSession, data: Data, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Find the users whose ratings are predicted worst, with their training volume and main genre."""
+    """Find the worst-predicted users, with their training volume and main genre."""
     train, movies = read_table(spark, data, "train_ratings"), read_table(spark, data, "movies")
     return errors.worst_users(predict_ratings(spark, data), train, movies, k)
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tasteloom.operators import interactions
 from tasteloom.operators.cleaning import RELEVANT_RATING, filter_relevant
 from tasteloom.plans import sql_parts as sql
-from tasteloom.session import materialize
 from tasteloom.sources.sinks import output_folder, write_report
 from tasteloom.sources.tables import Data, read_table
 
@@ -57,11 +56,14 @@ def encode_relevant_heldout(
 ) -> DataFrame:
     """Encode the relevant held-out ratings in the training matrix's coordinates.
 
-    Rows with an unknown user or item are dropped, and counted in the table ``encoding_report``.
+    Rows with an unknown user or item are left out. The stored ``encoded_heldout`` keeps them with
+    a null coordinate, and ``encoding_report`` counts them.
     """
+    folder = output_folder(spark, output_dir, "encode_relevant_heldout")
     relevant = filter_relevant(read_table(spark, data, "heldout_ratings"), threshold)
     encoded = interactions.encode_interactions(relevant, id_index(spark, data), unknown="keep")
-    encoded = materialize(encoded.select("split", "user_idx", "item_idx", "rating"))
+    encoded = encoded.select("split", "user_idx", "item_idx", "rating")
+    encoded = stage_parquet(encoded, folder, "encoded_heldout")
     unknown_user, unknown_item = F.col("user_idx").isNull(), F.col("item_idx").isNull()
     counts = encoded.groupBy("split").agg(
         F.count("*").alias("n_relevant"),
@@ -69,7 +71,6 @@ def encode_relevant_heldout(
         F.count_if(unknown_item).alias("n_unknown_item"),
         F.count_if(unknown_user | unknown_item).alias("n_dropped"),
     )
-    folder = output_folder(spark, output_dir, "encode_relevant_heldout")
     write_report(counts, folder, "encoding_report")
     return encoded.filter(~unknown_user & ~unknown_item)
 

@@ -41,7 +41,9 @@ FROM ratings WHERE item_id IS NOT NULL GROUP BY item_id
 """
 
 
-def active_users(spark: SparkSession, data: Data, *, more_than: int = ACTIVE_USER_ROWS) -> DataFrame:
+def active_users(
+    spark: SparkSession, data: Data, *, more_than: int = ACTIVE_USER_ROWS
+) -> DataFrame:
     """List the users with many ratings, and their counts."""
     return activity.active_users(user_activity(spark, data, more_than=more_than))
 
@@ -127,7 +129,8 @@ WITH plotted AS (
            coalesce(28 * (r - min(r) OVER ()) / nullif(max(r) OVER () - min(r) OVER (), 0), 0) AS y
     FROM plotted
 ), candidates AS (
-    SELECT round_even(x, 0) AS x1, round_even(y, 0) AS y1, floor(x) + 0.5 AS x2, floor(y) + 0.5 AS y2,
+    SELECT round_even(x, 0) AS x1, round_even(y, 0) AS y1,
+           floor(x) + 0.5 AS x2, floor(y) + 0.5 AS y2,
            pow(x - x1, 2) + 3 * pow(y - y1, 2) < pow(x - x2, 2) + 3 * pow(y - y2, 2) AS on_whole
     FROM scaled
 )

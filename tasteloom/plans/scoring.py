@@ -67,7 +67,8 @@ SERVED_UNSEEN_SQL = "SELECT * FROM served_lists ANTI JOIN train_ratings USING (u
 
 def predict_ratings(spark: SparkSession, data: Data, *, keep_unknown: bool = False) -> DataFrame:
     """Predict the held-out ratings, dropping those of users or items that the model lacks."""
-    pairs = read_table(spark, data, "heldout_ratings").select("split", "user_id", "item_id", "rating")
+    heldout = read_table(spark, data, "heldout_ratings")
+    pairs = heldout.select("split", "user_id", "item_id", "rating")
     return recommend.predict_ratings(FactorModel.load(spark, data), pairs, keep_unknown)
 
 

@@ -59,7 +59,7 @@ def user_draw(salt: str, seed: str = "1004") -> str:
 def fold(seed: str = "1004") -> str:
     """The user's fold."""
     draw = user_draw("split", seed)
-    return f"CASE WHEN {draw} < 0.6 THEN 'train' WHEN {draw} < 0.8 THEN 'validation' ELSE 'test' END"
+    return f"if({draw} < 0.6, 'train', if({draw} < 0.8, 'validation', 'test'))"
 
 
 def band(count: str) -> str:

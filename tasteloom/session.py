@@ -1,14 +1,17 @@
-"""Session settings and the shared folder that keeps intermediate results safe from lost executors."""
+"""Session settings, and the shared folder in which intermediate results outlive executors."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
-from weakref import WeakSet
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tasteloom.sources.files import OwnFolders
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,6 +35,7 @@ JOB_DEFAULTS = {
 }
 
 _prepared: WeakSet[SparkSession] = WeakSet()
+_step_folders: WeakKeyDictionary[SparkSession, OwnFolders] = WeakKeyDictionary()
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -50,6 +54,12 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return prepare(builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate())
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks for a shuffle that must not shrink: as configured, or one per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -83,10 +93,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    rows.write.parquet(path)
+    if spark in _step_folders:
+        _step_folders[spark].create(path)
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` writes within the block, so store results before it ends."""
+    folders = _step_folders[spark] = OwnFolders(spark)
+    try:
+        yield
+    finally:
+        _step_folders.pop(spark, None)
+        folders.keep_only(set())
+
+
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a result of bounded size once and keep it as a literal table."""
     return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)

@@ -12,7 +12,7 @@ CSV_SCHEMA = "user_id string, item_id string, rating string, ts string"
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the CSV files under ``path``: one typed row per line that is not blank or a file's first.
+    """Read the CSV files under ``path``: a typed row per line, except headers and blanks.
 
     Fields bind by position; missing ones are null and extra ones are ignored. A malformed field
     becomes null and leaves the rest of its row intact. Quotes never protect a comma, so one stray

@@ -17,6 +17,11 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths name the same existing file or folder."""
+    return not set(matching(spark, path)).isdisjoint(matching(spark, other))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     system, location = _resolve(spark, path)

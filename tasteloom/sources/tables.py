@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from tasteloom.session import prepare
+from tasteloom.sources import files
 
 # Either a folder that holds each table as ``<name>.parquet``, or the path of each table by name.
 Data = str | Mapping[str, str]
@@ -42,19 +43,20 @@ def table_path(data: Data, name: str) -> str:
         return f"{str(data).rstrip('/')}/{name}.parquet"
     if name not in data:
         raise ValueError(f"No path was given for the table {name}")
-    return data[name]
+    return str(data[name])
 
 
-def _read_options(path: str) -> dict[str, str]:
-    """Keep ``split`` as a column when the path selects some folders of a stored split."""
-    table, selects_folders, _ = path.partition("/split=")
-    return {"basePath": table} if selects_folders else {}
+def _scan(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
+    """Read Parquet, keeping ``split`` as a column if the path picks folders of a stored split."""
+    table, picks_folders, _ = path.partition("/split=")
+    if not picks_folders:
+        return reader.parquet(path)
+    return reader.option("basePath", table).parquet(*files.matching(spark, path) or [path])
 
 
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
     """Scan a named table with its declared schema."""
-    path = table_path(data, name)
-    return prepare(spark).read.schema(SCHEMAS[name]).options(**_read_options(path)).parquet(path)
+    return _scan(spark, prepare(spark).read.schema(SCHEMAS[name]), table_path(data, name))
 
 
 def read_split_tables(spark: SparkSession, data: Data) -> tuple[DataFrame, DataFrame]:
@@ -83,7 +85,7 @@ def stream_table(
 def check_schema(spark: SparkSession, data: Data, name: str) -> None:
     """Raise unless the stored table has every declared column with its declared type."""
     path = table_path(data, name)
-    stored = dict(spark.read.options(**_read_options(path)).parquet(path).dtypes)
+    stored = dict(_scan(spark, spark.read, path).dtypes)
     problems = [
         f"{field.name} is {stored.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
         for field in StructType.fromDDL(SCHEMAS[name])

@@ -12,10 +12,9 @@ from tasteloom.operators.popularity import best_rated, item_totals
 from tasteloom.operators.skew import lookup, top_per_group
 from tasteloom.operators.support import MIN_SUPPORT, supported_ids
 from tasteloom.plans import sql_parts as sql
-from tasteloom.session import materialize
-from tasteloom.sources.tables import Data, read_table
+from tasteloom.sources.tables import Data, read_table, table_path
 from tasteloom.sources.versioned import UpsertTable, VersionedTable, totals_table
-from tasteloom.streaming.runner import StreamJob
+from tasteloom.streaming.runner import StreamJob, first_sightings
 
 LATE_AFTER_SECONDS = 3600
 
@@ -50,7 +49,7 @@ def stream_daily_activity(
     ).filter(F.col("subject").isNotNull())
 
     is_event = F.col("is_event")
-    increments = facts.dropDuplicates(["is_event", "subject", "day_start"]).select(
+    increments = first_sightings(facts, ["is_event", "subject", "day_start"]).select(
         "day_start",
         is_event.cast("long").alias("n_events"),
         (~is_event).cast("long").alias("n_users"),
@@ -130,7 +129,9 @@ def _progress_table(spark: SparkSession, folder: str, needed: int) -> UpsertTabl
     def add_up(rows: DataFrame) -> DataFrame:
         lowest = F.slice(F.sort_array(F.flatten(F.collect_list("lowest"))), 1, needed)
         return rows.groupBy("user_id").agg(
-            F.max("n_before").alias("n_before"), F.sum("n_new").alias("n_new"), lowest.alias("lowest")
+            F.max("n_before").alias("n_before"),
+            F.sum("n_new").alias("n_new"),
+            lowest.alias("lowest"),
         )
 
     schema = "user_id bigint, n_before bigint, n_new bigint, lowest array<bigint>"
@@ -162,12 +163,15 @@ def stream_user_support(
     """
     job = StreamJob.open(spark, "stream_user_support", output_dir, **pace)
     ratings, needed = read_table(spark, data, "ratings"), user_support + 1
-    supported = materialize(supported_ids(ratings, "item_id", item_support))
+    basis = (table_path(data, "ratings"), item_support)
+    items = supported_ids(ratings, "item_id", item_support)
+    supported = job.side_table("supported_items", items, *basis)
 
     def counted(rows: DataFrame) -> DataFrame:
         return lookup(drop_incomplete(rows), supported, "item_id", "left_semi")
 
-    before = materialize(counted(ratings).groupBy("user_id").agg(F.count("*").alias("n_before")))
+    supports = counted(ratings).groupBy("user_id").agg(F.count("*").alias("n_before"))
+    before = job.side_table("earlier_support", supports, *basis)
     progress = _progress_table(spark, job.folder, needed)
     eligible = eligible_users_table(spark, job.folder)
     crossing = F.try_element_at("lowest", (needed - F.col("n_before")).cast("int"))

@@ -40,9 +40,10 @@ def stream_ingest_csv(
     def handle(lines: DataFrame, batch_id: int) -> None:
         for status, (table, columns) in destinations.items():
             rows = lines.filter(F.col("status") == status).select(*columns)
-            rows.write.mode("overwrite").parquet(f"{table_path(job.folder, table)}/batch={batch_id}")
-        flags = ((F.col("status") == name).cast("long").alias(f"n_{name}") for name in LINE_STATUSES)
-        counts.upsert(lines.select("file_name", *flags), batch_id)
+            partition = f"{table_path(job.folder, table)}/batch={batch_id}"
+            rows.write.mode("overwrite").parquet(partition)
+        flags = (f"bigint(status = '{name}') AS n_{name}" for name in LINE_STATUSES)
+        counts.upsert(lines.selectExpr("file_name", *flags), batch_id)
 
     job.for_each_batch(classify_lines(job.read(data, "rating_lines")), handle)
     return counts.read()
@@ -53,8 +54,8 @@ WITH {sql.PARSED_LINES}, judged AS (
     SELECT *, NOT is_skipped AND len(fields) = 4 AND {sql.COMPLETE} AND ts IS NOT NULL AS is_staged
     FROM parsed_lines
 )
-SELECT file_name, count(*) FILTER (is_skipped) AS n_skipped, count(*) FILTER (is_staged) AS n_staged,
-       count(*) - n_skipped - n_staged AS n_quarantined
+SELECT file_name, count(*) FILTER (is_skipped) AS n_skipped,
+       count(*) FILTER (is_staged) AS n_staged, count(*) - n_skipped - n_staged AS n_quarantined
 FROM judged GROUP BY file_name
 """
 

@@ -12,10 +12,9 @@ from tasteloom.operators.evaluation import served_slots
 from tasteloom.operators.recommend import predict_ratings
 from tasteloom.operators.skew import lookup
 from tasteloom.plans import sql_parts as sql
-from tasteloom.session import materialize
-from tasteloom.sources.tables import Data, read_table
+from tasteloom.sources.tables import Data, read_table, table_path
 from tasteloom.sources.versioned import UpsertTable, totals_table
-from tasteloom.streaming.runner import StreamJob
+from tasteloom.streaming.runner import StreamJob, first_sightings
 
 
 def daily_error_table(spark: SparkSession, folder: str) -> UpsertTable:
@@ -97,7 +96,8 @@ def stream_served_precision(
     An item counts from its first good rating on; a later lower rating does not withdraw it.
     """
     job = StreamJob.open(spark, "stream_served_precision", output_dir, **pace)
-    lists = materialize(served_slots(read_table(spark, data, "served_lists"), k))
+    slots = served_slots(read_table(spark, data, "served_lists"), k)
+    lists = job.side_table("served_slots", slots, table_path(data, "served_lists"), k)
     table = served_scores_table(spark, job.folder, k)
     place = F.array_position("served_items", F.col("item_id")).cast("int")
 
@@ -111,7 +111,7 @@ def stream_served_precision(
         table.upsert(increments, batch_id)
 
     relevant = drop_incomplete(filter_relevant(job.read(data, "rating_feed"), threshold))
-    job.for_each_batch(relevant.select(*PAIR).dropDuplicates(), handle)
+    job.for_each_batch(first_sightings(relevant.select(*PAIR), PAIR), handle)
     return table.read()
 
 

@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tasteloom.session import new_folder
 from tasteloom.sources.files import OwnFolders
-from tasteloom.sources.sinks import output_folder
-from tasteloom.sources.tables import Data, stream_table
+from tasteloom.sources.sinks import fingerprint, output_folder, run_once, stage_parquet
+from tasteloom.sources.tables import Data, stream_table, table_path
+
+
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of a stream for each value of ``keys``, however late a repeat arrives.
+
+    Spark sends every repeat to the task that holds the key's state. Thinning them out beforehand
+    keeps a hot key from flooding that task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch).append_column("row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))
 
 
 @dataclass(frozen=True)
@@ -35,7 +53,14 @@ class StreamJob:
 
     def read_events(self, data: Data) -> DataFrame:
         """The rating feed with each event once, however late or often it arrives."""
-        return self.read(data, "rating_feed").dropDuplicates(["event_id"])
+        return first_sightings(self.read(data, "rating_feed"), ["event_id"])
+
+    def side_table(self, name: str, rows: DataFrame, source: str, *settings: object) -> DataFrame:
+        """Store what batches are joined to. Later runs reuse it until ``source`` changes."""
+        path = table_path(self.folder, name)
+        digest = fingerprint(self.spark, [source], settings)
+        run_once(self.spark, path, digest, lambda: stage_parquet(rows, self.folder, name))
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def run(self, writer: DataStreamWriter) -> None:
         """Start a query, resuming from its checkpoint, and wait for it to end."""

@@ -56,11 +56,14 @@ def _awkward_ratings(rng: random.Random, users: list, items: list, n_rows: int)
     def or_null(value: object) -> object:
         return None if rng.random() < 0.02 else value
 
+    def skewed_choice(ids: list, hot_share: float, reach: int) -> int:
+        return ids[0] if rng.random() < hot_share else rng.choice(ids[: rng.randrange(1, reach)])
+
     values = [halves / 2 for halves in range(1, 11)] * 5 + [-1.0, 0.0, 3.25, 10.0]
     rows = [
         (
-            or_null(users[0] if rng.random() < 1 / 3 else rng.choice(users[: rng.randrange(1, 99)])),
-            or_null(items[0] if rng.random() < 0.2 else rng.choice(items[: rng.randrange(1, 170)])),
+            or_null(skewed_choice(users, 1 / 3, 99)),
+            or_null(skewed_choice(items, 0.2, 170)),
             or_null(rng.choice(values)),
             or_null(rng.randrange(-2, 40)),
         )
@@ -185,6 +188,7 @@ def write_planted(folder: Path) -> str:
     is_heldout = [user % 3 > 0 and rng.random() < 0.3 for user, *_ in ratings]
     train = [row for row, held in zip(ratings, is_heldout) if not held]
     heldout = [row for row, held in zip(ratings, is_heldout) if held]
+    heldout += [(1, None, 5.0, 1), (1, 999, 5.0, 1), (999, 1, 5.0, 1)]
     centres = [[rng.gauss(0, 1) for _ in range(20)] for _ in range(N_TASTES)]
 
     def factors(ids: list) -> list[tuple]:
@@ -194,8 +198,7 @@ def write_planted(folder: Path) -> str:
         folder,
         ratings=ratings,
         train_ratings=train + train[:300] + [(3, None, 4.0, None), (123_456, None, 4.0, 1)],
-        heldout_ratings=[(*row, "validation" if row[0] % 3 == 1 else "test") for row in heldout]
-        + [(1, None, 5.0, 1, "validation"), (1, 999, 5.0, 1, "validation"), (999, 1, 5.0, 1, "test")],
+        heldout_ratings=[(*row, "validation" if row[0] % 3 == 1 else "test") for row in heldout],
         user_factors=factors(users),
         item_factors=factors(items),
         movies=[(item, None, f"Genre {item % 2}") for item in items] + [(500, None, None)],

@@ -67,18 +67,19 @@ def neighbors_kept(z: np.ndarray, layout: np.ndarray, k: int = 10) -> float:
 
 
 def check_als_fit(result: pd.DataFrame, data: str, reg: float = 0.01) -> None:
-    """Every id has a vector, the users solve their normal equations, and the fit beats item means."""
+    """Every id has a vector, users solve their normal equations, and the fit beats item means."""
     rows = complete_rows(data)
     users, items = side_vectors(result, "user"), side_vectors(result, "item")
     assert list(users.index) == sorted(set(rows.user_id))
     assert list(items.index) == sorted(set(rows.item_id))
     np.testing.assert_allclose(users, solve_side(rows, "user", items, reg), atol=1e-4)
-    predicted = (users.loc[rows.user_id].to_numpy() * items.loc[rows.item_id].to_numpy()).sum(axis=1)
+    predicted = np.einsum("ij,ij->i", users.loc[rows.user_id], items.loc[rows.item_id])
     item_means = rows.groupby("item_id").rating.transform("mean")
     assert np.mean((predicted - rows.rating) ** 2) < np.mean((item_means - rows.rating) ** 2)
 
 
-def _entries(result: pd.DataFrame, key: str) -> pd.DataFrame:
+def entry_matrix(result: pd.DataFrame, key: str) -> pd.DataFrame:
+    """Rows of id, dim and factor_value as a matrix indexed by id."""
     return result.pivot(index=key, columns="dim", values="factor_value")
 
 
@@ -91,7 +92,7 @@ def check_refresh(result: pd.DataFrame, data: str, iterations: int = 5) -> None:
         expected["user"] = solve_side(rows, "user", expected["item"], 0.01)
         expected["item"] = solve_side(rows, "item", expected["user"], 0.01)
     for side, vectors in expected.items():
-        actual = _entries(result[result.side == side], "raw_id")
+        actual = entry_matrix(result[result.side == side], "raw_id")
         assert list(actual.index) == list(vectors.index)
         np.testing.assert_allclose(actual, vectors, atol=1e-8)
 
@@ -101,7 +102,7 @@ def check_fold_in(result: pd.DataFrame, data: str) -> None:
     items, events = stored_vectors(data, "item"), complete_rows(data, "rating_feed")
     is_new = ~events.user_id.isin(load(data, "user_factors").user_id)
     events = events[is_new & events.item_id.isin(items.index)].drop_duplicates("event_id")
-    expected, actual = solve_side(events, "user", items, 0.01), _entries(result, "user_id")
+    expected, actual = solve_side(events, "user", items, 0.01), entry_matrix(result, "user_id")
     assert list(actual.index) == list(expected.index)
     np.testing.assert_allclose(actual, expected, atol=1e-9)
 
@@ -164,7 +165,8 @@ def check_open_lists(result: pd.DataFrame, data: str, k: int = 100) -> None:
     """Metrics follow from the lists, and listed items were rated higher than the others."""
     train, truth = complete_rows(data), truth_of(data, k)
     known, catalog = set(train.user_id), set(train.item_id)
-    assert sorted(zip(result.split, result.user_id)) == [key for key in truth.index if key[1] in known]
+    scorable = [(split, user) for split, user in truth.index if user in known]
+    assert sorted(zip(result.split, result.user_id)) == scorable
     for split, user, n_truth, recommended, *metrics in result.itertuples(index=False):
         assert len(set(recommended) & catalog) == len(recommended) == min(k, len(catalog))
         assert n_truth == len(truth[split, user])
@@ -291,7 +293,9 @@ def check_core(result: pd.DataFrame, data: str, more_than: int = 50) -> pd.DataF
         for key in PAIR:
             rows = rows[rows.groupby(key).rating.transform("size") > more_than]
     expected = {
-        (side, *member) for side in ("user", "item") for member in rows[f"{side}_id"].value_counts().items()
+        (side, *member)
+        for side in ("user", "item")
+        for member in rows[f"{side}_id"].value_counts().items()
     }
     assert sorted(result.itertuples(index=False, name=None)) == sorted(expected)
     return rows

@@ -7,7 +7,6 @@ import json
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tasteloom.models import als
 from tasteloom.plans import scoring, training
@@ -54,13 +53,14 @@ def test_evaluation_scores_its_own_lists_and_records_the_means(spark, planted, t
     paths = {name: table_path(planted, name) for name in ("train_ratings", "heldout_ratings")}
     result = training.als_evaluate(spark, paths, str(tmp_path), rank=5, iterations=5).toPandas()
     properties.check_open_lists(result, planted)
-    recorded = load(tmp_path, "results").pivot(index="split", columns="metric", values="metric_value")
+    recorded = load(tmp_path, "results").pivot(index="split", columns="metric").metric_value
     np.testing.assert_allclose(recorded.map_at_100, result.groupby("split").ap_at_100.mean())
     assert (recorded.fit_seconds > 0).all()
 
 
 def test_implicit_model_finds_planted_tastes(spark, planted, tmp_path):
-    result = training.implicit_als_evaluate(spark, planted, str(tmp_path), rank=4, iterations=5, k=10)
+    settings = {"rank": 4, "iterations": 5, "k": 10}
+    result = training.implicit_als_evaluate(spark, planted, str(tmp_path), **settings)
     properties.check_masked_lists(result.toPandas(), planted, k=10, times_popularity=2)
     assert json.loads(load(tmp_path, "results").settings[0])["rank"] == 4
 
@@ -86,14 +86,14 @@ def test_refresh_continues_from_the_last_finished_iteration(spark, awkward, tmp_
     result = training.als_warm_refresh(spark, awkward, str(tmp_path)).toPandas()
     properties.check_refresh(result, awkward)
     assert finished < stored_files()
-    items = result[result.side == "item"].pivot(index="raw_id", columns="dim", values="factor_value")
+    items = properties.entry_matrix(result[result.side == "item"], "raw_id")
     np.testing.assert_allclose(stored_vectors(str(tmp_path), "item"), items, atol=1e-6)
 
 
 def test_refresh_with_split_histories_is_exact(spark, awkward, tmp_path):
     train, items = (read_table(spark, awkward, name) for name in ("train_ratings", "item_factors"))
     vectors = als.refresh(train, items, str(tmp_path), "x", iterations=1, max_pairs_per_tile=100)
-    entries = vectors.select("side", "raw_id", F.posexplode("features").alias("dim", "factor_value"))
+    entries = vectors.selectExpr("side", "raw_id", "posexplode(features) AS (dim, factor_value)")
     properties.check_refresh(entries.toPandas(), awkward, iterations=1)
 
 
@@ -103,3 +103,8 @@ def test_fold_in_adds_new_users_and_leaves_the_others(spark, awkward, tmp_path):
     before, after = (read_table(spark, data, "user_factors") for data in (awkward, str(tmp_path)))
     assert before.exceptAll(after).isEmpty()
     assert_rows(after.exceptAll(before).select("user_id"), [(key,) for key in set(result.user_id)])
+
+
+def test_fold_in_refuses_to_overwrite_its_input(spark, awkward):
+    with pytest.raises(ValueError, match="cannot replace"):
+        training.fold_in_users(spark, awkward, awkward)

@@ -23,7 +23,8 @@ def values_of(spark, expression, inputs, data_type):
 
 
 def test_rating_buckets_send_halves_to_even(spark):
-    assert values_of(spark, rating_bucket, [2.5, 3.5, -0.5, 2.51, None], "double") == [2, 4, 0, 3, None]
+    means = [2.5, 3.5, -0.5, 2.51, None]
+    assert values_of(spark, rating_bucket, means, "double") == [2, 4, 0, 3, None]
 
 
 def test_support_bands_are_powers_of_ten(spark):
@@ -60,7 +61,7 @@ def test_few_distinct_vectors_get_a_cluster_each(spark):
 
 
 def test_empty_clusters_are_refounded(spark):
-    vectors = frame(spark, [([float(place)],) for place in (0, 1, 10, 11, 30)], "features array<float>")
+    vectors = frame(spark, [([place],) for place in (0, 1, 10, 11, 30)], "features array<float>")
     with mock.patch.object(clusters, "KMeans") as estimator:
         estimator().fit().clusterCenters.return_value = np.array([[5.0], [500.0], [600.0]])
         members = clusters.cluster_vectors(vectors, k=3)
@@ -83,7 +84,8 @@ def test_unknown_ids_are_dropped_kept_or_refused(spark):
 def test_encoding_reports_what_it_dropped(spark, awkward, tmp_path):
     kept = matrices.encode_relevant_heldout(spark, awkward, str(tmp_path)).count()
     report = load(tmp_path, "encoding_report").drop(columns="split").sum()
-    assert report.n_relevant == (properties.complete_rows(awkward, "heldout_ratings").rating >= 2).sum()
+    heldout = properties.complete_rows(awkward, "heldout_ratings")
+    assert report.n_relevant == (heldout.rating >= 2).sum()
     assert report.n_dropped == report.n_relevant - kept
     assert report.n_unknown_user > 0 and report.n_unknown_item > 0
 
@@ -92,7 +94,8 @@ def test_accepted_and_rejected_rows_are_exactly_the_export(spark, awkward, tmp_p
     rejected = ingest.validate_ratings(spark, awkward, str(tmp_path))
     accepted = spark.read.parquet(table_path(str(tmp_path), "accepted_ratings"))
     assert_rows(accepted.union(rejected.drop("reason")), read_table(spark, awkward, "ratings"))
-    counts = [("accepted", accepted.distinct().count()), *rows_of(rejected.groupBy("reason").count())]
+    counts = rows_of(rejected.groupBy("reason").count())
+    counts.append(("accepted", accepted.distinct().count()))
     assert_rows(spark.read.parquet(table_path(str(tmp_path), "validation_report")), counts)
 
 

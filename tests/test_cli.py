@@ -7,7 +7,7 @@ import inspect
 import pytest
 
 from tasteloom import cli
-from tasteloom.sources.tables import SCHEMAS, table_path
+from tasteloom.sources.tables import SCHEMAS, SPLIT_TABLES, table_path
 from tests.support import load, write_tables
 
 QUICK = {"iterations": 1, "epochs": 1, "sweeps": 1, "regs": [0.1], "ranks": [5], "shares": [1.0]}
@@ -30,7 +30,7 @@ def test_a_result_is_stored_under_the_name_of_its_job(spark, planted, tmp_path):
 
 
 def test_tables_can_be_given_by_path(spark, planted, tmp_path):
-    tables = [f"--table={name}={table_path(planted, name)}" for name in SCHEMAS if "_ratings" in name]
+    tables = [f"--table={name}={table_path(planted, name)}" for name in SPLIT_TABLES]
     cli.run(spark, cli.parse(["popularity_baseline_eval", *tables, "--output", str(tmp_path)]))
     assert set(load(tmp_path, "results").split) == {"validation", "test"}
 

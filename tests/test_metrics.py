@@ -53,6 +53,7 @@ def test_repeats_take_places_in_the_truth_and_ties_go_to_the_lower_item(spark):
 def test_served_positions_count_as_given(spark):
     slots = [(1, 2, 10), (1, 5, 20), (1, 7, 10), (1, 11, 30), (2, 11, 10)]
     served = frame(spark, slots, "user_id bigint, pos int, item_id bigint")
-    truth = frame(spark, [(user, [10, 20, 30]) for user in (1, 2, 3)], "user_id long, truth array<long>")
+    sets = [(user, [10, 20, 30]) for user in (1, 2, 3)]
+    truth = frame(spark, sets, "user_id bigint, truth array<bigint>")
     hits = evaluation.served_hits(served, truth, k=10).select("user_id", "hits")
     assert_rows(hits, [(1, [2, 5]), (2, [])])

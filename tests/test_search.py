@@ -18,7 +18,7 @@ from tasteloom.plans import maps, scoring
 from tests.properties import check_approximate_lists, check_approximate_neighbors
 from tests.support import assert_rows, data_folder, frame, load, rows_of
 
-both_metrics = pytest.mark.parametrize("metric", [INNER_PRODUCT, EUCLIDEAN], ids=["dot", "distance"])
+both_metrics = pytest.mark.parametrize("metric", [INNER_PRODUCT, EUCLIDEAN], ids=["dot", "dist"])
 
 
 def brute_force(queries, items, k, metric, hidden=()):
@@ -29,7 +29,8 @@ def brute_force(queries, items, k, metric, hidden=()):
             costs = -np.cumsum(items * query, axis=1)[:, -1]
         else:
             costs = np.sqrt(np.cumsum((items - query) ** 2, axis=1)[:, -1])
-        ranked = [i for i in np.argsort(costs, kind="stable").tolist() if (query_id, i) not in hidden]
+        order = np.argsort(costs, kind="stable").tolist()
+        ranked = [item for item in order if (query_id, item) not in hidden]
         rows += [(query_id, pos, item, costs[item]) for pos, item in enumerate(ranked[:k], start=1)]
     return rows
 
@@ -93,10 +94,13 @@ def test_lists_merge_across_many_item_blocks(spark, monkeypatch, metric):
 def test_cell_search_goes_as_deep_as_the_data_needs(spark, metric, clustered):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(25, 24)) * (3 if clustered else 0)
-    queries, items = (centres[rng.integers(25, size=n)] + rng.normal(size=(n, 24)) for n in (300, 2400))
+    queries, items = (
+        centres[rng.integers(25, size=n)] + rng.normal(size=(n, 24)) for n in (300, 2400)
+    )
     items[::3] = items[0]
     sizes = TileSizes(min_queries=150, max_items=500)
-    lists, report = approximate_top_k(*vector_frames(spark, queries, items), 20, metric, sizes=sizes)
+    frames = vector_frames(spark, queries, items)
+    lists, report = approximate_top_k(*frames, 20, metric, sizes=sizes)
 
     found = rows_of(match_rows(lists))
     worst = {query: cost for query, _, _, cost in brute_force(queries, items, 20, metric)}

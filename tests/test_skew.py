@@ -27,9 +27,8 @@ N_ROWS = 30_000
 @pytest.fixture
 def skewed(spark, configure):
     """Half of the rows have key 0, and two thirds of those are copies of one row."""
-    configure(
-        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 8}
-    )
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "8"})
     return spark.range(0, N_ROWS, 1, 12).selectExpr(
         "if(id % 2 = 0, 0, id % 997) AS key", "if(id % 2 = 0 AND id % 3 > 0, null, id) AS value"
     )
@@ -67,7 +66,8 @@ def test_a_join_to_an_aggregate_splits_its_hot_key(skewed, configure):
         }
     )
     joined = lookup(skewed, skewed.groupBy("key").count(), "key")
-    assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max(F.col("value") / F.col("count"))))
+    regrouped = joined.groupBy("key").agg(F.max(F.col("value") / F.col("count")))
+    assert "skew=true" in final_plan(regrouped)
     assert joined.count() == N_ROWS
 
 

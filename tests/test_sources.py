@@ -7,7 +7,8 @@ from unittest import mock
 import pytest
 
 from tasteloom.plans.ingest import ingest_csv
-from tasteloom.session import checkpoint, materialize, shared_folder
+from tasteloom.session import checkpoint, materialize, shared_folder, temporary_steps
+from tasteloom.sources import files
 from tasteloom.sources.tables import check_schema, read_table, table_path
 from tests.support import assert_rows, frame
 
@@ -73,10 +74,17 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 @pytest.mark.parametrize("cut_lineage", [checkpoint, materialize])
-def test_cut_lineage_survives_losing_the_source_and_every_cached_block(spark, tmp_path, cut_lineage):
+def test_cut_lineage_survives_losing_the_source_and_the_cache(spark, tmp_path, cut_lineage):
     (tmp_path / "rows.txt").write_text("a\nb")
     kept = cut_lineage(spark.read.text(str(tmp_path / "rows.txt")))
     (tmp_path / "rows.txt").unlink()
     for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
         cached.unpersist(True)
     assert_rows(kept, [("a",), ("b",)])
+
+
+def test_only_the_steps_made_within_a_block_are_removed_after_it(spark):
+    (earlier,) = materialize(spark.range(1).coalesce(1)).inputFiles()
+    with temporary_steps(spark):
+        (within,) = materialize(spark.range(1).coalesce(1)).inputFiles()
+    assert files.matching(spark, earlier) and not files.matching(spark, within)

@@ -20,7 +20,8 @@ from tests.support import assert_rows, frame, load, rows_of, write_tables
 # Under the default seed, user 4 falls in the train fold, user 2 in validation and user 3 in test.
 RATINGS = [
     *[(4, 10, 5.0, 101), (4, 20, 3.0, 102), (4, 30, 4.0, 103), (4, 40, 1.0, 104)],
-    *[(2, 10, 4.0, 204), (2, 20, 2.0, 203), (2, 30, 5.0, 202), (2, 50, 5.0, 201), (2, 60, 0.5, 205)],
+    *[(2, 10, 4.0, 204), (2, 20, 2.0, 203), (2, 30, 5.0, 202)],
+    *[(2, 50, 5.0, 201), (2, 60, 0.5, 205)],
     *[(3, 10, 1.5, 301), (3, 20, 2.5, 302), (3, 30, 3.0, 303), (3, 40, None, 304)],
     *[(1, 10, 2.0, 401), (1, 40, 4.0, 402), (5, 20, None, 501)],
 ]
@@ -76,15 +77,16 @@ def test_csv_to_stored_splits_replaces_what_a_stopped_run_left(spark, tmp_path):
     output = str(tmp_path / "out")
     frame(spark, [(9, 9, 1.0, 9)]).write.parquet(f"{output}/splits.parquet/split=test")
 
-    assert_rows(placed(jobs.split_csv(spark, str(tmp_path / "export.csv"), output, **SMALL)), EXPECTED)
+    result = jobs.split_csv(spark, str(tmp_path / "export.csv"), output, **SMALL)
+    assert_rows(placed(result), EXPECTED)
     assert_rows(read_table(spark, output, "ratings"), RATINGS)
     test_folder = read_ratings(spark, f"{output}/splits.parquet/split=test")
     assert_rows(test_folder, [(3, 10, 1.5, 301), (3, 30, 3.0, 303)])
 
     audit = jobs.split_audit(spark, split_paths(output))
     assert_rows(audit, [("validation", 2, 1, 2, 0, 0, 0, 0), ("test", 2, 1, 2, 0, 0, 0, 0)])
-    sizes = "SELECT (SELECT count(*) FROM train), (SELECT count(*) FROM validation), count(*) FROM test"
-    assert_rows(spark.sql(sizes), [(7, 2, 2)])
+    for view, n_rows in {"train": 7, "validation": 2, "test": 2}.items():
+        assert_rows(spark.sql(f"SELECT count(*) FROM {view}"), [(n_rows,)])
 
 
 def test_splits_without_rows_still_have_folders(spark, tmp_path):

@@ -28,7 +28,7 @@ STREAMS = [
 
 
 class Deliveries:
-    """The streamed tables of a data set, shuffled and cut into three files that arrive on demand."""
+    """A data set's streamed tables, shuffled and cut into three files that arrive on demand."""
 
     def __init__(self, data: str, folder: Path) -> None:
         self.paths = {name: table_path(data, name) for name in SCHEMAS}
@@ -89,7 +89,8 @@ def test_ingested_lines_land_in_the_staged_table_or_the_quarantine(spark, awkwar
 def test_with_an_interval_a_stream_keeps_following_its_folder(spark, awkward, tmp_path):
     feed, output = Deliveries(awkward, tmp_path), str(tmp_path / "out")
     with ThreadPoolExecutor(1) as pool:
-        run = pool.submit(ingest.stream_latest_ratings, spark, feed.paths, output, interval="1 second")
+        job = ingest.stream_latest_ratings
+        run = pool.submit(job, spark, feed.paths, output, interval="1 second")
         while not spark.streams.active and not run.done():
             wait([run], timeout=0.1)
         (query,) = spark.streams.active
