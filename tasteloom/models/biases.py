@@ -1,4 +1,8 @@
-"""A rating baseline that separates an item's quality from a user's generosity."""
+"""A rating baseline that separates an item's quality from a user's generosity.
+
+The pairs are partitioned once by user and once by item, with long histories salted into pieces.
+After that only biases and partial sums are shuffled.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +11,33 @@ from pyspark.sql import functions as F
 
 from tasteloom.models.least_squares import weigh_pairs
 from tasteloom.operators.interactions import OTHER_SIDE, stack_sides
-from tasteloom.operators.skew import lookup
-from tasteloom.session import materialize
+from tasteloom.operators.skew import HOT_GROUP_ROWS, lookup
+from tasteloom.operators.tiles import tile_count
+from tasteloom.session import cached, materialize
 
 SWEEPS = 10
 DAMPING = 10.0
 SWEEPS_PER_CHECKPOINT = 2
+MIN_PAIRS_PER_TASK = 100_000
+MAX_PAIRS_PER_TASK = 10_000_000
+
+
+def _salted_by(pairs: DataFrame, side: str, piece_size: int, n_tasks: int) -> DataFrame:
+    """Partition pairs by the id of ``side`` and a ``piece`` that cuts its history to size."""
+    key = f"{side}_id"
+    n_pieces = F.ceil(F.count("*") / piece_size).alias("n_pieces")
+    long_histories = pairs.groupBy(key).agg(n_pieces).filter("n_pieces > 1")
+    piece = F.expr(f"pmod(xxhash64({OTHER_SIDE[side]}_id), coalesce(n_pieces, 1)) AS piece")
+    salted = lookup(pairs, long_histories, key, "left").select(*pairs.columns, piece)
+    return salted.repartition(n_tasks, key, "piece")
 
 
-def fit_biases(train: DataFrame, sweeps: int = SWEEPS, damping: float = DAMPING) -> DataFrame:
+def fit_biases(
+    train: DataFrame,
+    sweeps: int = SWEEPS,
+    damping: float = DAMPING,
+    piece_size: int = HOT_GROUP_ROWS,
+) -> DataFrame:
     """Fit rating = overall mean + item bias + user bias; gives side, raw_id, n_ratings and bias.
 
     A sweep sets every item's bias, then every user's, to the sum of its residuals over its row
@@ -24,24 +46,29 @@ def fit_biases(train: DataFrame, sweeps: int = SWEEPS, damping: float = DAMPING)
     if sweeps < 1:
         raise ValueError("A fit needs at least one sweep")
     pairs = materialize(weigh_pairs(train))
-    mean = pairs.agg(F.sum("target") / F.sum("weight")).first()[0] or 0.0
+    n_pairs, mean = pairs.selectExpr("count(*)", "zeroifnull(sum(target) / sum(weight))").first()
+    n_tasks = tile_count(train.sparkSession, n_pairs, MIN_PAIRS_PER_TASK, MAX_PAIRS_PER_TASK)
 
-    def refit(side: str, fixed: DataFrame | None) -> DataFrame:
+    residual = F.col("target") - F.col("weight") * (mean + F.col("bias"))
+    refitted = (
+        F.sum("weight").cast("long").alias("n_ratings"),
+        (F.sum(residual) / (F.sum("weight") + damping)).alias("bias"),
+        F.ceil(F.count("*") / piece_size).alias("n_pieces"),
+    )
+
+    def refit(side: str, salted: DataFrame, fixed: DataFrame) -> DataFrame:
         partner = f"{OTHER_SIDE[side]}_id"
-        if fixed is None:
-            rows = pairs.withColumn("bias", F.lit(0.0))
-        else:
-            rows = lookup(pairs, fixed.select(partner, "bias"), partner)
-        residual = F.col("target") - F.col("weight") * (mean + F.col("bias"))
-        return rows.groupBy(f"{side}_id").agg(
-            F.sum("weight").cast("long").alias("n_ratings"),
-            (F.sum(residual) / (F.sum("weight") + damping)).alias("bias"),
-        )
-
-    users = None
-    for sweep in range(1, sweeps + 1):
-        items = refit("item", users)
-        if sweep % SWEEPS_PER_CHECKPOINT == 0 or sweep == sweeps:
-            items = materialize(items)
-        users = refit("user", items)
-    return stack_sides(users, items)
+        copies = fixed.selectExpr(partner, "explode(sequence(0, n_pieces - 1)) AS piece", "bias")
+        rows = salted.join(copies.hint("shuffle_hash"), [partner, "piece"])
+        return rows.groupBy(f"{side}_id").agg(*refitted)
+
+    with (
+        cached(_salted_by(pairs, "user", piece_size, n_tasks)) as by_user,
+        cached(_salted_by(pairs, "item", piece_size, n_tasks)) as by_item,
+    ):
+        items = pairs.withColumn("bias", F.lit(0.0)).groupBy("item_id").agg(*refitted)
+        for sweep in range(2, sweeps + 1):
+            items = refit("item", by_user, refit("user", by_item, items))
+            if sweep % SWEEPS_PER_CHECKPOINT == 0 or sweep == sweeps:
+                items = materialize(items)
+        return materialize(stack_sides(refit("user", by_item, items), items).drop("n_pieces"))

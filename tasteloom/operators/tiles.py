@@ -9,7 +9,7 @@ from __future__ import annotations
 import gc
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from functools import partial
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tasteloom.functions.arrow import to_matrix
-from tasteloom.session import shuffle_width
+from tasteloom.session import cached, shuffle_width
 
 TASKS_PER_CORE = 8
 COPIES_PER_SENDER = 64
@@ -48,15 +48,9 @@ def to_tiles(rows: DataFrame, n_tiles: int) -> DataFrame:
     return rows.repartitionById(_task_count(rows, n_tiles), "tile")
 
 
-@contextmanager
-def cached_tiles(rows: DataFrame, n_tiles: int) -> Iterator[DataFrame]:
+def cached_tiles(rows: DataFrame, n_tiles: int) -> AbstractContextManager[DataFrame]:
     """Lay rows out in tiles once, so that a loop over them shuffles only what changes."""
-    tiles = to_tiles(rows, n_tiles).sortWithinPartitions("tile").persist()
-    try:
-        tiles.count()
-        yield tiles
-    finally:
-        tiles.unpersist()
+    return cached(to_tiles(rows, n_tiles).sortWithinPartitions("tile"))
 
 
 def spread_senders(rows: DataFrame, key: str, copies: int) -> DataFrame:

@@ -11,6 +11,7 @@ from tasteloom.models.factors import FactorModel
 from tasteloom.operators import evaluation, protocols
 from tasteloom.operators.cleaning import RELEVANT_RATING
 from tasteloom.plans import sql_parts as sql
+from tasteloom.session import materialize
 from tasteloom.sources.tables import Data, read_split_tables, read_table
 
 
@@ -68,8 +69,8 @@ WITH {sql.truth()}, {_SERVED_TRUTH}, matched AS (
 
 def stored_model_eval(spark: SparkSession, data: Data, *, k: int = LIST_LENGTH) -> DataFrame:
     """Score a stored model's top lists, seen items included, on validation and test."""
-    scored = protocols.score_open(FactorModel.load(spark, data), truth_sets(spark, data, k=k), k)
-    return evaluation.mean_scores(scored, k)
+    truth = materialize(truth_sets(spark, data, k=k))
+    return evaluation.mean_scores(protocols.score_open(FactorModel.load(spark, data), truth, k), k)
 
 
 STORED_MODEL_SCORES_SQL = f"""

@@ -110,6 +110,17 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
         folders.keep_only(set())
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows and their partitioning on the executors for a loop; lost parts are recomputed."""
+    rows = rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def pin(summary: DataFrame) -> DataFrame:
     """Compute a result of bounded size once and keep it as a literal table."""
     return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)

@@ -10,6 +10,9 @@ from tasteloom.sources.tables import RATING_COLUMNS
 
 CSV_SCHEMA = "user_id string, item_id string, rating string, ts string"
 
+# Spark fails the whole read on a line with more fields than this; its own default is only 20,480.
+MAX_FIELDS = 2**20
+
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the CSV files under ``path``: a typed row per line, except headers and blanks.
@@ -19,7 +22,7 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     quote cannot swallow the following fields, and large files stay splittable across tasks.
     """
     fields = spark.read.schema(CSV_SCHEMA).csv(
-        path, header=True, quote="", mode="PERMISSIVE", recursiveFileLookup=True
+        path, header=True, quote="", maxColumns=MAX_FIELDS, recursiveFileLookup=True
     )
     return fields.select(rating_columns([F.col(name) for name in RATING_COLUMNS]))
 

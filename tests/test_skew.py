@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tasteloom.models.biases import fit_biases
 from tasteloom.operators import grids, popularity, splits
 from tasteloom.operators.interactions import distinct_ids
 from tasteloom.operators.skew import (
@@ -15,7 +16,7 @@ from tasteloom.operators.skew import (
     repeat_rows,
     top_per_group,
 )
-from tasteloom.plans.baselines import POPULAR_UNSEEN_SQL
+from tasteloom.plans.baselines import FITTED_BIASES_SQL, POPULAR_UNSEEN_SQL
 from tasteloom.plans.reports import FIT_TIMES_SQL
 from tasteloom.plans.splits import ALTERNATE_HOLDOUT_SQL
 from tasteloom.sources.tables import read_split_tables, read_table
@@ -105,3 +106,8 @@ def test_unseen_lists_with_split_histories(spark, awkward):
 def test_medians_of_split_groups(spark, awkward):
     points = grids.results_long(grids.distinct_runs(read_table(spark, awkward, "grid_runs")))
     assert_matches_sql(grids.summarize_fit_times(points, hot_rows=1), FIT_TIMES_SQL, awkward)
+
+
+def test_biases_with_salted_histories(spark, awkward):
+    result = fit_biases(read_table(spark, awkward, "train_ratings"), piece_size=10)
+    assert_matches_sql(result, FITTED_BIASES_SQL, awkward)

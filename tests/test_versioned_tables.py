@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tasteloom.plans import ingest, reports
+from tasteloom.sources import versioned
 from tasteloom.sources.files import OwnFolders
 from tasteloom.sources.tables import SCHEMAS, table_path
 from tasteloom.sources.versioned import VersionedTable, totals_table
@@ -59,6 +60,17 @@ def test_small_changes_do_not_rewrite_the_table_and_batches_count_once(spark, tm
     assert_rows(spark.read.parquet(str(max(tmp_path.iterdir()))), expected)
 
 
+def test_many_small_changes_are_merged_without_rewriting_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_DELTAS", 2)
+    table = totals_table(spark, str(tmp_path), SCHEMA, "key")
+    table.upsert(frame(spark, [(str(key), 1) for key in range(5000)], SCHEMA))
+    for batch_id in (0, 1, 2, 2, 3):
+        table.upsert(frame(spark, [("0", 10)], SCHEMA), batch_id)
+    assert [path.name for path in tmp_path.glob("*-full*")] == ["v00000001-full"]
+    assert len(list(tmp_path.iterdir())) == 4
+    assert_rows(table.read(), [("0", 41), *((str(key), 1) for key in range(1, 5000))])
+
+
 @pytest.mark.parametrize(
     ("job", "changes", "statement"),
     [
