@@ -1,4 +1,4 @@
-"""Conversions between Arrow columns and NumPy arrays inside tasks, with no per-row Python."""
+"""Whole-array helpers for task functions: between Arrow and NumPy, lookups and grouped sums."""
 
 from __future__ import annotations
 
@@ -48,3 +48,10 @@ def locate(sorted_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndar
     """The place of each of ``ids`` in the non-empty ``sorted_ids``, and whether it is there."""
     places = np.minimum(np.searchsorted(sorted_ids, ids), len(sorted_ids) - 1)
     return places, sorted_ids[places] == ids
+
+
+def sum_rows(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
+    """Add up the rows of a matrix by their group numbers."""
+    width = rows.shape[1]
+    cells = (groups[:, None].astype(np.int64) * width + np.arange(width)).ravel()
+    return np.bincount(cells, rows.ravel(), n_groups * width).reshape(n_groups, width)

@@ -1,50 +1,18 @@
-"""K-means over latent vectors: cells that localize other work, and clusters for analysis."""
+"""K-means clusters of latent vectors, for analysis."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.functions.arrow import to_numpy
 from tasteloom.functions.hashing import DEFAULT_SEED
 from tasteloom.functions.vectors import array_literal, collect_vector, squared_distance
-from tasteloom.session import checkpoint
 
 N_CLUSTERS = 10
 CLUSTER_ITERATIONS = 30
-CELL_ITERATIONS = 6
-
-
-class Cells(NamedTuple):
-    """Vectors labelled with a ``cell``, and the centre and size of each cell."""
-
-    vectors: DataFrame
-    centres: np.ndarray
-    sizes: np.ndarray
-
-
-def divide_into_cells(vectors: DataFrame, n_cells: int, seed: int = DEFAULT_SEED) -> Cells:
-    """Group nearby vectors of a non-empty table. A few passes do: cells need not be optimal."""
-    points = vectors.withColumn("point", array_to_vector(F.col("vector")))
-    model = KMeans(
-        featuresCol="point",
-        predictionCol="cell",
-        k=max(2, n_cells),
-        initMode="random",
-        maxIter=CELL_ITERATIONS,
-        seed=seed,
-    ).fit(points)
-    labelled = checkpoint(model.transform(points).drop("point"))
-    centres = np.array(model.clusterCenters())
-    counts = labelled.groupBy("cell").count().toArrow()
-    sizes = np.zeros(len(centres), np.int64)
-    sizes[to_numpy(counts["cell"])] = to_numpy(counts["count"])
-    return Cells(labelled, centres, sizes)
 
 
 def _nearest(centres: np.ndarray) -> Column:

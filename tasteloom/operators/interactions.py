@@ -11,8 +11,8 @@ from tasteloom.operators.skew import lookup, number_by_range
 SIDES = ("user", "item")
 OTHER_SIDE = {"user": "item", "item": "user"}
 
-# Relative standard error of the distinct counts: an error of 5% is over four deviations away.
-SKETCH_ERROR = 0.0125
+# A sketch of 2^15 registers counts distinct values with a standard error of 0.6%.
+SKETCH_BITS = 15
 
 
 def by_side(ratings: DataFrame, *carried: str | Column) -> DataFrame:
@@ -105,13 +105,19 @@ def binary_matrix(train: DataFrame) -> DataFrame:
     )
 
 
+def _estimate_distinct(values: Column) -> Column:
+    """A union forgets the order in which a sketch was filled, which would sway its estimate."""
+    sketch = F.hll_sketch_agg(values, SKETCH_BITS)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def estimate_shape(ratings: DataFrame) -> DataFrame:
     """Exact rows, sketched distinct users, items and pairs, and density, from a single scan."""
     counts = drop_incomplete(ratings).agg(
         F.count("*").alias("n_rows"),
-        F.approx_count_distinct("user_id", SKETCH_ERROR).alias("n_users"),
-        F.approx_count_distinct("item_id", SKETCH_ERROR).alias("n_items"),
-        F.approx_count_distinct(F.xxhash64(*PAIR), SKETCH_ERROR).alias("n_pairs"),
+        _estimate_distinct(F.col("user_id")).alias("n_users"),
+        _estimate_distinct(F.col("item_id")).alias("n_items"),
+        _estimate_distinct(F.xxhash64(*PAIR)).alias("n_pairs"),
     )
     cells = F.col("n_users").cast("double") * F.col("n_items")
     return counts.withColumn("density", F.try_divide("n_pairs", cells))
