@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasteloom.session import materialize, pin, prepare, shuffle_width
+from tasteloom.session import checkpoint, pin, prepare, shuffle_width
 
 Order = Sequence[str | Column]
 
@@ -70,7 +70,7 @@ def number_by_range(
     # The source partition breaks ties, so that even identical rows are divided between ranges.
     ranged = rows.withColumn("_source", F.spark_partition_id())
     fixed_count = [n_ranges] if n_ranges else []
-    placed = materialize(
+    placed = checkpoint(
         ranged.repartitionByRange(*fixed_count, *keys, *order, "_source")
         .sortWithinPartitions(*keys, *order)
         .select(

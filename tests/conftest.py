@@ -8,8 +8,9 @@ from tasteloom.session import build_session
 from tests.datasets import write_awkward, write_planted
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
+    """Even building a table from a schema needs a session, so every test gets one."""
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.master": "local[4]",

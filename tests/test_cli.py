@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import inspect
+from functools import partial
 
 import pytest
 
 from tasteloom import cli
+from tasteloom.models.tuning import concurrently
 from tasteloom.sources.tables import SCHEMAS, SPLIT_TABLES, table_path
 from tests.support import load, write_tables
 
@@ -51,13 +53,16 @@ def test_mistakes_are_reported_before_a_session_starts(capsys, arguments, compla
     assert complaint in capsys.readouterr().err
 
 
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
+def test_every_job_accepts_empty_tables(spark, tmp_path):
+    data = write_tables(tmp_path, **dict.fromkeys(SCHEMAS, ()))
+    (tmp_path / "empty.csv").write_text("user,item,rating,time\n")
 
+    def count_rows(job):
+        parameters = inspect.signature(job).parameters
+        source = str(tmp_path / "empty.csv") if "csv_path" in parameters else data
+        settings = {name: value for name, value in QUICK.items() if name in parameters}
+        return len(job(spark, source, **settings).collect())
 
-@pytest.mark.parametrize("name", sorted(set(cli.jobs()) - {"ingest_csv", "split_csv"}))
-def test_every_job_accepts_empty_tables(spark, empty, name):
-    job = cli.jobs()[name]
-    settings = {key: QUICK[key] for key in QUICK.keys() & inspect.signature(job).parameters.keys()}
-    assert len(job(spark, empty, **settings).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+    jobs = cli.jobs()
+    counts = concurrently(spark, [partial(count_rows, job) for job in jobs.values()], at_once=4)
+    assert {name: count for name, count in zip(jobs, counts) if count} == ROWS_WITHOUT_INPUT
