@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The seed of all draws, and the shares of users in the train, validation and test folds.
 DEFAULT_SEED = 1004
 FOLD_WEIGHTS = (0.6, 0.2, 0.2)
 

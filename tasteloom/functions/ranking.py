@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The length of a recommendation list, and the cutoff of its metrics.
 LIST_LENGTH = 100
 
 

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tasteloom.functions.labels import rating_bucket
 from tasteloom.operators.interactions import by_side
 
+# A user is active, and an item frequent, with strictly more rows than these.
 ACTIVE_USER_ROWS = 20
 FREQUENT_ITEM_ROWS = 10
+
 QUANTILE_PERCENTS = (10, 25, 50, 75, 90, 99)
 
 # The quantile sketch is off by at most one rank in this many.

@@ -12,6 +12,8 @@ from tasteloom.session import materialize
 from tasteloom.sources.tables import RATING_COLUMNS
 
 PAIR = ("user_id", "item_id")
+
+# The lowest held-out rating that makes an item relevant to its user.
 RELEVANT_RATING = 2.0
 
 # The valid ratings: half a star to five stars.

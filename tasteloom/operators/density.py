@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Hexagons across the chart, and bins along each margin.
 GRID_SIZE = 50
 HISTOGRAM_BINS = 50
 

@@ -12,9 +12,12 @@ from tasteloom.session import checkpoint, pin, prepare, shuffle_width
 
 Order = Sequence[str | Column]
 
+# A group is hot above this size. Only the largest are listed, which bounds their broadcast; a group
+# that misses the list holds less than one row in MAX_HOT_GROUPS and is safe in a window.
 HOT_GROUP_ROWS = 200_000
 MAX_HOT_GROUPS = 100_000
 PROBES_PER_HOT_GROUP = 200
+
 COPIES_PER_CHUNK = 100_000
 TOP_K_SALTS = 256
 ALL_PARTITIONS = 2**24
