@@ -17,6 +17,9 @@ RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
 RATINGS_SCHEMA = "user_id bigint, item_id bigint, rating float, ts bigint"
 SPLIT_TABLES = ("train_ratings", "heldout_ratings")
 
+# By default a stream silently skips a late file whose date is a week older than the newest one's.
+MAX_FILE_AGE = "36500d"
+
 SCHEMAS = {
     "ratings": RATINGS_SCHEMA,
     "train_ratings": RATINGS_SCHEMA,
@@ -74,7 +77,7 @@ def stream_table(
     spark: SparkSession, data: Data, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a named table as a file stream with its declared schema."""
-    reader = prepare(spark).readStream.schema(SCHEMAS[name])
+    reader = prepare(spark).readStream.schema(SCHEMAS[name]).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder; as a glob it may also be a single file.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from concurrent.futures import ThreadPoolExecutor, wait
 from pathlib import Path
@@ -65,6 +66,16 @@ def test_a_replayed_batch_and_later_files_give_the_batch_answer(
     assert {path.name for path in output.glob("checkpoints/*/commits/[0-9]")} == {"0", "1", "2"}
 
 
+def test_a_late_file_with_an_old_date_still_counts(spark, awkward, tmp_path):
+    feed, output = Deliveries(awkward, tmp_path), str(tmp_path / "out")
+    feed.deliver(2)
+    ingest.stream_latest_ratings(spark, feed.paths, output)
+    feed.deliver(1)
+    os.utime(tmp_path / "rating_feed/0.parquet", (10**9, 10**9))
+    result = ingest.stream_latest_ratings(spark, feed.paths, output)
+    assert_matches_sql(result, ingest.WINNING_EVENTS_SQL, awkward)
+
+
 def test_a_failure_between_two_writes_counts_nothing_twice(spark, awkward, tmp_path, monkeypatch):
     def fail(table, rows):
         raise OSError("storage is down")
