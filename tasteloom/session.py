@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from weakref import WeakKeyDictionary, WeakSet
+from weakref import WeakKeyDictionary, WeakSet, proxy
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +36,7 @@ JOB_DEFAULTS = {
 
 _prepared: WeakSet[SparkSession] = WeakSet()
 _step_folders: WeakKeyDictionary[SparkSession, OwnFolders] = WeakKeyDictionary()
+_step_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -85,7 +86,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def _steps(spark: SparkSession) -> OwnFolders:
+    return _step_folders.setdefault(spark, OwnFolders(proxy(spark)))
+
+
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Cut lineage through a Parquet table in the shared folder.
 
     Unlike a checkpoint this tells the planner the true size, so a small aggregate of a huge table
@@ -93,21 +98,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    if spark in _step_folders:
-        _step_folders[spark].create(path)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    _steps(spark).create(path)
+    rows.write.parquet(path, mode="append", compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _step_paths[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables made by :func:`materialize` that nothing will read again; ignore others."""
+    for table in tables:
+        if table in _step_paths:
+            _steps(table.sparkSession).remove(_step_paths.pop(table))
 
 
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Remove what :func:`materialize` writes within the block, so store results before it ends."""
-    folders = _step_folders[spark] = OwnFolders(spark)
+    earlier = _steps(spark).paths
     try:
         yield
     finally:
-        _step_folders.pop(spark, None)
-        folders.keep_only(set())
+        _steps(spark).keep_only(earlier)
 
 
 @contextmanager

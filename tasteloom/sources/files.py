@@ -75,9 +75,19 @@ class OwnFolders:
         system.mkdirs(location)
         self._created.add(path)
 
-    def keep_only(self, paths: set[str]) -> None:
-        """Remove the folders created through this object, except ``paths``."""
-        for path in self._created - paths:
+    @property
+    def paths(self) -> set[str]:
+        """The folders created through this object and not yet removed."""
+        return set(self._created)
+
+    def remove(self, path: str) -> None:
+        """Remove a folder, provided that it was created through this object."""
+        if path in self._created:
             system, location = _resolve(self._spark, path)
             system.delete(location, True)
-        self._created &= paths
+            self._created.discard(path)
+
+    def keep_only(self, paths: set[str]) -> None:
+        """Remove the folders created through this object, except ``paths``."""
+        for path in self.paths - paths:
+            self.remove(path)
