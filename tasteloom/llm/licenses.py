@@ -185,10 +185,11 @@ class TemplateIndex:
                 yield _Hit(places[first], places[last], len(inside), template)
 
     def _best_apart(self, hits: list[_Hit], n_words: int) -> list[_Hit]:
-        """Choose hits that share no word: most shingles found less those missed, then shortest."""
+        """Choose hits that share no word: most shingles found less missed, then truest length."""
 
         def misfit(hit: _Hit) -> tuple[int, int]:
-            return len(self.sets[hit.template]) - 2 * hit.n_found, hit.last - hit.first
+            stretch = hit.last + 1 - hit.first - self.lengths[hit.template]
+            return len(self.sets[hit.template]) - 2 * hit.n_found, abs(stretch)
 
         taken, chosen = np.zeros(n_words, bool), []
         for hit in sorted(hits, key=misfit):
