@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from tasteloom.functions.arrow import to_numpy
 from tasteloom.llm.ragged import Ragged
 from tasteloom.operators.skew import lookup
-from tasteloom.session import prepare
+from tasteloom.session import materialize, prepare
 from tasteloom.sources.tables import Data, table_path
 
 Columns = dict[str, pa.Array | np.ndarray | list]
@@ -28,12 +28,28 @@ SLICE_BYTES = 2**20
 # Edits are addressed to an id and a hash of the text, so rows that share an id cannot be confused.
 DOCUMENT_KEY = ("doc_id", "text_key")
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_corpus_table(spark: SparkSession, data: Data, name: str = "documents") -> DataFrame:
     """Scan ``documents``, ``labels`` or ``embeddings``."""
     return prepare(spark).read.parquet(table_path(data, name))
 
 
+def finish_phase(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` in the shared folder, and have Spark drop the shuffles that led to them.
+
+    Left alone, those files stay until a garbage collection, and every phase's would add up.
+    """
+    settings = rows.sparkSession.conf
+    earlier = settings.get(_DROP_SHUFFLES)
+    settings.set(_DROP_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_DROP_SHUFFLES, earlier)
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, with a null text made empty."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))

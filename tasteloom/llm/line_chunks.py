@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from tasteloom.llm.corpus import (
     DOCUMENT_KEY,
     edited_documents,
+    finish_phase,
     keyed_texts,
     let,
     outside_spans,
     with_spans,
 )
 from tasteloom.operators.skew import lookup
-from tasteloom.session import materialize, release
+from tasteloom.session import release
 
 WINDOW_LINES = 2
 MAX_CHUNK_LINES = 16
@@ -39,11 +40,11 @@ def repeated_chunks(
     """
     texts = keyed_texts(docs)
     listed = let(_lines("text"), lambda lines: _hashed_chunks(lines, window_lines, max_lines))
-    chunks = materialize(texts.select(*DOCUMENT_KEY, F.inline(listed)))
+    chunks = finish_phase(texts.select(*DOCUMENT_KEY, F.inline(listed)))
     repeats = chunks.groupBy("hash").count().filter(F.col("count") > 1).select("hash")
-    suspects = materialize(lookup(chunks, repeats, "hash").select(*_PLACE).distinct())
+    suspects = finish_phase(lookup(chunks, repeats, "hash").select(*_PLACE).distinct())
     firsts = _chunk_bytes(texts, suspects).groupBy("bytes").agg(F.min("place").alias("first"))
-    result = materialize(suspects.join(firsts.select("first.*"), list(_PLACE), "left_anti"))
+    result = finish_phase(suspects.join(firsts.select("first.*"), list(_PLACE), "left_anti"))
     release(chunks, suspects)
     return result
 
