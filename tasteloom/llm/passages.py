@@ -3,9 +3,10 @@
 1. Winnowed short seeds are counted over the corpus. Stretches dense in shared seeds become regions,
    kept as word hashes; everything else in the corpus is done.
 2. Of equal regions, all but the first are repeats as they stand.
-3. Each seed of the others is joined to its first occurrence, so a passage in a million documents
-   makes a million pairs. Short seeds find edited copies. Every run of ``min_words`` words is a seed
-   too, so no verbatim repeat is missed because its short seeds first occur somewhere else.
+3. Each shared seed of the others is joined to its first occurrence, so a passage in a million
+   documents makes a million pairs. Short seeds find edited copies. Every run of ``min_words`` words
+   without an unshared seed is a seed too, so no verbatim repeat is missed because its short seeds
+   first occur somewhere else.
 4. The seeds of each pair of regions are chained and aligned by :mod:`tasteloom.llm.chaining`.
 """
 
@@ -26,6 +27,7 @@ from tasteloom.llm.corpus import (
     DOCUMENT_KEY,
     Columns,
     edited_documents,
+    finish_phase,
     map_batches,
     outside_spans,
     slices,
@@ -35,7 +37,7 @@ from tasteloom.llm.frequencies import BLOCK_BYTES, HolderCounts, map_with_holder
 from tasteloom.llm.ragged import Ragged, ranges
 from tasteloom.llm.words import distinct, find_words, shingles
 from tasteloom.operators.skew import lookup
-from tasteloom.session import materialize, release, shuffle_width
+from tasteloom.session import release, shuffle_width
 
 # A word with the whitespace after it; the first word also takes what comes before it.
 WORD_WITH_SPACE = r"[ \t-\r]*+[^ \t-\r]++[ \t-\r]*+"
@@ -58,6 +60,11 @@ class Seeding:
         if not 1 <= self.window <= self.max_gap:
             raise ValueError("The window must be at least 1 and at most max_gap")
 
+    @property
+    def least_core(self) -> int:
+        """The words that a passage's seeds span; a verbatim one's come within a window of its ends."""
+        return min(self.min_words // 2, self.min_words - 2 * (self.window - 1))
+
 
 def repeated_passages(
     docs: DataFrame, seeding: Seeding = Seeding(), block_bytes: int = BLOCK_BYTES
@@ -71,19 +78,19 @@ def repeated_passages(
     one document do not count. Rows that share an id are not compared with each other, and rows
     without an id or a text take no part.
     """
-    regions = materialize(
+    regions = finish_phase(
         map_with_holder_counts(
             docs,
             partial(_seed_sets, seeding),
             partial(_find_regions, seeding),
-            "first_word int, words binary",
+            "first_word int, words binary, is_shared binary",
             block_bytes,
         )
     )
-    originals = materialize(_first_of_equal_regions(regions))
+    originals = finish_phase(_first_of_equal_regions(regions))
     pairs = _pair_regions(originals, seeding)
     aligned = map_batches(pairs, partial(_align_pairs, seeding), _PASSAGE_SCHEMA)
-    result = materialize(aligned.unionByName(_later_of_equal_regions(regions, originals)))
+    result = finish_phase(aligned.unionByName(_later_of_equal_regions(regions, originals)))
     release(regions, originals)
     return result
 
@@ -110,48 +117,63 @@ def _word_hashes(texts: Ragged) -> Ragged:
     return Ragged(words.values.astype(np.uint32), words.offsets)
 
 
-def _winnow(words: Ragged, width: int, window: int) -> tuple[Ragged, np.ndarray]:
-    """The shingles that are the smallest of ``window`` in a row, and the word at which each starts."""
-    grams = shingles(words, width)
-    n_windows = max(len(grams.values) - window + 1, 0)
+def _winnow(words: Ragged, seeding: Seeding) -> tuple[Ragged, np.ndarray]:
+    """All shingles, and for each the smallest in the window that it opens; -1 if there is none."""
+    grams = shingles(words, seeding.seed_words)
+    n_windows = max(len(grams.values) - seeding.window + 1, 0)
     least, steps = grams.values[:n_windows].copy(), np.zeros(n_windows, np.int32)
-    for step in range(1, window):
+    for step in range(1, seeding.window):
         later = grams.values[step : step + n_windows]
         steps[later < least] = step
         np.minimum(least, later, out=least)
-    inside = ranges(grams.offsets[:-1], np.maximum(grams.lengths - window + 1, 0))
-    chosen = np.zeros(len(grams.values), bool)
-    chosen[inside + steps[inside]] = True
-    seeds = grams.where(chosen)
-    return seeds, np.flatnonzero(chosen) - grams.offsets[seeds.owners]
+    whole = ranges(grams.offsets[:-1], np.maximum(grams.lengths - seeding.window + 1, 0))
+    picks = np.full(len(grams.values), -1)
+    picks[whole] = whole + steps[whole]
+    return grams, picks
+
+
+def _marked(picks: np.ndarray, n_places: int) -> np.ndarray:
+    marks = np.zeros(n_places + 1, bool)
+    marks[picks] = True
+    return marks[:-1]
 
 
 def _seed_sets(seeding: Seeding, texts: Ragged) -> Ragged:
-    return distinct(_winnow(_word_hashes(texts), seeding.seed_words, seeding.window)[0])
+    grams, picks = _winnow(_word_hashes(texts), seeding)
+    return distinct(grams.where(_marked(picks, len(picks))))
 
 
 def _find_regions(
     seeding: Seeding, texts: Ragged, holders: HolderCounts
 ) -> tuple[np.ndarray, Columns]:
-    """Runs of shared seeds that could be a passage, with room on both sides to extend into."""
+    """Runs of shared seeds that could be a passage, with room on both sides to extend into.
+
+    ``is_shared`` tells for each word whether the window that it opens has a shared seed.
+    """
     words = _word_hashes(texts)
-    seeds, places = _winnow(words, seeding.seed_words, seeding.window)
-    is_shared = holders(seeds.values) > 1
-    owners, places = seeds.owners[is_shared], places[is_shared]
+    grams, picks = _winnow(words, seeding)
+    is_shared_seed = _marked(picks, len(picks))
+    is_shared_seed[is_shared_seed] = holders(grams.values[is_shared_seed]) > 1
+    is_shared = np.zeros(len(words.values), bool)
+    is_shared[ranges(words.offsets[:-1], grams.lengths)] = is_shared_seed[picks] & (picks >= 0)
+
+    owners = grams.where(is_shared_seed).owners
+    places = np.flatnonzero(is_shared_seed) - grams.offsets[owners]
     is_edge = np.ones(len(places) + 1, bool)
     is_edge[1:-1] = (np.diff(owners) > 0) | (np.diff(places) > seeding.seed_words + seeding.max_gap)
     owners, starts = owners[is_edge[:-1]], places[is_edge[:-1]]
     stops = places[is_edge[1:]] + seeding.seed_words
-
-    # The seeds of a verbatim passage reach to within a window of both its ends.
-    least_core = min(seeding.min_words // 2, seeding.min_words - 2 * (seeding.window - 1))
-    is_long = stops - starts >= least_core
+    is_long = stops - starts >= seeding.least_core
     starts = np.maximum(starts - seeding.max_gap, 0)
     lengths = np.minimum(stops + seeding.max_gap, words.lengths[owners]) - starts
     is_long &= lengths >= seeding.min_words
     owners, starts, lengths = owners[is_long], starts[is_long], lengths[is_long]
-    content = words.values[ranges(words.offsets[owners] + starts, lengths)]
-    return owners, {"first_word": starts, "words": Ragged(content, offsets_of(lengths)).to_binary()}
+    inside, offsets = ranges(words.offsets[owners] + starts, lengths), offsets_of(lengths)
+    return owners, {
+        "first_word": starts,
+        "words": Ragged(words.values[inside], offsets).to_binary(),
+        "is_shared": Ragged(is_shared[inside], offsets).to_binary(),
+    }
 
 
 def _digest(words: str) -> Column:
@@ -161,9 +183,10 @@ def _digest(words: str) -> Column:
 def _first_of_equal_regions(regions: DataFrame) -> DataFrame:
     first = F.min(F.struct(*DOCUMENT_KEY, "first_word")).alias("first")
     return (
-        regions.groupBy("words")
+        regions.groupBy("words", "is_shared")
         .agg(first)
-        .select("words", _digest("words"), "first.*", F.monotonically_increasing_id().alias("region"))
+        .select("words", "is_shared", _digest("words"), "first.*")
+        .withColumn("region", F.monotonically_increasing_id())
     )
 
 
@@ -181,21 +204,33 @@ def _later_of_equal_regions(regions: DataFrame, originals: DataFrame) -> DataFra
 
 
 def _list_seeds(seeding: Seeding, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    n_windows = seeding.min_words - seeding.seed_words - seeding.window + 2
     for batch, _ in slices(batches, "words"):
         words = Ragged.from_binary(batch["words"], np.uint32)
-        for width, window in (seeding.seed_words, seeding.window), (seeding.min_words, 1):
-            seeds, places = _winnow(words, width, window)
+        is_shared = Ragged.from_binary(batch["is_shared"], bool).values
+        (short, picks), long = _winnow(words, seeding), shingles(words, seeding.min_words)
+        short_at, long_at = (ranges(words.offsets[:-1], grams.lengths) for grams in (short, long))
+        n_shared = offsets_of(is_shared)
+        for grams, width, is_seed in (
+            (short, seeding.seed_words, _marked(picks[is_shared[short_at]], len(picks))),
+            (long, seeding.min_words, n_shared[long_at + n_windows] - n_shared[long_at] == n_windows),
+        ):
+            seeds = grams.where(is_seed)
             yield {name: batch[name].take(seeds.owners) for name in ("doc_id", "region")} | {
                 "seed": seeds.values.view(np.int64),
-                "at": places,
-                "width": np.full(len(places), width),
+                "at": np.flatnonzero(is_seed) - grams.offsets[seeds.owners],
+                "width": np.full(len(seeds.values), width),
             }
 
 
+def _span(place: str) -> Column:
+    return F.max(F.col(place) + F.col("width")) - F.min(place)
+
+
 def _pair_regions(regions: DataFrame, seeding: Seeding) -> DataFrame:
     """Each region beside each earlier one in which some of its seeds first occur, with those seeds."""
     seeds = map_batches(
-        regions.select("doc_id", "region", "words"),
+        regions.select("doc_id", "region", "words", "is_shared"),
         partial(_list_seeds, seeding),
         "seed long, doc_id long, region long, at int, width int",
     )
@@ -210,12 +245,16 @@ def _pair_regions(regions: DataFrame, seeding: Seeding) -> DataFrame:
         lookup(seeds, firsts, "seed")
         .filter("doc_id > source_id")
         .groupBy("region", "source", "source_id")
-        .agg(F.flatten(F.collect_list(F.array("at", "source_at", "width"))).alias("seeds"))
+        .agg(
+            F.flatten(F.collect_list(F.array("at", "source_at", "width"))).alias("seeds"),
+            F.least(*(_span(place) for place in ("at", "source_at"))).alias("core"),
+        )
+        .filter(F.col("core") >= seeding.least_core)
     )
     sources = regions.select(F.col("region").alias("source"), F.col("words").alias("source_words"))
     width = shuffle_width(regions.sparkSession)
     with_source = lookup(shared, sources, "source").repartition(width, "region")
-    return with_source.join(regions.drop("digest"), "region")
+    return with_source.join(regions.drop("digest", "is_shared"), "region")
 
 
 def _align_pairs(seeding: Seeding, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
