@@ -23,6 +23,7 @@ from tasteloom.functions.arrow import to_matrix
 from tasteloom.session import cached, shuffle_width
 
 TASKS_PER_CORE = 8
+NOMINAL_CORES = 64
 COPIES_PER_SENDER = 64
 
 
@@ -32,6 +33,11 @@ def tile_count(spark: SparkSession, size: int, smallest: int, largest: int) -> i
     return max(1, to_fill_cores, math.ceil(size / largest))
 
 
+def model_tile_count(size: int, smallest: int, largest: int) -> int:
+    """Like :func:`tile_count` where the tiles shape the result, which must not follow the cluster."""
+    return max(2, min(NOMINAL_CORES, math.ceil(size / smallest)), math.ceil(size / largest))
+
+
 def hash_block(n_blocks: int, *keys: str | Column) -> Column:
     """Deal keys evenly into blocks 0 to ``n_blocks - 1``."""
     return F.pmod(F.xxhash64(*keys), F.lit(n_blocks)).cast("int")

@@ -114,8 +114,8 @@ def _mean_auc(scores: pd.DataFrame, positives: pd.DataFrame) -> float:
     return (wins / n_pairs)[n_pairs > 0].mean()
 
 
-def check_warp_fit(result: pd.DataFrame, data: str) -> None:
-    """Every id has one finite vector, and positives are ordered better than by popularity."""
+def check_warp_fit(result: pd.DataFrame, data: str) -> float:
+    """Every id has one finite vector, and the mean AUC, which is returned, beats popularity's."""
     rows = complete_rows(data)
     positives = pd.crosstab(rows.user_id, rows.item_id) > 0
     users, items = side_vectors(result, "user"), side_vectors(result, "item")
@@ -123,7 +123,9 @@ def check_warp_fit(result: pd.DataFrame, data: str) -> None:
     assert list(items.index) == list(positives.columns)
     scores = users @ items.T + result[result.side == "item"].set_index("raw_id").bias
     assert np.isfinite(scores.to_numpy()).all()
-    assert _mean_auc(scores, positives) > _mean_auc(scores * 0 + positives.sum(), positives)
+    auc = _mean_auc(scores, positives)
+    assert auc > _mean_auc(scores * 0 + positives.sum(), positives)
+    return auc
 
 
 def check_masked_lists(result: pd.DataFrame, data: str, k: int, times_popularity: float) -> None:
