@@ -1,21 +1,25 @@
-"""Least-squares models against their normal equations, with MLlib and with split histories."""
+"""Least-squares models against their normal equations, against MLlib, and in any layout."""
 
 from __future__ import annotations
 
 import json
+from functools import partial
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from tasteloom.models import als
+from tasteloom.operators.recommend import predict_ratings
 from tasteloom.plans import scoring, training
 from tasteloom.sources.tables import read_table, table_path
 from tests import properties
 from tests.properties import complete_rows, side_vectors, stored_vectors
 from tests.support import assert_rows, load
 
-SPLIT_HISTORIES = {"max_history": 10, "max_pairs_per_tile": 100}
+SPLIT_HISTORIES = {"max_pairs_per_tile": 100}
 
 
 def test_fit_solves_its_equations_and_is_stored_for_scoring(spark, awkward, tmp_path):
@@ -29,14 +33,29 @@ def test_fit_solves_its_equations_and_is_stored_for_scoring(spark, awkward, tmp_
     assert not scoring.predict_ratings(spark, paths).isEmpty()
 
 
-def test_split_histories_solve_the_same_equations(spark, awkward):
-    train = read_table(spark, awkward, "train_ratings")
-    with als.als_learner(train, iterations=2, **SPLIT_HISTORIES) as fit:
-        model = fit(8, 0.01)
-    properties.check_als_fit(model.to_sides().toPandas(), awkward)
+def test_split_histories_give_the_same_model_as_one_tile(spark, awkward):
+    def fitted(**limits):
+        with als.als_learner(read_table(spark, awkward, "train_ratings"), 2, **limits) as fit:
+            return fit(8, 0.01).to_sides().toPandas()
 
+    split, whole = fitted(**SPLIT_HISTORIES), fitted()
+    properties.check_als_fit(split, awkward)
+    np.testing.assert_allclose(side_vectors(split, "item"), side_vectors(whole, "item"), atol=1e-5)
 
-@pytest.mark.parametrize("limits", [{}, SPLIT_HISTORIES], ids=["mllib", "split histories"])
+
+def test_many_tiles_fit_as_well_as_mllib(spark, planted):
+    def error(predictions):
+        return predictions.selectExpr("sqrt(avg(pow(prediction - rating, 2)))").first()[0]
+
+    train = read_table(spark, planted, "train_ratings").filter("user_id < 999 AND item_id < 999")
+    yardstick = ALS(rank=5, regParam=0.01, maxIter=8, userCol="user_id", itemCol="item_id", seed=1)
+    with als.als_learner(train, 8, max_pairs_per_tile=4000) as fit:
+        model = fit(5, 0.01)
+    expected = error(yardstick.setNumBlocks(2).fit(train).transform(train))
+    assert error(predict_ratings(model, train)) < 1.02 * expected
+
+
+@pytest.mark.parametrize("limits", [{}, SPLIT_HISTORIES], ids=["one tile", "split histories"])
 def test_implicit_fit_solves_its_equations(spark, awkward, limits):
     train, confidence, reg = read_table(spark, awkward, "train_ratings"), 3.0, 0.1
     with als.als_learner(train, iterations=1, confidence=confidence, **limits) as fit:
@@ -65,14 +84,19 @@ def test_implicit_model_finds_planted_tastes(spark, planted, tmp_path):
     assert json.loads(load(tmp_path, "results").settings[0])["rank"] == 4
 
 
-def test_published_lists_follow_from_the_stored_factors(spark, awkward, tmp_path):
-    output = str(tmp_path)
-    lists = training.als_publish_recommendations(spark, awkward, output, rank=4, iterations=2)
+def test_published_lists_follow_from_their_factors_after_a_stop(spark, awkward, tmp_path):
+    publish = partial(training.als_publish_recommendations, spark, awkward, str(tmp_path))
+    lists = publish(rank=4, iterations=2)
+    stop = mock.patch.object(training.recommend, "recommended_slots", side_effect=KeyboardInterrupt)
+    with stop, pytest.raises(KeyboardInterrupt):
+        publish(rank=3, iterations=1)
+
+    output = training.publication(spark, str(tmp_path)).current()
     scores = stored_vectors(output, "user") @ stored_vectors(output, "item").T
     listed = lists.toPandas().pivot(index="user_id", columns="pos", values="score")
     assert list(listed.index) == sorted(set(complete_rows(awkward, "ratings").user_id))
     np.testing.assert_allclose(listed, -np.sort(-scores, axis=1)[:, :100], atol=1e-9)
-    assert_rows(training.recommendations_table(spark, output).read(), lists)
+    assert_rows(spark.read.parquet(table_path(output, "recommendations")), lists)
 
 
 def test_refresh_continues_from_the_last_finished_iteration(spark, awkward, tmp_path):
