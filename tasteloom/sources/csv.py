@@ -6,25 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tasteloom.functions.fields import rating_columns
+from tasteloom.session import pin
 from tasteloom.sources.tables import RATING_COLUMNS
 
-CSV_SCHEMA = "user_id string, item_id string, rating string, ts string"
-
-# Spark fails the whole read on a line with more fields than this; its own default is only 20,480.
-MAX_FIELDS = 2**20
-
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read the CSV files under ``path``: a typed row per line, except headers and blanks.
+    """Read the CSV files under ``path``: a typed row per line, but for first lines and mere spaces.
 
     Fields bind by position; missing ones are null and extra ones are ignored. A malformed field
     becomes null and leaves the rest of its row intact. Quotes never protect a comma, so one stray
     quote cannot swallow the following fields, and large files stay splittable across tasks.
+
+    Spark's CSV reader would skip lines of control characters, and take the first line that is not
+    blank for the header. So whole lines are read, and a first pass notes where each file begins.
     """
-    fields = spark.read.schema(CSV_SCHEMA).csv(
-        path, header=True, quote="", maxColumns=MAX_FIELDS, recursiveFileLookup=True
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("value").alias("line_text"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("serial"),
     )
-    return fields.select(rating_columns([F.col(name) for name in RATING_COLUMNS]))
+    headers = lines.filter("file_block_start = 0").groupBy("file_path").agg(F.min("serial"))
+    one_per_file = F.broadcast(pin(headers.drop("file_path").toDF("serial")))
+    rows = lines.join(one_per_file, "serial", "left_anti").filter(F.trim("line_text") != "")
+    return _with_fields(rows).select(*RATING_COLUMNS)
+
+
+def _with_fields(lines: DataFrame) -> DataFrame:
+    typed = rating_columns([F.get("fields", place) for place in range(len(RATING_COLUMNS))])
+    return lines.withColumn("fields", F.split("line_text", ",")).select("*", *typed)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -33,8 +43,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     Header and blank lines are ``skipped``, lines of exactly four well-formed fields are ``staged``
     and all others are ``quarantined``.
     """
-    fields = F.col("fields")
-    well_formed = F.size(fields) == len(RATING_COLUMNS)
+    well_formed = F.size("fields") == len(RATING_COLUMNS)
     for name in RATING_COLUMNS:
         well_formed &= F.col(name).isNotNull()
     status = (
@@ -42,10 +51,4 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(well_formed, "staged")
         .otherwise("quarantined")
     )
-    typed = rating_columns([F.get(fields, place) for place in range(len(RATING_COLUMNS))])
-    return (
-        lines.withColumn("fields", F.split("line_text", ","))
-        .select("*", *typed)
-        .withColumn("status", status)
-        .drop("fields")
-    )
+    return _with_fields(lines).withColumn("status", status).drop("fields")

@@ -29,13 +29,16 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
 
 
 def describe(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
-    """Path, size and modification time of each match: these change when a table is rewritten."""
+    """Path, size and modification time of every data file in or below each match."""
     described = []
     for path in matching(spark, pattern):
         system, location = _resolve(spark, path)
-        modified = system.getFileStatus(location).getModificationTime()
-        described.append((path, size_in_bytes(spark, path), modified))
-    return described
+        leaves = system.listFiles(location, True)
+        while leaves.hasNext():
+            leaf = leaves.next()
+            if not leaf.getPath().getName().startswith(("_", ".")):
+                described.append((leaf.getPath().toString(), leaf.getLen(), leaf.getModificationTime()))
+    return sorted(described)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from tasteloom.session import prepare
 from tasteloom.sources import files
@@ -17,12 +19,20 @@ RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
 RATINGS_SCHEMA = "user_id bigint, item_id bigint, rating float, ts bigint"
 SPLIT_TABLES = ("train_ratings", "heldout_ratings")
 
+# Plain folders that may be given, by path, in place of the labelled table heldout_ratings.
+HELDOUT_FOLDERS = {"validation": "validation_ratings", "test": "test_ratings"}
+
+# The other customary name of each rating column.
+ALIASES = {"user_id": "userId", "item_id": "movieId", "rating": "rating", "ts": "timestamp"}
+
 # By default a stream silently skips a late file whose date is a week older than the newest one's.
 MAX_FILE_AGE = "36500d"
 
 SCHEMAS = {
     "ratings": RATINGS_SCHEMA,
     "train_ratings": RATINGS_SCHEMA,
+    "validation_ratings": RATINGS_SCHEMA,
+    "test_ratings": RATINGS_SCHEMA,
     "heldout_ratings": f"{RATINGS_SCHEMA}, split string",
     "rating_feed": f"event_id bigint, {RATINGS_SCHEMA}, logged_at timestamp_ntz",
     "rating_lines": "file_name string, line_no bigint, line_text string",
@@ -57,9 +67,41 @@ def _scan(spark: SparkSession, reader: DataFrameReader, path: str) -> DataFrame:
     return reader.option("basePath", table).parquet(*files.matching(spark, path) or [path])
 
 
+def split_folders(train: str, validation: str, test: str) -> Data:
+    """Three plain folders of ratings as input for the jobs that fit and score models."""
+    return {"train_ratings": train, "validation_ratings": validation, "test_ratings": test}
+
+
+def _has_plain_heldout(data: Data) -> bool:
+    return isinstance(data, Mapping) and not data.keys().isdisjoint(HELDOUT_FOLDERS.values())
+
+
+def split_table_names(data: Data) -> tuple[str, ...]:
+    """The tables that :func:`read_split_tables` reads."""
+    return ("train_ratings", *HELDOUT_FOLDERS.values()) if _has_plain_heldout(data) else SPLIT_TABLES
+
+
+def _as_stored(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        return _scan(spark, prepare(spark).read, path)
+    except AnalysisException as problem:
+        raise ValueError(f"{path} is not a Parquet table: {problem.getCondition()}") from problem
+
+
 def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
-    """Scan a named table with its declared schema."""
-    return _scan(spark, prepare(spark).read.schema(SCHEMAS[name]), table_path(data, name))
+    """Scan a named table with its declared schema. A missing column is an error, never nulls."""
+    if name == "heldout_ratings" and _has_plain_heldout(data):
+        validation, test = (
+            read_table(spark, data, table).withColumn("split", F.lit(split))
+            for split, table in HELDOUT_FOLDERS.items()
+        )
+        return validation.union(test)
+    path, schema = table_path(data, name), StructType.fromDDL(SCHEMAS[name])
+    if SCHEMAS[name] == RATINGS_SCHEMA:
+        return read_ratings(spark, path)
+    if missing := sorted(set(schema.names) - set(_as_stored(spark, path).columns)):
+        raise ValueError(f"{path} is not a {name} table: it lacks {', '.join(missing)}")
+    return _scan(spark, spark.read.schema(schema), path)
 
 
 def read_split_tables(spark: SparkSession, data: Data) -> tuple[DataFrame, DataFrame]:
@@ -69,8 +111,25 @@ def read_split_tables(spark: SparkSession, data: Data) -> tuple[DataFrame, DataF
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a Parquet table of ratings, or one folder of a stored split."""
-    return spark.read.schema(RATINGS_SCHEMA).parquet(path)
+    """Scan a Parquet table of ratings under either naming, with numbers of any width.
+
+    Other columns are ignored, and without a time ``ts`` is null. Any other column that is missing,
+    and any that is not numeric, is an error.
+    """
+    stored = _as_stored(spark, path)
+
+    def find(name: str) -> Column:
+        found = next((option for option in (name, ALIASES[name]) if option in stored.columns), None)
+        if found is None and name == "ts":
+            return F.lit(None)
+        if found is None:
+            raise ValueError(f"{path} has no column {name}")
+        if not isinstance(stored.schema[found].dataType, NumericType):
+            raise ValueError(f"The column {found} of {path} is not numeric")
+        return F.col(found)
+
+    fields = StructType.fromDDL(RATINGS_SCHEMA)
+    return stored.select([find(field.name).cast(field.dataType).alias(field.name) for field in fields])
 
 
 def stream_table(
@@ -88,7 +147,7 @@ def stream_table(
 def check_schema(spark: SparkSession, data: Data, name: str) -> None:
     """Raise unless the stored table has every declared column with its declared type."""
     path = table_path(data, name)
-    stored = dict(_scan(spark, spark.read, path).dtypes)
+    stored = dict(_as_stored(spark, path).dtypes)
     problems = [
         f"{field.name} is {stored.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
         for field in StructType.fromDDL(SCHEMAS[name])

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
 from unittest import mock
 
 import pytest
 
 from tasteloom.plans.ingest import ingest_csv
-from tasteloom.session import checkpoint, materialize, shared_folder, temporary_steps
+from tasteloom.session import checkpoint, materialize, release, shared_folder, temporary_steps
 from tasteloom.sources import files
+from tasteloom.sources.sinks import fingerprint
 from tasteloom.sources.tables import check_schema, read_table, table_path
 from tests.support import assert_rows, frame
 
@@ -26,6 +28,8 @@ LINES = {
     "9223372036854775807,9223372036854775808,４,4": (2**63 - 1, None, None, 4),
     "1;2;3.5;4": (None, None, None, None),
     ",,,": (None, None, None, None),
+    "\t": (None, None, None, None),
+    "\x007,8\x00,3,4": (None, None, 3.0, 4),
     HEADER: (None, None, None, None),
 }
 
@@ -41,6 +45,13 @@ def test_each_line_gives_one_row_and_bad_fields_become_null(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path / "out"), "ratings"), [(7, 8, 1.0, 9)])
 
 
+def test_the_first_line_is_the_header_even_if_it_is_blank(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n1,2,3,4\n")
+    (tmp_path / "b.csv").write_text("1,2,3,4\n1,2,3,4\n")
+    (tmp_path / "c.csv").write_text("")
+    assert_rows(ingest_csv(spark, str(tmp_path)), [(1, 2, 3.0, 4)] * 2)
+
+
 def test_a_file_read_by_many_tasks_loses_only_its_header(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "2k"})
     (tmp_path / "a.csv").write_text("\n".join([HEADER, *(f"{n},1,2.5,3" for n in range(1000))]))
@@ -54,6 +65,22 @@ def test_schema_check_names_what_is_wrong(spark, tmp_path):
         check_schema(spark, str(tmp_path), "ratings")
 
 
+def test_a_missing_column_is_an_error_rather_than_nulls(spark, planted):
+    unlabelled = {"heldout_ratings": table_path(planted, "train_ratings")}
+    with pytest.raises(ValueError, match="lacks split"):
+        read_table(spark, unlabelled, "heldout_ratings")
+
+
+def test_rewriting_a_nested_file_at_the_same_size_changes_the_digest(spark, tmp_path):
+    leaf = tmp_path / "day=1/part"
+    leaf.parent.mkdir()
+    leaf.write_text("old")
+    os.utime(leaf, (0, 0))
+    before = fingerprint(spark, [str(tmp_path)], None)
+    leaf.write_text("new")
+    assert fingerprint(spark, [str(tmp_path)], None) != before
+
+
 def test_a_missing_path_names_its_table(spark):
     with pytest.raises(ValueError, match="heldout_ratings"):
         read_table(spark, {"train_ratings": "somewhere"}, "heldout_ratings")
@@ -88,3 +115,10 @@ def test_only_the_steps_made_within_a_block_are_removed_after_it(spark):
     with temporary_steps(spark):
         (within,) = materialize(spark.range(1).coalesce(1)).inputFiles()
     assert files.matching(spark, earlier) and not files.matching(spark, within)
+
+
+def test_releasing_removes_a_step_but_never_an_input(spark, planted):
+    step, given = materialize(spark.range(1).coalesce(1)), read_table(spark, planted, "movies")
+    paths = [*step.inputFiles(), *given.inputFiles()]
+    release(step, given)
+    assert [bool(files.matching(spark, path)) for path in paths] == [False, True]
