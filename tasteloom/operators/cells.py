@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tasteloom.functions.arrow import from_matrix, sum_rows, to_matrix, to_numpy
+from tasteloom.functions.arrow import from_matrix, offsets_of, sum_rows, to_matrix, to_numpy
 from tasteloom.functions.hashing import DEFAULT_SEED
-from tasteloom.functions.vectors import vector_of
+from tasteloom.functions.vectors import array_literal, squared_distance, vector_of
+from tasteloom.operators.skew import number_by_range
 from tasteloom.session import materialize
 
 PASSES = 4
@@ -32,12 +33,21 @@ class Cells(NamedTuple):
     sizes: np.ndarray
 
 
+class Balls(NamedTuple):
+    """Items labelled with a ``block``, and for each block a ball that holds its vectors."""
+
+    items: DataFrame
+    centres: np.ndarray
+    radii: np.ndarray
+
+
 def _label(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
-    half_squares = np.square(centres).sum(axis=1) / 2
+    # With one more dimension for each centre's length, a single product orders them by distance.
+    lifted = np.vstack([centres.T, -np.square(centres).sum(axis=1) / 2]).astype(np.float32)
     for batch in batches:
-        vectors = to_matrix(batch["vector"])
+        vectors = np.column_stack([to_matrix(batch["vector"]), np.ones(len(batch))]).astype("f4")
         parts = np.split(vectors, range(VECTORS_PER_PRODUCT, len(vectors), VECTORS_PER_PRODUCT))
-        nearest = [(part @ centres.T - half_squares).argmax(axis=1) for part in parts]
+        nearest = [(part @ lifted).argmax(axis=1) for part in parts]
         yield batch.append_column("cell", pa.array(np.concatenate(nearest), pa.int32()))
 
 
@@ -70,3 +80,43 @@ def divide_into_cells(items: DataFrame, n_cells: int, seed: int = DEFAULT_SEED)
     sizes = np.zeros(len(centres), np.int64)
     sizes[to_numpy(counts["cell"])] = to_numpy(counts["count"])
     return Cells(labelled, centres, sizes)
+
+
+def divide_into_regions(
+    items: DataFrame, n_cells: int, max_items: int, seed: int = DEFAULT_SEED
+) -> tuple[DataFrame, int]:
+    """Label items with a ``region``: their cell, or a part of it if it has over ``max_items``.
+
+    Also returns the number of regions.
+    """
+    cells = divide_into_cells(items, n_cells, seed)
+    first_regions = offsets_of(np.ceil(cells.sizes / max_items))
+    firsts = array_literal(first_regions).cast("array<int>")
+    first, stop = firsts[F.col("cell")], firsts[F.col("cell") + 1]
+    region = first + F.pmod(F.xxhash64("item_id"), stop - first).cast("int")
+    return cells.items.withColumn("region", region).drop("cell"), int(first_regions[-1])
+
+
+def _with_radii(items: DataFrame, centres: np.ndarray) -> Balls:
+    reach = F.max(squared_distance("vector", array_literal(centres)[F.col("block")]))
+    radii = items.groupBy("block").agg(F.sqrt(reach).alias("radius")).toArrow().sort_by("block")
+    return Balls(items, centres, to_numpy(radii["radius"]))
+
+
+def balls_by_length(items: DataFrame, n_blocks: int, max_items: int) -> Balls:
+    """Nested balls around the origin, with the longest vectors in block 0."""
+    length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    order = [F.desc("length"), "item_id"]
+    ranked = number_by_range(items.withColumn("length", length), [], order, "place")
+    blocks = ranked.selectExpr("item_id", "vector", f"int((place - 1) div {max_items}) AS block")
+    return _with_radii(blocks, np.zeros((n_blocks, len(items.first()["vector"]))))
+
+
+def balls_by_region(items: DataFrame, n_blocks: int, max_items: int) -> Balls:
+    """At least about ``n_blocks`` balls around the means of k-means regions."""
+    placed, _ = divide_into_regions(items, n_blocks, max_items)
+    mean = vector_of("avg(vector[{dim}])", len(items.first()["vector"])).alias("mean")
+    regions = placed.groupBy("region").agg(mean).toArrow().sort_by("region")
+    numbers = np.cumsum(np.bincount(to_numpy(regions["region"]))) - 1
+    block = array_literal(numbers).cast("array<int>")[F.col("region")].alias("block")
+    return _with_radii(placed.select("item_id", "vector", block), to_matrix(regions["mean"]))

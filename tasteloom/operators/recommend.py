@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tasteloom.functions.ranking import LIST_LENGTH
 from tasteloom.functions.vectors import dot
 from tasteloom.models.factors import FactorModel
-from tasteloom.operators.cell_search import TARGET_RECALL, ApproximateMatches, approximate_top_k
+from tasteloom.operators.cell_search import ApproximateMatches, approximate_top_k
+from tasteloom.operators.cells import Cells
 from tasteloom.operators.cleaning import PAIR
 from tasteloom.operators.interactions import distinct_ids, distinct_pairs
 from tasteloom.operators.search import INNER_PRODUCT, TileSizes, match_rows, top_k
 from tasteloom.operators.skew import lookup
 
 
-def _search_vectors(model: FactorModel, biased: bool) -> tuple[DataFrame, DataFrame]:
+def search_vectors(model: FactorModel, biased: bool = False) -> tuple[DataFrame, DataFrame]:
     """Users as queries and items as targets. Two more dimensions add both biases to the product."""
     user_vector = item_vector = F.col("features")
     if biased:
@@ -42,7 +43,7 @@ def recommend_top_k(
     ``biased`` adds both biases to the score, and the pairs in ``seen`` are never listed. Read the
     result with :func:`recommended_ids` or :func:`recommended_slots`.
     """
-    queries, items = _search_vectors(model, biased)
+    queries, items = search_vectors(model, biased)
     hidden = None if seen is None else seen.select(F.col("user_id").alias("query_id"), "item_id")
     if users is not None:
         wanted = distinct_ids(users, "user_id").withColumnRenamed("user_id", "query_id")
@@ -59,10 +60,14 @@ def recommend_unseen(
 
 
 def recommend_approximately(
-    model: FactorModel, k: int = LIST_LENGTH, recall: float = TARGET_RECALL
+    model: FactorModel, k: int = LIST_LENGTH, index: Cells | None = None, **settings: float
 ) -> ApproximateMatches:
-    """Nearly the top ``k`` by dot product for every user, without scoring every pair."""
-    return approximate_top_k(*_search_vectors(model, biased=False), k, INNER_PRODUCT, recall)
+    """Nearly the top ``k`` by dot product for every user, without scoring every pair.
+
+    ``settings`` are those of :func:`approximate_top_k`. Without an ``index`` one is built.
+    """
+    queries, items = search_vectors(model)
+    return approximate_top_k(queries, index or items, k, INNER_PRODUCT, **settings)
 
 
 def recommended_ids(lists: DataFrame) -> DataFrame:

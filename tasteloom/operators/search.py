@@ -1,20 +1,22 @@
 """Exact top-k search of item vectors for every query vector.
 
-Queries and items are each hashed into blocks, and a tile is one block of each. Scores exist only
-inside a tile, a strip at a time; just the k best per query leave it. Neither table is broadcast,
-so both may be of any size.
+The catalog is cut into blocks that each lie within a ball: ranges of length for inner products, and
+regions of space for distances. A query searches its most promising block first, and is then sent
+only to the blocks whose ball could still hold something for its list. A block is copied as often as
+its visitors need. Scores exist only inside a tile, a strip at a time; just the k best per query
+leave it. Neither table is broadcast, so both may be of any size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasteloom.functions.arrow import (
@@ -26,16 +28,16 @@ from tasteloom.functions.arrow import (
     to_matrix,
     to_numpy,
 )
+from tasteloom.functions.vectors import array_literal
+from tasteloom.operators.cells import Balls, balls_by_length, balls_by_region
 from tasteloom.operators.skew import lookup
-from tasteloom.operators.tiles import (
-    cogroup_tiles,
-    hash_block,
-    spread_senders,
-    tile_count,
-    to_tiles,
-)
+from tasteloom.operators.tiles import cogroup_tiles, spread_senders, tile_count, to_tiles
+from tasteloom.session import materialize
+
+MATCHES_SCHEMA = "block int, query_id bigint, matches array<struct<cost: double, item_id: bigint>>"
 
-MATCHES_SCHEMA = "tile int, query_id bigint, matches array<struct<cost: double, item_id: bigint>>"
+# Bounds on whole blocks are widened by this share, to allow for rounding.
+ROUNDING = 1e-9
 
 QUERIES_PER_CHUNK = 128
 ITEMS_PER_STRIP = 2048
@@ -48,16 +50,32 @@ class Metric:
 
     ``lift`` maps both sides to vectors whose dot product orders a query's items by cost, so that
     one matrix product compares whole blocks. The exact cost is ``finish`` of the sum of ``term``
-    over the dimensions.
+    over the dimensions. ``bound`` gives for each query and ball a cost that none of the ball's items
+    is below. If long vectors tend to win, a catalog is best cut into balls ``by_length``.
     """
 
     lift: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
     term: Callable[[np.ndarray, np.ndarray], np.ndarray]
     finish: Callable[[np.ndarray], np.ndarray]
+    by_length: bool
+    bound: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def _product_bound(queries: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    return -queries @ centres.T - np.outer(np.linalg.norm(queries, axis=1), radii * (1 + ROUNDING))
+
+
+def _distance_bound(queries: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    distances = np.linalg.norm(queries[:, None] - centres, axis=2)
+    return distances * (1 - ROUNDING) - radii * (1 + ROUNDING)
 
 
 INNER_PRODUCT = Metric(
-    lift=lambda queries, items: (-queries, items), term=np.multiply, finish=np.negative
+    lift=lambda queries, items: (-queries, items),
+    term=np.multiply,
+    finish=np.negative,
+    by_length=True,
+    bound=_product_bound,
 )
 EUCLIDEAN = Metric(
     lift=lambda queries, items: (
@@ -66,6 +84,8 @@ EUCLIDEAN = Metric(
     ),
     term=lambda query, item: np.square(query - item),
     finish=np.sqrt,
+    by_length=False,
+    bound=_distance_bound,
 )
 
 
@@ -179,7 +199,7 @@ def with_matches(queries: pa.Table, matches: list[pa.ListArray]) -> pa.Table:
     """A tile's result from the settled lists of its chunks; empty if there are none."""
     match_type = pa.list_(pa.struct([("cost", pa.float64()), ("item_id", pa.int64())]))
     lists = pa.chunked_array(matches, match_type)
-    return queries.select(["tile", "query_id"]).slice(0, len(lists)).append_column("matches", lists)
+    return queries.select(["block", "query_id"]).slice(0, len(lists)).append_column("matches", lists)
 
 
 def _longest_first(items: pa.Table, max_copies: int) -> pa.Table:
@@ -221,36 +241,69 @@ def _search_tile(queries: pa.Table, items: pa.Table, metric: Metric, k: int) ->
     return with_matches(queries, matches)
 
 
+def count_visitors(visits: DataFrame, n_blocks: int) -> np.ndarray:
+    """The number of rows that name each ``block``."""
+    counts, visitors = visits.groupBy("block").count().toArrow(), np.zeros(n_blocks, np.int64)
+    visitors[to_numpy(counts["block"])] = to_numpy(counts["count"])
+    return visitors
+
+
 def search_blocks(
-    queries: DataFrame,
+    visits: DataFrame,
     items: DataFrame,
-    query_blocks: int,
-    item_blocks: int,
+    visitors: np.ndarray,
     search_tile: Callable[[pa.Table, pa.Table], pa.Table],
-    k: int,
+    sizes: TileSizes,
 ) -> DataFrame:
-    """Bring queries and items of the same item ``block`` together, search, and merge the lists.
+    """Bring queries and items of the same ``block`` together, and give each visit its matches.
 
-    Lists are merged as a tree, so a query's group stays small however many blocks there are.
+    A block gets tiles in proportion to its ``visitors``, so one without any is not even shuffled.
     """
-    n_tiles = query_blocks * item_blocks
-    first_tile = F.col("block") * query_blocks
-    query_side = queries.withColumn("tile", first_tile + hash_block(query_blocks, "query_id"))
-    item_side = spread_senders(items, "item_id", query_blocks).withColumn(
-        "tile", F.explode(F.sequence(first_tile, first_tile + query_blocks - 1))
-    )
-    lists = cogroup_tiles(
-        to_tiles(query_side, n_tiles), to_tiles(item_side, n_tiles), search_tile, MATCHES_SCHEMA
+    total = max(1, int(visitors.sum()))
+    wanted = tile_count(visits.sparkSession, total, sizes.min_queries, sizes.max_queries)
+    first_tiles = offsets_of(-(-visitors * wanted // total))
+    firsts, n_tiles = array_literal(first_tiles).cast("array<int>"), max(1, int(first_tiles[-1]))
+    first, stop = firsts[F.col("block")], firsts[F.col("block") + 1]
+    own_tile = first + F.pmod(F.xxhash64("query_id"), stop - first).cast("int")
+    senders = spread_senders(items.filter(stop > first), "item_id", int(np.diff(first_tiles).max()))
+    return cogroup_tiles(
+        to_tiles(visits.withColumn("tile", own_tile), n_tiles),
+        to_tiles(senders.withColumn("tile", F.explode(F.sequence(first, stop - 1))), n_tiles),
+        search_tile,
+        MATCHES_SCHEMA,
     )
+
+
+def merge_lists(lists: DataFrame, n_blocks: int, k: int) -> DataFrame:
+    """Merge each query's lists as a tree, so that its groups stay small however many there are."""
     best = F.slice(F.sort_array(F.flatten(F.collect_list("matches"))), 1, k).alias("matches")
-    lists = lists.withColumn("block", F.floor(F.col("tile") / query_blocks))
-    while item_blocks > 1:
-        item_blocks = math.ceil(item_blocks / MERGE_FAN_IN)
+    while n_blocks > 1:
+        n_blocks = math.ceil(n_blocks / MERGE_FAN_IN)
         parent = F.floor(F.col("block") / MERGE_FAN_IN).alias("block")
         lists = lists.groupBy("query_id", parent).agg(best)
     return lists.select("query_id", "matches")
 
 
+def _route(queries: DataFrame, balls: Balls, metric: Metric, bar: Column | None = None) -> DataFrame:
+    """Send each query to its best ``block``, or given a cost to reach, to all others that might."""
+    centres, radii, is_first_round = balls.centres, balls.radii, bar is None
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in query_chunks(batch.num_rows):
+                rows = batch.slice(chunk.start, len(chunk))
+                vectors = to_matrix(rows["vector"]).astype(np.float64)
+                chosen = np.arange(len(radii)) == metric.bound(vectors, centres, 0).argmin(1)[:, None]
+                if not is_first_round:
+                    bars = to_numpy(rows["bar"].fill_null(np.inf))[:, None]
+                    chosen = ~chosen & (metric.bound(vectors, centres, radii) <= bars)
+                places, blocks = np.nonzero(chosen)
+                yield rows.take(places).append_column("block", pa.array(blocks, pa.int32()))
+
+    barred = queries.select("query_id", "vector", F.lit(bar).cast("double").alias("bar"))
+    return materialize(barred.mapInArrow(choose, f"{barred.schema.toDDL()}, block int").drop("bar"))
+
+
 def top_k(
     queries: DataFrame,
     items: DataFrame,
@@ -265,22 +318,29 @@ def top_k(
     query_id and item_id are removed before the cut, so no list is short while other items remain.
     A tile receives only the part of a query's hidden items that lies in its own block.
     """
-    spark = queries.sparkSession
-    query_blocks = tile_count(spark, queries.count(), sizes.min_queries, sizes.max_queries)
-    item_blocks = max(1, math.ceil(items.count() / sizes.max_items))
-    block = hash_block(item_blocks, "item_id").alias("block")
-
-    queries = queries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))))
-    if hidden is None:
-        queries = queries.withColumn("hidden", F.array().cast("array<bigint>"))
-    else:
-        listable = lookup(hidden, items.select("item_id"), "item_id", "left_semi")
-        masks = listable.groupBy("query_id", block).agg(F.collect_set("item_id").alias("hidden"))
-        queries = queries.join(masks, ["query_id", "block"], "left")
-    search_tile = partial(_search_tile, metric=metric, k=k)
-    return search_blocks(
-        queries, items.select("item_id", "vector", block), query_blocks, item_blocks, search_tile, k
-    )
+
+    def search(visits: DataFrame, blocks: DataFrame, visitors: np.ndarray) -> DataFrame:
+        if hidden is None:
+            visits = visits.withColumn("hidden", F.array().cast("array<bigint>"))
+        else:
+            placed = lookup(hidden, blocks.select("item_id", "block"), "item_id")
+            masks = placed.groupBy("query_id", "block").agg(F.collect_set("item_id").alias("hidden"))
+            visits = visits.join(masks, ["query_id", "block"], "left")
+        return search_blocks(visits, blocks, visitors, partial(_search_tile, metric=metric, k=k), sizes)
+
+    items = items.select("item_id", "vector")
+    n_blocks = math.ceil(items.count() / sizes.max_items)
+    if n_blocks <= 1:
+        visits, blocks = (rows.withColumn("block", F.lit(0)) for rows in (queries, items))
+        return search(visits, blocks, np.array([queries.count()])).drop("block")
+
+    divide = balls_by_length if metric.by_length else balls_by_region
+    balls = divide(items, n_blocks, sizes.max_items)
+    n_blocks, visits = len(balls.radii), _route(queries, balls, metric)
+    first = materialize(search(visits, balls.items, count_visitors(visits, n_blocks)))
+    visits = _route(queries.join(first, "query_id"), balls, metric, F.get("matches", k - 1)["cost"])
+    others = search(visits, balls.items, count_visitors(visits, n_blocks))
+    return merge_lists(first.union(others), n_blocks, k)
 
 
 def match_rows(lists: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tasteloom.functions.hashing import DEFAULT_SEED
 from tasteloom.functions.ranking import LIST_LENGTH
 from tasteloom.models.factors import FactorModel
-from tasteloom.operators import negatives, recommend
-from tasteloom.operators.cell_search import TARGET_RECALL
+from tasteloom.operators import cell_search, negatives, recommend
 from tasteloom.plans import sql_parts as sql
 from tasteloom.sources.sinks import output_folder, write_report
 from tasteloom.sources.tables import Data, read_table
@@ -45,13 +44,20 @@ def approx_recommend(
     output_dir: str | None = None,
     *,
     k: int = LIST_LENGTH,
-    recall: float = TARGET_RECALL,
+    recall: float = cell_search.TARGET_RECALL,
+    max_cells: int = cell_search.MAX_CELLS,
+    max_trial_queries: int = cell_search.MAX_TRIAL_QUERIES,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Recommend nearly the top items to every user without scoring every user-item pair.
 
-    The table ``search_report`` gives the share of pairs that were scored.
+    The table ``search_report`` gives the share of pairs that were scored, and the recall of a trial.
+    ``index_dir`` may name the output of a fast search study of the same items, to use its index.
     """
-    lists, report = recommend.recommend_approximately(FactorModel.load(spark, data), k, recall)
+    index = cell_search.load_index(spark, index_dir) if index_dir else None
+    settings = {"recall": recall, "max_cells": max_cells, "max_trial_queries": max_trial_queries}
+    model = FactorModel.load(spark, data)
+    lists, report = recommend.recommend_approximately(model, k, index, **settings)
     write_report(report, output_folder(spark, output_dir, "approx_recommend"), "search_report")
     return recommend.recommended_slots(lists)
 

@@ -14,8 +14,8 @@ from hypothesis.extra.numpy import arrays
 from tasteloom.operators import search
 from tasteloom.operators.cell_search import approximate_top_k
 from tasteloom.operators.search import EUCLIDEAN, INNER_PRODUCT, TileSizes, match_rows, top_k
-from tasteloom.plans import maps, scoring
-from tests.properties import check_approximate_lists, check_approximate_neighbors
+from tasteloom.plans import fast_search, maps, scoring
+from tests.properties import check_approximate_lists, check_approximate_neighbors, stored_vectors
 from tests.support import assert_rows, data_folder, frame, load, rows_of
 
 both_metrics = pytest.mark.parametrize("metric", [INNER_PRODUCT, EUCLIDEAN], ids=["dot", "dist"])
@@ -57,7 +57,7 @@ def test_a_tile_is_exact_despite_estimates_and_early_stops(metric, queries, item
     masks = [[item for query, item in hidden if query == row] for row in range(len(queries))]
     query_table = pa.table(
         {
-            "tile": [0] * len(queries),
+            "block": [0] * len(queries),
             "query_id": range(len(queries)),
             "vector": queries.tolist(),
             "hidden": pa.array(masks, pa.list_(pa.int64())),
@@ -89,6 +89,20 @@ def test_lists_merge_across_many_item_blocks(spark, monkeypatch, metric):
     assert_rows(match_rows(lists), brute_force(queries, items, 20, metric, hidden))
 
 
+@both_metrics
+def test_blocks_that_cannot_improve_a_list_are_never_visited(spark, metric):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(10, 5)) * 4.0 ** np.arange(10)[:, None]
+    queries, items = (centres[np.arange(n) % 10] + rng.normal(0, 0.1, (n, 5)) for n in (40, 600))
+    items[1::4] *= -1
+    frames = vector_frames(spark, queries, items)
+    with mock.patch.object(search, "search_blocks", wraps=search.search_blocks) as spy:
+        lists = top_k(*frames, 5, metric, sizes=TileSizes(max_items=60))
+    assert_rows(match_rows(lists), brute_force(queries, items, 5, metric))
+    first, second = (call.args[2] for call in spy.call_args_list)
+    assert first.sum() == 40 and second.sum() < 40 * len(second) / 4
+
+
 @both_metrics
 @pytest.mark.parametrize("clustered", [True, False], ids=["clustered", "structureless"])
 def test_cell_search_goes_as_deep_as_the_data_needs(spark, metric, clustered):
@@ -123,3 +137,22 @@ def test_approximate_search_on_odd_vectors(spark, awkward):
 def test_a_catalog_shorter_than_the_list_is_listed_whole(spark, awkward):
     result = scoring.approx_recommend(spark, awkward, k=500).toPandas()
     check_approximate_lists(result, awkward, k=500)
+
+
+def test_the_study_reaches_each_recall_and_leaves_an_index_to_reuse(spark, tmp_path):
+    data = data_folder("sf0.01")
+    result = fast_search.fast_search_study(spark, data, str(tmp_path)).collect()
+    scores = stored_vectors(data, "user") @ stored_vectors(data, "item").T
+    bars = scores.apply(lambda own: own.nlargest(100).min(), axis=1)
+    assert [row.target_pct for row in result] == [50, 80, 95, 100] and result[0].scored_share < 0.5
+    for row in result:
+        lists = load(tmp_path, f"lists_{row.target_pct}")
+        recall = np.mean(lists.score >= lists.user_id.map(bars) - 1e-12)
+        assert row.recall == pytest.approx(recall) and recall >= row.target_pct / 100
+        assert (row.n_listed, row.mean_score) == (100 * len(bars), pytest.approx(lists.score.mean()))
+        assert row.speedup == result[-1].search_seconds / row.search_seconds
+    assert load(tmp_path, "results").settings.nunique() == 4
+
+    with mock.patch("tasteloom.operators.cell_search.build_index", side_effect=AssertionError):
+        reused = scoring.approx_recommend(spark, data, index_dir=str(tmp_path))
+    check_approximate_lists(reused.toPandas(), data)
