@@ -29,6 +29,10 @@ from tasteloom.operators.skew import lookup, top_per_group
 CUTOFFS = (1, 5, 10, 20, 50, 100)
 BY_SPLIT = ("split",)
 
+# Differences within this tolerance are ties; this many standard errors make a 95% interval.
+TIE_TOLERANCE = 1e-9
+Z_95 = 1.96
+
 
 def top_rated_per_user(
     heldout: DataFrame, k: int = LIST_LENGTH, by: Sequence[str] = BY_SPLIT
@@ -143,6 +147,51 @@ def scores_by_cutoff(
     return mean_scores(_with_metrics(cut, F.col("k"), "k"), "k", ["split", "k"])
 
 
+def paired_differences(served: DataFrame, model: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """Per split and metric, how the users in two tables of per-user scores fare under the model.
+
+    Pairing takes out the large differences between users, so small gains can be told from chance.
+    """
+
+    def by_metric(scored: DataFrame, name: str) -> DataFrame:
+        wide = scored.select("split", "user_id", *user_metric_names(k))
+        named = wide.toDF("split", "user_id", "precision", "ap", "ndcg")
+        return named.unpivot(["split", "user_id"], None, "metric", name)
+
+    pairs = by_metric(served, "served").join(by_metric(model, "model"), ["split", "user_id", "metric"])
+    difference = F.col("model") - F.col("served")
+    mean, error = F.avg(difference), F.stddev_samp(difference) / F.sqrt(F.count("*"))
+    return pairs.groupBy("split", "metric").agg(
+        F.count("*").alias("n_users"),
+        F.avg("served").alias("served_mean"),
+        F.avg("model").alias("model_mean"),
+        mean.alias("mean_diff"),
+        F.count_if(difference > TIE_TOLERANCE).alias("n_better"),
+        F.count_if(difference < -TIE_TOLERANCE).alias("n_worse"),
+        error.alias("std_error"),
+        (mean - Z_95 * error).alias("ci_low"),
+        (mean + Z_95 * error).alias("ci_high"),
+    )
+
+
+def graded_ndcg(predictions: DataFrame, k: int) -> DataFrame:
+    """Per split, the mean NDCG at ``k`` of ordering each user's rated rows by ``prediction``.
+
+    A row's gain is its rating. This asks which of the items that a user took they like best, which
+    is what a model of ratings learns, rather than which items they will take.
+    """
+    gain = F.sum(F.greatest("rating", F.lit(0)) / F.log2(F.col("pos") + 1))
+    users = [*BY_SPLIT, "user_id"]
+    reached, ideal = (
+        top_per_group(predictions, users, [F.desc(name), F.xxhash64(*PAIR, "rating")], k)
+        .groupBy(*users)
+        .agg(gain.alias(name))
+        for name in ("prediction", "rating")
+    )
+    ndcg = F.avg(F.try_divide("prediction", "rating")).alias(f"graded_ndcg_at_{k}")
+    return reached.join(ideal, users).groupBy(*BY_SPLIT).agg(ndcg)
+
+
 def relevant_pairs(heldout: DataFrame, threshold: float = RELEVANT_RATING) -> DataFrame:
     """The masked protocol's truth: distinct (split, user, item) rated ``threshold`` or more."""
     return filter_relevant(heldout, threshold).select("split", *PAIR).distinct()

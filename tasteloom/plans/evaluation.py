@@ -73,12 +73,38 @@ def stored_model_eval(spark: SparkSession, data: Data, *, k: int = LIST_LENGTH)
     return evaluation.mean_scores(protocols.score_open(FactorModel.load(spark, data), truth, k), k)
 
 
-STORED_MODEL_SCORES_SQL = f"""
+_MODEL_USER_SCORES = f"""
 WITH {sql.truth()}, {sql.top_100("lists", sql.factor_scores(sql.DOT))}, matched AS (
     SELECT * FROM truth SEMI JOIN user_factors USING (user_id)
     LEFT JOIN lists USING (user_id, item_id)
 ), {sql.user_scores()}
-{sql.mean_scores()}
+"""
+
+STORED_MODEL_SCORES_SQL = _MODEL_USER_SCORES + sql.mean_scores()
+
+
+def paired_model_test(spark: SparkSession, data: Data, *, k: int = LIST_LENGTH) -> DataFrame:
+    """Tell whether a stored model beats the served lists, user by user, with confidence intervals."""
+    truth = materialize(truth_sets(spark, data, k=k))
+    served = evaluation.score_served(read_table(spark, data, "served_lists"), truth, k)
+    modelled = protocols.score_open(FactorModel.load(spark, data), truth, k)
+    return evaluation.paired_differences(served, modelled, k)
+
+
+PAIRED_DIFFERENCES_SQL = f"""
+SELECT split, metric, count(*) AS n_users, avg(served) AS served_mean, avg(model) AS model_mean,
+       avg(model - served) AS mean_diff,
+       count(*) FILTER (model - served > 1e-9) AS n_better,
+       count(*) FILTER (model - served < -1e-9) AS n_worse,
+       stddev_samp(model - served) / sqrt(count(*)) AS std_error,
+       mean_diff - 1.96 * std_error AS ci_low, mean_diff + 1.96 * std_error AS ci_high
+FROM (
+    SELECT split, unnest(['precision', 'ap', 'ndcg']) AS metric, unnest([prec, ap, ndcg]) AS model,
+           unnest([precision_at_100, ap_at_100, ndcg_at_100]) AS served
+    FROM ({SERVED_USER_SCORES_SQL})
+    JOIN ({_MODEL_USER_SCORES} SELECT * FROM user_scores) USING (split, user_id)
+)
+GROUP BY split, metric
 """
 
 
