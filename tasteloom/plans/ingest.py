@@ -78,7 +78,6 @@ def ratings_upsert(spark: SparkSession, data: Data, output_dir: str | None = Non
         table.upsert(export.withColumns({"event_id": no_event, "outcome": F.lit("kept")}))
     feed = cleaning.drop_incomplete(read_table(spark, data, "rating_feed"))
     table.upsert(feed.select(*RATING_COLUMNS, "event_id", F.lit("inserted").alias("outcome")))
-    table.compact()
     return table.read()
 
 

@@ -124,7 +124,6 @@ def results_upsert(spark: SparkSession, data: Data, output_dir: str | None = Non
     """
     table = current_results_table(spark, output_folder(spark, output_dir, "results_upsert"))
     table.upsert(grids.metric_values(grids.results_long(read_table(spark, data, "grid_runs"))))
-    table.compact()
     return table.read().drop("finished_at")
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
 from tasteloom.models.least_squares import tiled_pairs, weigh_pairs
 from tasteloom.operators.evaluation import evaluate_popularity
 from tasteloom.plans import baselines, evaluation, ingest, maps, profiles, scoring, splits
-from tasteloom.session import checkpoint
+from tasteloom.session import checkpoint, materialize
 from tasteloom.sources.tables import read_split_tables, read_table
 from tests.support import final_plan
 
@@ -70,3 +71,17 @@ def test_a_least_squares_step_shuffles_vectors_but_not_ratings(spark, planted):
     with tiled_pairs(weigh_pairs(train), ["user"], max_pairs=4000) as tiles:
         plan = final_plan(tiles.solve("user", checkpoint(tiles.start("item", items)), 20, 0.1))
     assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
+
+
+def test_a_split_samples_its_users_before_it_shuffles_their_ratings(spark, configure, awkward):
+    def note_plan(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    plans = []
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with mock.patch("tasteloom.operators.splits.materialize", note_plan):
+        splits.split_ratings(spark, awkward)
+    for plan in plans[:2]:
+        below_the_shuffle = plan[: plan.index("FileScan")].rpartition("Exchange")[2]
+        assert re.search(r"Filter .*md5\(.*sample:", below_the_shuffle)

@@ -11,7 +11,7 @@ from tasteloom.sources import versioned
 from tasteloom.sources.files import OwnFolders
 from tasteloom.sources.tables import SCHEMAS, table_path
 from tasteloom.sources.versioned import VersionedTable, totals_table
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, data_folder, frame
 
 SCHEMA = "key string, n bigint"
 
@@ -35,6 +35,13 @@ def test_a_writer_clears_its_own_old_versions_and_no_others(spark, tmp_path):
     for _ in range(4):
         later.publish(rows)
     assert {path.name for path in tmp_path.iterdir()} == {f"v{n:08d}-full" for n in (1, 4, 5)}
+    assert later.superseded() == [f"{tmp_path}/v{n:08d}-full" for n in (1, 4)]
+
+
+def test_repeated_small_feeds_never_rewrite_the_ratings(spark, tmp_path):
+    for _ in range(3):
+        ingest.ratings_upsert(spark, data_folder("sf0.01"), str(tmp_path))
+    assert [path.name for path in tmp_path.glob("*/*-full")] == ["v00000001-full"]
 
 
 def test_an_existing_folder_is_never_claimed(spark, tmp_path):
