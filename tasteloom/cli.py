@@ -15,10 +15,12 @@ from tasteloom.plans import (
     cold_start,
     errors,
     evaluation,
+    fast_search,
     ingest,
     maps,
     matrices,
     profiles,
+    refresh,
     reports,
     scoring,
     splits,
@@ -28,13 +30,14 @@ from tasteloom.plans import (
 )
 from tasteloom.session import build_session, temporary_steps
 from tasteloom.sources.sinks import stage_parquet
-from tasteloom.sources.tables import SCHEMAS, Data, table_path
+from tasteloom.sources.tables import HELDOUT_FOLDERS, SCHEMAS, Data, table_path
 from tasteloom.streaming import activity, monitors
 from tasteloom.streaming import ingest as stream_ingest
 
 JOB_MODULES = (
-    *(ingest, profiles, splits, matrices, baselines, training, tuning, scoring, evaluation),
-    *(errors, reports, maps, cold_start, study, stream_ingest, activity, monitors),
+    *(ingest, profiles, splits, matrices, baselines, training, tuning, scoring, refresh),
+    *(fast_search, evaluation, errors, reports, maps, cold_start, study),
+    *(stream_ingest, activity, monitors),
 )
 
 
@@ -113,7 +116,8 @@ def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
 def _inputs(arguments: argparse.Namespace) -> Data:
     if not arguments.table:
         return arguments.data
-    in_folder = {name: table_path(arguments.data, name) for name in SCHEMAS if arguments.data}
+    usual = SCHEMAS.keys() - HELDOUT_FOLDERS.values()
+    in_folder = {name: table_path(arguments.data, name) for name in usual if arguments.data}
     return in_folder | dict(arguments.table)
 
 

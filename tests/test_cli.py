@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import inspect
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tasteloom import cli
-from tasteloom.models.tuning import concurrently
 from tasteloom.sources.tables import SCHEMAS, SPLIT_TABLES, table_path
 from tests.support import load, write_tables
 
@@ -21,7 +20,6 @@ ROWS_WITHOUT_INPUT = {
     "profile_ratings": 2,
     "als_tune_and_test": 1,
     "warp_tune_and_test": 1,
-    "full_study": 4,
 }
 
 
@@ -64,5 +62,6 @@ def test_every_job_accepts_empty_tables(spark, tmp_path):
         return len(job(spark, source, **settings).collect())
 
     jobs = cli.jobs()
-    counts = concurrently(spark, [partial(count_rows, job) for job in jobs.values()], at_once=4)
+    with ThreadPoolExecutor(4) as pool:
+        counts = list(pool.map(count_rows, jobs.values()))
     assert {name: count for name, count in zip(jobs, counts) if count} == ROWS_WITHOUT_INPUT
