@@ -34,8 +34,8 @@ def tile_count(spark: SparkSession, size: int, smallest: int, largest: int) -> i
 
 
 def model_tile_count(size: int, smallest: int, largest: int) -> int:
-    """Like :func:`tile_count` where the tiles shape the result, which must not follow the cluster."""
-    return max(2, min(NOMINAL_CORES, math.ceil(size / smallest)), math.ceil(size / largest))
+    """Like :func:`tile_count` where tiles shape the result, which must not follow the cluster."""
+    return max(1, min(NOMINAL_CORES, math.ceil(size / smallest)), math.ceil(size / largest))
 
 
 def hash_block(n_blocks: int, *keys: str | Column) -> Column:
