@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,11 +47,11 @@ def _is_job(function: Callable) -> bool:
     return first_two in (["spark", "data"], ["spark", "csv_path"])
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and its input, by name."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__
         if not name.startswith("_") and _is_job(member)
@@ -72,8 +73,8 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    listing = (f"  {name:29}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items())
+def _parser(offered: dict[str, Callable]) -> argparse.ArgumentParser:
+    listing = (f"  {name:29}{inspect.getdoc(offered[name]).splitlines()[0]}" for name in offered)
     parser = argparse.ArgumentParser(
         prog="tasteloom",
         description="Build, tune, evaluate and monitor recommenders on Spark.",
@@ -81,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     repeated = {"action": "append", "default": []}
-    parser.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs listed below")
+    parser.add_argument("job", choices=offered, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("--data", help="folder of <table>.parquet inputs, or of CSV files")
     parser.add_argument(
         "--table", type=_assignment, metavar="NAME=PATH", help="path of one input table", **repeated
@@ -97,17 +98,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def parse(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse(
+    argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES
+) -> argparse.Namespace:
     """Read and check the arguments, before a session is spent on them."""
-    parser = _parser()
+    parser = _parser(jobs(modules))
     arguments = parser.parse_args(argv)
+    arguments.function = jobs(modules)[arguments.job]
     if not arguments.data and not arguments.table:
         parser.error("give --data or --table")
     for name, _ in arguments.table:
         if name not in SCHEMAS:
             parser.error(f"unknown table {name}; choose from {', '.join(SCHEMAS)}")
     try:
-        inspect.signature(jobs()[arguments.job]).bind(None, None, **dict(arguments.set))
+        inspect.signature(arguments.function).bind(None, None, **dict(arguments.set))
     except TypeError as problem:
         parser.error(f"{arguments.job} {problem}")
     return arguments
@@ -123,16 +127,16 @@ def _inputs(arguments: argparse.Namespace) -> Data:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a job. One that stores no tables of its own has its result stored under its name."""
-    job, settings = jobs()[arguments.job], dict(arguments.set)
+    job, settings = arguments.function, dict(arguments.set)
     if "output_dir" in inspect.signature(job).parameters:
         return job(spark, _inputs(arguments), arguments.output, **settings)
     result = job(spark, _inputs(arguments), **settings)
     return stage_parquet(result, arguments.output, arguments.job) if arguments.output else result
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job in a session of its own, and print the start of its result."""
-    arguments = parse(argv)
+    arguments = parse(argv, modules)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tasteloom").setLevel(logging.INFO)
     spark = build_session(f"tasteloom {arguments.job}", dict(arguments.conf))
