@@ -53,9 +53,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYT
     overlap = OVERLAP_BYTES + max(map(len, vocabulary.specials), default=0)
     chunks = _overlapping_chunks(texts.filter(~is_one_chunk), chunk_bytes, overlap)
     work = partial(_encode_chunks, vocabulary, chunk_bytes, overlap)
-    in_order = F.sort_array(F.collect_list(F.struct("start", "head", "ids", "tail")))
-    parts = map_batches(chunks, work, _CHUNK_SCHEMA).groupBy(*_TEXT_KEY).agg(in_order.alias("parts"))
-    joined = map_batches(parts, partial(_stitch, vocabulary), "doc_id long, ids binary, copies long")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "head", "ids", "tail"))).alias("parts")
+    parts = map_batches(chunks, work, _CHUNK_SCHEMA).groupBy(*_TEXT_KEY).agg(in_order)
+    joined = map_batches(
+        parts, partial(_stitch, vocabulary), "doc_id long, ids binary, copies long"
+    )
     return whole.unionByName(repeat_rows(joined, F.col("copies")).drop("copies"))
 
 

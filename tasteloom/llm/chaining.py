@@ -156,7 +156,9 @@ def align(chain: Sequence[Match], target: Sequence[int], source: Sequence[int])
     back, edits_before = extend(target[: first.target][::-1], source[: first.source][::-1])
     ahead, edits_after = extend(target[stop:], source[source_stop:])
     edits_within = sum(
-        edit_distance(target[a.target + a.length : b.target], source[a.source + a.length : b.source])
+        edit_distance(
+            target[a.target + a.length : b.target], source[a.source + a.length : b.source]
+        )
         for a, b in pairwise(chain)
     )
     return Passage(first.target - back, stop + ahead, edits_before + edits_within + edits_after)

@@ -14,7 +14,7 @@ from tasteloom.session import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For a table of two id columns, each ``node`` and the smallest id that it reaches, its ``root``.
+    """For a table of two id columns, each ``node`` and its ``root``, the least id it reaches.
 
     Roots themselves have no row.
     """

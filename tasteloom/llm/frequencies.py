@@ -42,9 +42,10 @@ def map_with_holder_counts(
 ) -> DataFrame:
     """Call ``work`` with slices of texts, and a lookup of how many rows hold any of their shingles.
 
-    ``shingle_sets`` gives the distinct shingle hashes of each text. ``work`` returns for each of its
-    rows the number of the text that it is about, and the columns in ``schema``; the result has the
-    ``DOCUMENT_KEY`` before those. Rows without an id take no part, and identical rows count once.
+    ``shingle_sets`` gives the distinct shingle hashes of each text. ``work`` returns for each of
+    its rows the number of the text that it is about, and the columns in ``schema``; the result has
+    the ``DOCUMENT_KEY`` before those. Rows without an id take no part, and identical rows count
+    once.
     """
     texts = keyed_texts(docs)
     size = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0

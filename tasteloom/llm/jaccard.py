@@ -55,11 +55,12 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
-    Words are what lies between ASCII whitespace, with A to Z lowered. A text too short for a shingle
-    is one shingle, and an empty or null text is linked with nothing. Shingles are compared by 64-bit
-    hashes. One row per document: the ``DOCUMENT_KEY``, ``n_shingles``, ``component_id`` (the
-    smallest id that links lead to) and ``n_links``. Identical rows are one document, rows that share
-    only their id are several, and rows without an id are left out. Block sizes change no result.
+    Words are what lies between ASCII whitespace, with A to Z lowered. A text too short for a
+    shingle is one shingle, and an empty or null text is linked with nothing. Shingles are compared
+    by 64-bit hashes. One row per document: the ``DOCUMENT_KEY``, ``n_shingles``, ``component_id``
+    (the smallest id that links lead to) and ``n_links``. Identical rows are one document, rows that
+    share only their id are several, and rows without an id are left out. Block sizes change no
+    result.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, got {threshold}")
@@ -162,7 +163,7 @@ def _with_leaders_and_cliques(sets: DataFrame, threshold: Fraction) -> DataFrame
 
 
 def _cliques(members: DataFrame) -> DataFrame:
-    """For each set in a clique, a ``partner`` in it and the number of documents that it links to."""
+    """For each set in a clique, a ``partner`` in it and the number of its ``links`` there."""
     inside = members.filter(F.col("clique").isNotNull())
     totals = inside.groupBy("clique").agg(
         F.min("set_id").alias("partner"), F.sum("weight").alias("total")

@@ -103,7 +103,7 @@ def bpe_round_trip(spark: SparkSession, data: Data, tokenizer_dir: str | None =
 
 
 def substring_dedup(spark: SparkSession, data: Data) -> DataFrame:
-    """Remove passages that an earlier document has too, and tell for every document what it lost."""
+    """Remove passages that an earlier document has, and tell for every document what it lost."""
     return cut_repeated_passages(read_corpus_table(spark, data)).select(
         "doc_id",
         "text",
@@ -127,7 +127,9 @@ def license_scan(spark: SparkSession, data: Data) -> DataFrame:
     return scan_licenses(read_corpus_table(spark, data))
 
 
-def fit_on_training_labels(spark: SparkSession, docs: DataFrame, data: Data) -> quality.QualityModel:
+def fit_on_training_labels(
+    spark: SparkSession, docs: DataFrame, data: Data
+) -> quality.QualityModel:
     """Fit the quality model to ``docs`` without the labels of the held-out fifth."""
     labels = read_corpus_table(spark, data, "labels")
     return quality.fit_quality_model(docs, labels.filter(~quality.is_held_out(F.col("doc_id"))))

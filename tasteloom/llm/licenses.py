@@ -83,7 +83,9 @@ def _windows(rows: Ragged, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return owners, rows.offsets[owners] + np.maximum(stops - width, 0), rows.offsets[owners] + stops
 
 
-def _band_keys(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, n_bands: int) -> np.ndarray:
+def _band_keys(
+    hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, n_bands: int
+) -> np.ndarray:
     """One key per window and band, from the minima of that band's hash functions."""
     multipliers = mix(np.arange(1, n_bands * ROWS_PER_BAND + 1, dtype=np.uint64)) | np.uint64(1)
     minima = hashes[starts, None] * multipliers
@@ -126,7 +128,9 @@ class TemplateIndex:
         keys, firsts = np.unique(bands[order], return_index=True)
         listed = Ragged(owners[order // n_bands].astype(np.int32), np.append(firsts, len(order)))
         names, known = [name for name, _ in wordings], np.unique(sets.values)
-        return cls(names, pairs.lengths, sets, known, keys, listed, n_bands, shared, min_containment)
+        return cls(
+            names, pairs.lengths, sets, known, keys, listed, n_bands, shared, min_containment
+        )
 
     def scan(self, texts: Ragged) -> Columns:
         """The matches of each text."""
@@ -170,7 +174,7 @@ class TemplateIndex:
         return [divmod(code, len(self.licenses)) for code in sorted(found)]
 
     def _verify(self, template: int, places: np.ndarray, hashes: np.ndarray) -> Iterator[_Hit]:
-        """Slide over the template's shingles in a text, and yield each stretch that holds enough."""
+        """Slide over a template's shingles in a text, and yield each stretch with enough."""
         needed = math.ceil(self.min_containment * len(self.sets[template]) - 1e-9)
         longest, places, hashes = STRETCH * self.lengths[template], places.tolist(), hashes.tolist()
         inside, first = Counter(), 0

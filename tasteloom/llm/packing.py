@@ -109,13 +109,13 @@ def pack_documents(
 
     One row per piece: ``doc_id``, its ``start`` and ``length`` among the document's ``doc_tokens``,
     its ``sequence_id`` and ``offset`` there, both gapless from 0, and its packed ``ids``. No
-    sequence but the last lacks more than ``max_slack`` tokens; set that to ``capacity`` never to cut
-    a document that fits a sequence. Every row is packed, also where its id is null or repeated,
+    sequence but the last lacks more than ``max_slack`` tokens; set that to ``capacity`` never to
+    cut a document that fits a sequence. Every row is packed, also where its id is null or repeated,
     and an empty or null text is the separator alone.
     """
     cut = partial(_cut_pieces, vocabulary, capacity, separator_id)
-    pieces = map_batches(texts_of(docs), cut, _CUT_SCHEMA).withColumn("task", F.spark_partition_id())
-    pieces = materialize(pieces, compression="zstd")
+    pieces = map_batches(texts_of(docs), cut, _CUT_SCHEMA)
+    pieces = materialize(pieces.withColumn("task", F.spark_partition_id()), compression="zstd")
     full, n_full = _number_full_pieces(pieces.filter(F.col("length") == capacity))
     placed = _place_remainders(pieces.filter(F.col("length") < capacity), capacity, max_slack)
     return full.unionByName(placed.withColumn("sequence_id", F.col("sequence_id") + n_full))

@@ -62,7 +62,7 @@ class Seeding:
 
     @property
     def least_core(self) -> int:
-        """The words that a passage's seeds span; a verbatim one's come within a window of its ends."""
+        """The fewest words that a passage's seeds span. Verbatim, they nearly reach its ends."""
         return min(self.min_words // 2, self.min_words - 2 * (self.window - 1))
 
 
@@ -71,12 +71,12 @@ def repeated_passages(
 ) -> DataFrame:
     """The passages that documents share with one of a smaller id.
 
-    One row per passage: the ``DOCUMENT_KEY``, its words ``start`` to ``stop``, the ``source_id`` and
-    the ``edits`` between the two. Passages may overlap. They cover every run of ``min_words`` words
-    that an earlier document has too, and copies with up to one edit in five words as far as these
-    keep seeds. Words are what lies between ASCII whitespace, with A to Z lowered. Repeats within
-    one document do not count. Rows that share an id are not compared with each other, and rows
-    without an id or a text take no part.
+    One row per passage: the ``DOCUMENT_KEY``, its words ``start`` to ``stop``, the ``source_id``
+    and the ``edits`` between the two. Passages may overlap. They cover every run of ``min_words``
+    words that an earlier document has too, and copies with up to one edit in five words as far as
+    these keep seeds. Words are what lies between ASCII whitespace, with A to Z lowered. Repeats
+    within one document do not count. Rows that share an id are not compared with each other, and
+    rows without an id or a text take no part.
     """
     regions = finish_phase(
         map_with_holder_counts(
@@ -108,7 +108,7 @@ def cut_repeated_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> Data
 
 
 def remove_repeated_passages(docs: DataFrame, seeding: Seeding = Seeding()) -> DataFrame:
-    """The documents, with all their columns, less repeated passages and texts that were only that."""
+    """The documents, with all columns, less repeated passages and texts that were only that."""
     return edited_documents(cut_repeated_passages(docs, seeding))
 
 
@@ -211,9 +211,10 @@ def _list_seeds(seeding: Seeding, batches: Iterator[pa.RecordBatch]) -> Iterator
         (short, picks), long = _winnow(words, seeding), shingles(words, seeding.min_words)
         short_at, long_at = (ranges(words.offsets[:-1], grams.lengths) for grams in (short, long))
         n_shared = offsets_of(is_shared)
+        is_all_shared = n_shared[long_at + n_windows] - n_shared[long_at] == n_windows
         for grams, width, is_seed in (
             (short, seeding.seed_words, _marked(picks[is_shared[short_at]], len(picks))),
-            (long, seeding.min_words, n_shared[long_at + n_windows] - n_shared[long_at] == n_windows),
+            (long, seeding.min_words, is_all_shared),
         ):
             seeds = grams.where(is_seed)
             yield {name: batch[name].take(seeds.owners) for name in ("doc_id", "region")} | {
@@ -228,7 +229,7 @@ def _span(place: str) -> Column:
 
 
 def _pair_regions(regions: DataFrame, seeding: Seeding) -> DataFrame:
-    """Each region beside each earlier one in which some of its seeds first occur, with those seeds."""
+    """Each region beside each earlier one where some of its seeds first occur, and those seeds."""
     seeds = map_batches(
         regions.select("doc_id", "region", "words", "is_shared"),
         partial(_list_seeds, seeding),
@@ -236,7 +237,9 @@ def _pair_regions(regions: DataFrame, seeding: Seeding) -> DataFrame:
     )
     firsts = (
         seeds.groupBy("seed")
-        .agg(F.min(F.struct("doc_id", "region", "at")).alias("first"), F.max("doc_id").alias("last"))
+        .agg(
+            F.min(F.struct("doc_id", "region", "at")).alias("first"), F.max("doc_id").alias("last")
+        )
         .filter("first.doc_id < last")
         .select("seed", "first.*")
         .toDF("seed", "source_id", "source", "source_at")

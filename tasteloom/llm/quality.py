@@ -33,7 +33,7 @@ class QualityModel:
     network: Network
 
     def score(self, text: Column) -> Column:
-        """The probability that a text is good. Null and blank texts score as the empty text does."""
+        """The probability that a text is good. Null and blank texts score as the empty one."""
 
         def scores(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             batches = (pa.record_batch({"text": column}) for column in columns)
@@ -79,7 +79,9 @@ def fit_quality_model(
     return QualityModel(vectors, fit_network(features, to_numpy(examples["label"])))
 
 
-def score_documents(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """Per row ``doc_id``, ``score``, and ``predicted``: 1 from ``min_score`` on, and otherwise 0.
 
     Each row gives one row, also where its id is null or repeated.

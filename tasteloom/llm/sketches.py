@@ -30,7 +30,9 @@ def fingerprints(
 
     Each row gives one row, also where its id is null or repeated.
     """
-    sketched = texts_of(docs).select("doc_id", sketch(F.col("text"), k, shingle_words).alias("sketch"))
+    sketched = texts_of(docs).select(
+        "doc_id", sketch(F.col("text"), k, shingle_words).alias("sketch")
+    )
     return sketched.withColumn("n_shingles", distinct_count(F.col("sketch"), k))
 
 

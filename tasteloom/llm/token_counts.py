@@ -98,5 +98,6 @@ def _running_counts(vocabulary: Vocabulary, data: np.ndarray, chars: Characters)
     run_starts, run_stops = opens[parted], inner[parted] + 1
     sizes = chars.starts[run_stops] - chars.starts[run_starts]
     runs = Ragged(data[ranges(chars.starts[run_starts], sizes)], offsets_of(sizes))
-    totals[run_stops] = totals[run_starts] + vocabulary.merges.prefixes(runs)[1][runs.offsets[1:] - 1]
+    _, within_runs = vocabulary.merges.prefixes(runs)
+    totals[run_stops] = totals[run_starts] + within_runs[runs.offsets[1:] - 1]
     return totals

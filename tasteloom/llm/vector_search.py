@@ -92,4 +92,6 @@ def _search_tile(k: int, leaf_size: int, queries: pa.Table, candidates: pa.Table
     search.run(to_numpy(candidates["vec_id"]), _padded(offered, width), leaf_size)
     filled = search.scores != NO_SCORE
     owners = np.repeat(query_ids, filled.sum(axis=1))
-    return pa.table({"query_id": owners, "vec_id": search.ids[filled], "score": search.scores[filled]})
+    return pa.table(
+        {"query_id": owners, "vec_id": search.ids[filled], "score": search.scores[filled]}
+    )

@@ -126,7 +126,9 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
 def _from_ranks(content: bytes) -> Vocabulary:
     def keep_matches(pattern: str, text: str) -> str:
         bytes_only = {bytes([byte]): byte for byte in range(N_BYTES)}
-        probe = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=bytes_only, special_tokens={})
+        probe = tiktoken.Encoding(
+            "", pat_str=pattern, mergeable_ranks=bytes_only, special_tokens={}
+        )
         return bytes(probe.encode_ordinary(text)).decode()
 
     lines = (line.split() for line in content.splitlines() if line)
@@ -167,4 +169,6 @@ def _require_plain_byte_level(settings: dict) -> None:
         or any(model.get(option) for option in model_options)
         or any(token.get(option) for token in settings["added_tokens"] for option in token_options)
     ):
-        raise ValueError("Only byte-level BPE tokenizers that leave the text as it is are supported")
+        raise ValueError(
+            "Only byte-level BPE tokenizers that leave the text as it is are supported"
+        )

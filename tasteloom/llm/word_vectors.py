@@ -90,6 +90,7 @@ def _sum_contexts(shape: tuple[int, ...], batches: Iterator[pa.RecordBatch]) ->
 def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     totals = defaultdict(int)
     for batch in batches:
-        for tile, sums in zip(batch["tile"].to_pylist(), Ragged.from_binary(batch["sums"], np.int64)):
+        parts = Ragged.from_binary(batch["sums"], np.int64)
+        for tile, sums in zip(batch["tile"].to_pylist(), parts):
             totals[tile] = totals[tile] + sums
     yield {"tile": list(totals), "sums": [sums.tobytes() for sums in totals.values()]}

@@ -40,7 +40,7 @@ def as_rows(sets):
 
 def test_copies_chains_and_boilerplate(spark):
     rng = random.Random(0)
-    flood, boilerplate, drifting = fresh_words(rng, 120), fresh_words(rng, 30), fresh_words(rng, 400)
+    flood, boilerplate, drifting = (fresh_words(rng, n) for n in (120, 30, 400))
     texts = [edited(rng, flood, rng.choice([0, 1, 1, 2, 3, 4, 6])) for _ in range(150)]
     texts += [boilerplate + fresh_words(rng, rng.randrange(15)) for _ in range(60)]
     texts += [drifting[start : start + 60] for start in range(0, 300, 6)]
@@ -57,7 +57,9 @@ def test_copies_chains_and_boilerplate(spark):
 @pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(3, 4)], ids=str)
 def test_small_sets_over_few_tokens(spark, threshold):
     rng = random.Random(1)
-    rows = [(key, " ".join(rng.sample("abcdefghijklmnopqr", rng.randint(1, 12)))) for key in range(220)]
+    rows = [
+        (key, " ".join(rng.sample("abcdefghijklmnopqr", rng.randint(1, 12)))) for key in range(220)
+    ]
     docs, block_tokens = documents(spark, rows), 25 * jaccard.SET_TOKENS
     result = jaccard.near_duplicate_classes(docs, 1, float(threshold), block_tokens)
     assert_rows(result.drop("text_key"), compare_all_pairs(rows, 1, threshold))
@@ -74,7 +76,9 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
 
 
 def test_a_flood_of_close_copies_is_not_tiled_against_itself(spark):
-    schema = "set_id long, size long, weight long, tokens array<long>, leaders array<long>, clique long"
+    schema = (
+        "set_id long, size long, weight long, tokens array<long>, leaders array<long>, clique long"
+    )
     members = [(key, 9, 1, [], [0], 0) for key in range(500)] + [(500, 9, 1, [], [0], None)]
     dealt = jaccard._deal_into_tiles(frame(spark, members, schema), 10 * jaccard.SET_TOKENS)
     sizes = dealt.groupBy("low", "high").count().toPandas()["count"]
@@ -94,7 +98,9 @@ def test_similar_sets_derive_their_overlaps_from_one_anchor():
     overlaps = DerivedOverlaps(as_rows(sets), 140)
     for row, members in enumerate(sets):
         others = rng.permutation(len(sets))[:9]
-        assert overlaps.between(row, others).tolist() == [len({*members} & {*sets[n]}) for n in others]
+        assert overlaps.between(row, others).tolist() == [
+            len({*members} & {*sets[n]}) for n in others
+        ]
     assert overlaps.n_anchors == 2
 
 

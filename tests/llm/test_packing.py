@@ -42,7 +42,9 @@ def test_a_plan_places_every_remainder_once_and_leaves_little_slack(histogram, m
             assert max_slack < 32 or place % 32 + slot.length <= 32
     assert ranks == Counter((length, n) for length in histogram for n in range(histogram[length]))
     filled = Counter(place // 32 for place in used)
-    assert used == Counter(32 * n + offset for n in range(len(filled)) for offset in range(filled[n]))
+    assert used == Counter(
+        32 * n + offset for n in range(len(filled)) for offset in range(filled[n])
+    )
     assert all(32 - filled[n] <= max_slack for n in range(len(filled) - 1))
 
 

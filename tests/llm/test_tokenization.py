@@ -82,7 +82,9 @@ def test_chunks_stitch_to_the_encoding_of_the_whole_and_decode_to_it(spark, name
 
 def test_a_very_long_text_and_a_very_long_word(spark):
     rng = random.Random(1)
-    rows = [(1, "".join(rng.choices(FRAGMENTS, k=400_000))), (2, "".join(rng.choices("ab", k=10**5)))]
+    rows = [
+        (1, "".join(rng.choices(FRAGMENTS, k=400_000))), (2, "".join(rng.choices("ab", k=10**5)))
+    ]
     expected, docs = {key: library_ids(text) for key, text in rows}, documents(spark, rows)
     assert_rows(bpe.encode(docs, vocabulary()), [(key, packed(expected[key])) for key in expected])
     totals = token_counts.prefix_counts(docs, vocabulary()).select(

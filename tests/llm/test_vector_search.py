@@ -20,7 +20,9 @@ matrices = arrays(np.int64, st.tuples(st.integers(1, 60), st.just(3)), elements=
 
 def best_of(query_id, query, candidates, k):
     """Pairs of id and score."""
-    scored = [(key, sum(a * b for a, b in zip(query, v))) for key, v in candidates if key != query_id]
+    scored = [
+        (key, sum(a * b for a, b in zip(query, v))) for key, v in candidates if key != query_id
+    ]
     return sorted(scored, key=lambda pair: (-pair[1], pair[0]))[:k]
 
 
@@ -53,7 +55,8 @@ def test_the_traversal_is_exact_with_ties_and_huge_scores(vectors, k):
 
 def test_most_pairs_of_clustered_vectors_are_pruned():
     rng = np.random.default_rng(0)
-    vectors = (rng.normal(0, 100, (30, 8))[rng.integers(30, size=3000)] + rng.normal(0, 3, (3000, 8)))
+    centres = rng.normal(0, 100, (30, 8))
+    vectors = centres[rng.integers(30, size=3000)] + rng.normal(0, 3, (3000, 8))
     vectors, ids = vectors.astype(np.int64), np.arange(3000)
     search = DualTreeSearch(ids[:600], vectors[:600], 5)
     search.run(ids, vectors, leaf_size=32)
@@ -65,7 +68,9 @@ def test_blocks_merge_to_the_exact_lists_and_unusable_rows_take_no_part(spark):
     vectors[::3] = vectors[0]
     rows = [*enumerate(vectors.tolist()), (310, []), (320, [5.0]), (330, [0.0] * 6)]
     rows += [(340, [1.0] * 9)] * 30
-    unusable = [(400, None), (410, [1.0, None]), (420, [math.nan]), (430, [-math.inf]), (None, [9.0])]
+    unusable = [
+        (400, None), (410, [1.0, None]), (420, [math.nan]), (430, [-math.inf]), (None, [9.0])
+    ]
     table = frame(spark, [*rows, *unusable, (440, [1e30])], "vec_id bigint, embedding array<float>")
     usable = quantize(table.selectExpr("*", "1 AS vector", "2 AS score", "3 AS tile"))
     result = top_inner_products(usable.filter("vec_id % 10 = 0"), usable, 7, 25, leaf_size=4)

@@ -27,7 +27,9 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(rows):
 def test_shingle_sets_overlap_as_those_of_the_words_do(rows, width):
     hashed = [set(row) for row in distinct(shingles(find_words(ragged(rows)).hashes, width, True))]
     plain = [shingle_set(row, width) for row in rows]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    assert [
+        len(a & b) for a in hashed for b in hashed
+    ] == [len(a & b) for a in plain for b in plain]
 
 
 def test_a_part_of_a_column_with_nulls_is_read_in_place():
