@@ -158,7 +158,9 @@ def paired_differences(served: DataFrame, model: DataFrame, k: int = LIST_LENGTH
         named = wide.toDF("split", "user_id", "precision", "ap", "ndcg")
         return named.unpivot(["split", "user_id"], None, "metric", name)
 
-    pairs = by_metric(served, "served").join(by_metric(model, "model"), ["split", "user_id", "metric"])
+    pairs = by_metric(served, "served").join(
+        by_metric(model, "model"), ["split", "user_id", "metric"]
+    )
     difference = F.col("model") - F.col("served")
     mean, error = F.avg(difference), F.stddev_samp(difference) / F.sqrt(F.count("*"))
     return pairs.groupBy("split", "metric").agg(

@@ -50,8 +50,8 @@ class Metric:
 
     ``lift`` maps both sides to vectors whose dot product orders a query's items by cost, so that
     one matrix product compares whole blocks. The exact cost is ``finish`` of the sum of ``term``
-    over the dimensions. ``bound`` gives for each query and ball a cost that none of the ball's items
-    is below. If long vectors tend to win, a catalog is best cut into balls ``by_length``.
+    over the dimensions. ``bound`` gives for each query and ball a cost that none of the ball's
+    items is below. If long vectors tend to win, a catalog is best cut into balls ``by_length``.
     """
 
     lift: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -199,7 +199,7 @@ def with_matches(queries: pa.Table, matches: list[pa.ListArray]) -> pa.Table:
     """A tile's result from the settled lists of its chunks; empty if there are none."""
     match_type = pa.list_(pa.struct([("cost", pa.float64()), ("item_id", pa.int64())]))
     lists = pa.chunked_array(matches, match_type)
-    return queries.select(["block", "query_id"]).slice(0, len(lists)).append_column("matches", lists)
+    return queries.select(["block", "query_id"])[: len(lists)].append_column("matches", lists)
 
 
 def _longest_first(items: pa.Table, max_copies: int) -> pa.Table:
@@ -284,7 +284,9 @@ def merge_lists(lists: DataFrame, n_blocks: int, k: int) -> DataFrame:
     return lists.select("query_id", "matches")
 
 
-def _route(queries: DataFrame, balls: Balls, metric: Metric, bar: Column | None = None) -> DataFrame:
+def _route(
+    queries: DataFrame, balls: Balls, metric: Metric, bar: Column | None = None
+) -> DataFrame:
     """Send each query to its best ``block``, or given a cost to reach, to all others that might."""
     centres, radii, is_first_round = balls.centres, balls.radii, bar is None
 
@@ -293,7 +295,8 @@ def _route(queries: DataFrame, balls: Balls, metric: Metric, bar: Column | None
             for chunk in query_chunks(batch.num_rows):
                 rows = batch.slice(chunk.start, len(chunk))
                 vectors = to_matrix(rows["vector"]).astype(np.float64)
-                chosen = np.arange(len(radii)) == metric.bound(vectors, centres, 0).argmin(1)[:, None]
+                best = metric.bound(vectors, centres, 0).argmin(axis=1)
+                chosen = np.arange(len(radii)) == best[:, None]
                 if not is_first_round:
                     bars = to_numpy(rows["bar"].fill_null(np.inf))[:, None]
                     chosen = ~chosen & (metric.bound(vectors, centres, radii) <= bars)
@@ -324,9 +327,13 @@ def top_k(
             visits = visits.withColumn("hidden", F.array().cast("array<bigint>"))
         else:
             placed = lookup(hidden, blocks.select("item_id", "block"), "item_id")
-            masks = placed.groupBy("query_id", "block").agg(F.collect_set("item_id").alias("hidden"))
+            masks = placed.groupBy("query_id", "block").agg(
+                F.collect_set("item_id").alias("hidden")
+            )
             visits = visits.join(masks, ["query_id", "block"], "left")
-        return search_blocks(visits, blocks, visitors, partial(_search_tile, metric=metric, k=k), sizes)
+        return search_blocks(
+            visits, blocks, visitors, partial(_search_tile, metric=metric, k=k), sizes
+        )
 
     items = items.select("item_id", "vector")
     n_blocks = math.ceil(items.count() / sizes.max_items)

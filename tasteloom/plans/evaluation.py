@@ -84,7 +84,7 @@ STORED_MODEL_SCORES_SQL = _MODEL_USER_SCORES + sql.mean_scores()
 
 
 def paired_model_test(spark: SparkSession, data: Data, *, k: int = LIST_LENGTH) -> DataFrame:
-    """Tell whether a stored model beats the served lists, user by user, with confidence intervals."""
+    """Tell whether a stored model beats the served lists, with paired confidence intervals."""
     truth = materialize(truth_sets(spark, data, k=k))
     served = evaluation.score_served(read_table(spark, data, "served_lists"), truth, k)
     modelled = protocols.score_open(FactorModel.load(spark, data), truth, k)

@@ -51,8 +51,9 @@ def approx_recommend(
 ) -> DataFrame:
     """Recommend nearly the top items to every user without scoring every user-item pair.
 
-    The table ``search_report`` gives the share of pairs that were scored, and the recall of a trial.
-    ``index_dir`` may name the output of a fast search study of the same items, to use its index.
+    The table ``search_report`` gives the share of pairs that were scored, and the recall of a
+    trial. ``index_dir`` may name the output of a fast search study of the same items, to use its
+    index.
     """
     index = cell_search.load_index(spark, index_dir) if index_dir else None
     settings = {"recall": recall, "max_cells": max_cells, "max_trial_queries": max_trial_queries}

@@ -37,7 +37,9 @@ def describe(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
         while leaves.hasNext():
             leaf = leaves.next()
             if not leaf.getPath().getName().startswith(("_", ".")):
-                described.append((leaf.getPath().toString(), leaf.getLen(), leaf.getModificationTime()))
+                described.append(
+                    (leaf.getPath().toString(), leaf.getLen(), leaf.getModificationTime())
+                )
     return sorted(described)
 
 

@@ -78,7 +78,9 @@ def _has_plain_heldout(data: Data) -> bool:
 
 def split_table_names(data: Data) -> tuple[str, ...]:
     """The tables that :func:`read_split_tables` reads."""
-    return ("train_ratings", *HELDOUT_FOLDERS.values()) if _has_plain_heldout(data) else SPLIT_TABLES
+    if _has_plain_heldout(data):
+        return ("train_ratings", *HELDOUT_FOLDERS.values())
+    return SPLIT_TABLES
 
 
 def _as_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -129,7 +131,9 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
         return F.col(found)
 
     fields = StructType.fromDDL(RATINGS_SCHEMA)
-    return stored.select([find(field.name).cast(field.dataType).alias(field.name) for field in fields])
+    return stored.select(
+        [find(field.name).cast(field.dataType).alias(field.name) for field in fields]
+    )
 
 
 def stream_table(

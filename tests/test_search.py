@@ -149,7 +149,9 @@ def test_the_study_reaches_each_recall_and_leaves_an_index_to_reuse(spark, tmp_p
         lists = load(tmp_path, f"lists_{row.target_pct}")
         recall = np.mean(lists.score >= lists.user_id.map(bars) - 1e-12)
         assert row.recall == pytest.approx(recall) and recall >= row.target_pct / 100
-        assert (row.n_listed, row.mean_score) == (100 * len(bars), pytest.approx(lists.score.mean()))
+        assert (row.n_listed, row.mean_score) == (
+            100 * len(bars), pytest.approx(lists.score.mean())
+        )
         assert row.speedup == result[-1].search_seconds / row.search_seconds
     assert load(tmp_path, "results").settings.nunique() == 4
 

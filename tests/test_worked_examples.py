@@ -28,7 +28,9 @@ def test_hexagons_and_margins(spark, tmp_path):
     # Users span 100 and ratings 28, so x is half the user id and y is the rating itself.
     rated = [(0, 0.0), (100, 28.0), (3, 1.5), (4, 1.25), (4, 1.25), (None, 9.0), (7, None)]
     data = write_tables(tmp_path, ratings=[(user, 1, rating, 0) for user, rating in rated])
-    assert_rows(profiles.rating_hexbin(spark, data), [(0, 0, 1), (100, 56, 1), (3, 3, 1), (4, 2, 2)])
+    assert_rows(
+        profiles.rating_hexbin(spark, data), [(0, 0, 1), (100, 56, 1), (3, 3, 1), (4, 2, 2)]
+    )
     margins = profiles.rating_marginals(spark, data)
     users = [(0, 0.0, 2.0, 1), (1, 2.0, 4.0, 1), (2, 4.0, 6.0, 2), (49, 98.0, 100.0, 1)]
     ratings = [(0, 0.0, 0.56, 1), (2, 1.12, 1.68, 3), (49, 27.44, 28.0, 1)]
@@ -61,7 +63,9 @@ def test_protocol_comparison(spark, tmp_path):
     data = write_tables(
         tmp_path,
         train_ratings=[(1, 10, 5.0, 0), (2, 11, 3.0, 0)],
-        heldout_ratings=[(1, item, rating, 0, "test") for item, rating in {10: 4, 11: 1, 12: 2}.items()],
+        heldout_ratings=[
+            (1, item, rating, 0, "test") for item, rating in {10: 4, 11: 1, 12: 2}.items()
+        ],
         user_factors=[(1, [1.0], 0.0)],
         item_factors=[(item, [1.0], 0.0) for item in (10, 11, 12)],
     )
@@ -104,7 +108,9 @@ def test_catalog_coverage(spark, tmp_path):
         tmp_path,
         movies=[(item, None, None) for item in (10, 11, 12)],
         train_ratings=[(1, 10, 3.0, 0)] * 10 + [(1, 11, 3.0, 0)] * 9,
-        served_lists=[(1, pos, item, None) for pos, item in {1: 10, 2: 10, 3: 10, 4: 99, 101: 11}.items()],
+        served_lists=[
+            (1, pos, item, None) for pos, item in {1: 10, 2: 10, 3: 10, 4: 99, 101: 11}.items()
+        ],
     )
     expected = [(0, 2, 1, 1, 0.5, 0.25), (1, 1, 0, 0, 0.0, 0.0), (10, 1, 1, 3, 1.0, 0.75)]
     assert_rows(errors.catalog_coverage(spark, data), expected)
@@ -125,7 +131,9 @@ def test_results_matrix(spark, runs):
         (1, "seconds", 0.01, None, None, 2.0, None),
         (3, "precision", 0.5, None, None, None, 0.2),
     ]
-    assert_rows(reports.results_matrix(spark, runs).filter("metric = 'seconds' OR run_id = 3"), expected)
+    assert_rows(
+        reports.results_matrix(spark, runs).filter("metric = 'seconds' OR run_id = 3"), expected
+    )
 
 
 def test_compare_models(spark, runs):
