@@ -121,6 +121,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def join_to_texts(texts: DataFrame, per_document: DataFrame, how: str) -> DataFrame:
+    """Join on the ``DOCUMENT_KEY`` by hashing the small side in each task, so no text is sorted.
+
+    That side grows with the corpus and is far larger in memory than on disk, so it is not
+    broadcast.
+    """
+    return lookup(texts, per_document.hint("shuffle_hash"), DOCUMENT_KEY, how)
+
+
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """The :func:`keyed_rows` with their ``spans`` in order, or null where a row has none.
 
@@ -128,7 +137,7 @@ def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """
     span = F.struct(*spans.drop(*DOCUMENT_KEY).columns)
     listed = spans.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    return lookup(keyed_rows(docs), listed, DOCUMENT_KEY, "left")
+    return join_to_texts(keyed_rows(docs), listed, "left")
 
 
 def outside_spans(parts: Column, spans: Column) -> Column:
@@ -137,7 +146,9 @@ def outside_spans(parts: Column, spans: Column) -> Column:
     def keep(bound: Column) -> Column:
         starts = F.array_prepend(spans["stop"], 0)
         stops = F.array_append(spans["start"], F.size(bound))
-        gaps = F.zip_with(starts, stops, lambda start, stop: F.slice(bound, start + 1, stop - start))
+        gaps = F.zip_with(
+            starts, stops, lambda start, stop: F.slice(bound, start + 1, stop - start)
+        )
         return F.flatten(gaps)
 
     return let(parts, keep)

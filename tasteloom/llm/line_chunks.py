@@ -15,6 +15,7 @@ from tasteloom.llm.corpus import (
     DOCUMENT_KEY,
     edited_documents,
     finish_phase,
+    join_to_texts,
     keyed_texts,
     let,
     outside_spans,
@@ -32,7 +33,7 @@ _PLACE = (*DOCUMENT_KEY, "start", "stop")
 def repeated_chunks(
     docs: DataFrame, window_lines: int = WINDOW_LINES, max_lines: int = MAX_CHUNK_LINES
 ) -> DataFrame:
-    """Every chunk that repeats an earlier one: the ``DOCUMENT_KEY`` and lines ``start`` to ``stop``.
+    """Every chunk that repeats an earlier one: its ``DOCUMENT_KEY``, lines ``start`` to ``stop``.
 
     Earlier means a smaller id, or an earlier line of the same text. Lines end at line feeds. A text
     of one line, an empty or null text, and a chunk of nothing but whitespace are never reported.
@@ -50,7 +51,7 @@ def repeated_chunks(
 
 
 def cut_repeated_chunks(docs: DataFrame, **settings: int) -> DataFrame:
-    """Each row as ``row``, with the ``spans`` of its repeated lines and the ``text`` without them."""
+    """Each row as ``row``, with the ``spans`` of its repeated lines and the ``text`` left."""
     text, spans = F.col("row.text"), F.col("spans")
     kept = F.array_join(outside_spans(_lines(text), spans), "\n")
     marked = with_spans(docs, repeated_chunks(docs, **settings))
@@ -134,6 +135,6 @@ def _chunk_bytes(texts: DataFrame, suspects: DataFrame) -> DataFrame:
         return F.transform("spans", with_bytes)
 
     spans = F.collect_list(F.struct("start", "stop")).alias("spans")
-    wanted = lookup(texts, suspects.groupBy(*DOCUMENT_KEY).agg(spans), DOCUMENT_KEY)
+    wanted = join_to_texts(texts, suspects.groupBy(*DOCUMENT_KEY).agg(spans), "inner")
     chunks = wanted.select(*DOCUMENT_KEY, F.inline(let(_lines("text"), read)))
     return chunks.select(F.struct(*_PLACE).alias("place"), F.col("bytes").cast("binary"))
