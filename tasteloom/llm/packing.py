@@ -29,6 +29,9 @@ CAPACITY = 1024
 SEPARATOR_ID = 0
 MAX_SLACK = 8
 
+# Remainders carry their ids, so those of one length are split across tasks sooner than plain rows.
+HOT_LENGTH_ROWS = 20_000
+
 _PIECE_COLUMNS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids")
 _CUT_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary, full_before long"
 
@@ -182,7 +185,8 @@ def _number_full_pieces(full: DataFrame) -> tuple[DataFrame, int]:
 def _place_remainders(remainders: DataFrame, capacity: int, max_slack: int) -> DataFrame:
     histogram = dict(remainders.groupBy("length").count().collect())
     slots = _literal_table(remainders, plan_slots(histogram, capacity, max_slack), Slot._fields)
-    ranked = number_rows(remainders.drop("task", "full_before"), ["length"], ["doc_id"], "rank")
+    remainders = remainders.drop("task", "full_before")
+    ranked = number_rows(remainders, ["length"], ["doc_id"], "rank", HOT_LENGTH_ROWS)
     nth = F.col("rank") - 1 - F.col("first")
     group, beside = _quotient(nth, F.col("copies")), nth % F.col("copies")
     place = F.col("place") + group * F.col("stride") + beside * F.col("length")

@@ -59,7 +59,8 @@ def test_the_size_of_a_plan_does_not_follow_the_counts():
 
 
 @pytest.mark.parametrize("max_slack", [1, 64])
-def test_every_id_lies_in_exactly_one_place(spark, max_slack):
+def test_every_id_lies_in_exactly_one_place(spark, monkeypatch, max_slack):
+    monkeypatch.setattr("tasteloom.llm.packing.HOT_LENGTH_ROWS", 20)
     rng = random.Random(3)
     rows = [(key, " the" * rng.randrange(200)) for key in range(60)] + ODD_ROWS
     rows += [(key, " a" * 39) for key in range(100, 160)] + [(200, " a" * 63), (201, " a" * 127)]
