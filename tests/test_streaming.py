@@ -14,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tasteloom.sources.tables import SCHEMAS, read_table, table_path
 from tasteloom.sources.versioned import VersionedTable
 from tasteloom.streaming import activity, ingest, monitors
+from tasteloom.streaming.runner import first_sightings
 from tests.support import assert_matches_sql, load
 
 STREAMS = [
@@ -112,3 +113,14 @@ def test_with_an_interval_a_stream_keeps_following_its_folder(spark, awkward, tm
         finally:
             query.stop()
     assert_matches_sql(run.result(), ingest.WINNING_EVENTS_SQL, awkward)
+
+
+def test_repeats_of_a_hot_key_are_thinned_before_they_reach_its_state(spark, tmp_path):
+    events = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS event_id")
+    events.coalesce(1).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(events.schema).parquet(str(tmp_path / "in"))
+    writer = first_sightings(stream, ["event_id"]).writeStream.trigger(availableNow=True)
+    query = writer.start(format="noop", checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.numRowsTotal == 20_001 and state.customMetrics["numDroppedDuplicateRows"] < 5
