@@ -12,6 +12,9 @@ BATCH_SIZE = 128
 LEARNING_RATE = 0.01
 WEIGHT_DECAY = 1e-3
 
+# Keeps standardization from blowing up inputs that hardly vary and are mostly noise.
+ADDED_SPREAD = 0.1
+
 # Every fifth example is kept from the fit, to choose one of these temperatures.
 CALIBRATION_STRIDE = 5
 TEMPERATURES = np.geomspace(0.25, 8, 101)
@@ -77,7 +80,8 @@ def fit_network(features: np.ndarray, labels: np.ndarray, seed: int = 0) -> Netw
     )
     if len(np.unique(answers)) < 2:
         return network
-    network = replace(network, centre=examples.mean(axis=0), spread=examples.std(axis=0) + 0.01)
+    spread = examples.std(axis=0) + ADDED_SPREAD
+    network = replace(network, centre=examples.mean(axis=0), spread=spread)
     means, squares = {}, {}
     for step in range(1, STEPS + 1):
         batch = random.integers(len(answers), size=BATCH_SIZE)

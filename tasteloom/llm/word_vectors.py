@@ -24,6 +24,7 @@ from tasteloom.operators.tiles import to_tiles
 N_ROWS = 2**15
 DIMENSIONS = 64
 NONZEROS = 4
+N_SUMMARIES = 4
 ROWS_PER_TILE = 64
 
 
@@ -46,17 +47,19 @@ def fit_word_vectors(
 def pool(vectors: np.ndarray, texts: Ragged) -> np.ndarray:
     """Describe each text by the mean of its word vectors, and by how that mean came about.
 
-    After the mean come its length, which is near 1 if the words are all alike, and the logarithms
-    of the number of words and of the words per distinct word. A text without words is all zeros.
+    After the mean come its length, which is near 1 if the words are all alike; the logarithms of
+    the number of words and of the words per distinct word; and the share of vectors that repeat one
+    of the two before them. A text without words is all zeros.
     """
     words = _words(texts)
-    pooled = np.zeros((len(texts), vectors.shape[1] + 3), np.float32)
+    pooled = np.zeros((len(texts), vectors.shape[1] + N_SUMMARIES), np.float32)
     for features, rows in zip(pooled, Ragged(_rows(words.values, len(vectors)), words.offsets)):
-        if len(rows):
+        if n_words := len(rows):
             kinds, counts = np.unique(rows, return_counts=True)
-            mean = (counts / len(rows)).astype(np.float32) @ vectors[kinds]
-            features[:-3] = mean
-            features[-3:] = np.sqrt(mean @ mean), np.log(len(rows)), np.log(len(rows) / len(kinds))
+            mean = features[:-N_SUMMARIES] = (counts / n_words).astype(np.float32) @ vectors[kinds]
+            n_echoes = np.count_nonzero((rows[2:] == rows[1:-1]) | (rows[2:] == rows[:-2]))
+            sizes = np.log([n_words, n_words / len(kinds)])
+            features[-N_SUMMARIES:] = np.sqrt(mean @ mean), *sizes, n_echoes / n_words
     return pooled
 
 

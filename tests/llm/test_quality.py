@@ -19,7 +19,7 @@ def test_words_in_the_same_company_get_the_same_vector_from_any_partitioning(spa
     rows += [(0, "buy !!! now"), *ODD_ROWS]
     vectors = fit_word_vectors(documents(spark, rows, 1))
     np.testing.assert_array_equal(vectors, fit_word_vectors(documents(spark, rows, 4)))
-    cat, dog, noise = pool(vectors, ragged(["cat", "dog", "!!!"]))[:, :-3]
+    cat, dog, noise = pool(vectors, ragged(["cat", "dog", "!!!"]))[:, : vectors.shape[1]]
     assert cat @ dog == pytest.approx(1) and abs(cat @ noise) < 0.5
 
 
