@@ -32,33 +32,50 @@ OVERLAP_BYTES = 32
 TEXTS_PER_STITCH = 64
 
 _TEXT_KEY = ("doc_id", "digest", "copies")
+_DECODED_SCHEMA = "ids binary, decoded binary"
 _CHUNK_SCHEMA = (
     "doc_id long, digest string, copies long, start int, head binary, ids binary, tail binary"
 )
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_bytes: int = CHUNK_BYTES,
+    round_trip: bool = False,
+) -> DataFrame:
     """Encode every text: ``doc_id`` and ``ids``, packed as little-endian 32-bit integers.
 
     Each row gives one row, also where its id is null or repeated. An empty or null text has no ids.
-    The result does not depend on ``chunk_bytes``.
+    The result does not depend on ``chunk_bytes``. ``round_trip`` adds what :func:`decode` adds,
+    without the second Python worker that each task would need for that.
     """
+
+    def encode_whole(content: Ragged) -> Columns:
+        ids = vocabulary.encode(content)
+        return _with_decoded(vocabulary, ids) if round_trip else {"ids": ids.to_binary()}
+
     texts, is_one_chunk = texts_of(docs), F.octet_length("text") <= chunk_bytes
     whole = map_texts(
         texts.filter(is_one_chunk),
-        lambda content: {"ids": vocabulary.encode(content).to_binary()},
-        "ids binary",
+        encode_whole,
+        _DECODED_SCHEMA if round_trip else "ids binary",
         slice_bytes=ENCODING_SLICE_BYTES,
     )
+    stitched = _encode_in_chunks(texts.filter(~is_one_chunk), vocabulary, chunk_bytes)
+    return whole.unionByName(decode(stitched, vocabulary) if round_trip else stitched)
+
+
+def _encode_in_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_bytes: int) -> DataFrame:
     overlap = OVERLAP_BYTES + max(map(len, vocabulary.specials), default=0)
-    chunks = _overlapping_chunks(texts.filter(~is_one_chunk), chunk_bytes, overlap)
+    chunks = _overlapping_chunks(texts, chunk_bytes, overlap)
     work = partial(_encode_chunks, vocabulary, chunk_bytes, overlap)
     in_order = F.sort_array(F.collect_list(F.struct("start", "head", "ids", "tail"))).alias("parts")
     parts = map_batches(chunks, work, _CHUNK_SCHEMA).groupBy(*_TEXT_KEY).agg(in_order)
     joined = map_batches(
         parts, partial(_stitch, vocabulary), "doc_id long, ids binary, copies long"
     )
-    return whole.unionByName(repeat_rows(joined, F.col("copies")).drop("copies"))
+    return repeat_rows(joined, F.col("copies")).drop("copies")
 
 
 def _overlapping_chunks(texts: DataFrame, chunk_bytes: int, overlap: int) -> DataFrame:
@@ -122,18 +139,23 @@ def _stitch(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace the packed ``ids`` by ``decoded``, the raw bytes of their tokens joined together.
+    """Add ``decoded``, the raw bytes of the tokens in the packed ``ids`` joined together.
 
-    The result is binary, since a part of a text may end within a character. Null ids decode to no
-    bytes, an earlier ``decoded`` column is replaced, and an id beyond the vocabulary is an error.
+    It is binary, since a part of a text may end within a character. Null ids become empty ones, an
+    earlier ``decoded`` column is replaced, and an id beyond the vocabulary is an error.
     """
 
-    def concatenate(packed: Ragged) -> Columns:
-        tokens = vocabulary.spellings.take(packed.values.view(ID_TYPE))
-        rows = Ragged(tokens.values, tokens.offsets[packed.offsets // ID_TYPE.itemsize])
-        return {"decoded": rows.to_binary()}
+    def unpack(packed: Ragged) -> Columns:
+        ids = Ragged(packed.values.view(ID_TYPE), packed.offsets // ID_TYPE.itemsize)
+        return _with_decoded(vocabulary, ids)
+
+    return map_texts(encoded.drop("decoded"), unpack, _DECODED_SCHEMA, column="ids")
+
 
-    return map_texts(encoded.drop("decoded"), concatenate, "decoded binary", column="ids")
+def _with_decoded(vocabulary: Vocabulary, ids: Ragged) -> Columns:
+    tokens = vocabulary.spellings.take(ids.values)
+    texts = Ragged(tokens.values, tokens.offsets[ids.offsets])
+    return {"ids": ids.to_binary(), "decoded": texts.to_binary()}
 
 
 def id_count(ids: Column) -> Column:

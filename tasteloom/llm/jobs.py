@@ -94,11 +94,10 @@ def line_dedup(spark: SparkSession, data: Data) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data: Data, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every text, and give digests by which both can be audited."""
     vocabulary = load_vocabulary(vocabulary_path(RANKS_FILE, tokenizer_dir))
-    encoded = bpe.encode(read_corpus_table(spark, data), vocabulary).withColumns(
-        {"n_tokens": bpe.id_count(F.col("ids")), "ids_sha256": F.sha2("ids", 256)}
-    )
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
+    return bpe.encode(read_corpus_table(spark, data), vocabulary, round_trip=True).select(
+        "doc_id",
+        bpe.id_count(F.col("ids")).alias("n_tokens"),
+        *(F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded")),
     )
 
 

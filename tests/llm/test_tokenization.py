@@ -75,7 +75,7 @@ def test_chunks_stitch_to_the_encoding_of_the_whole_and_decode_to_it(spark, name
     rows = [*enumerate(texts), *ODD_ROWS, (None, texts[-1]), (None, texts[-1]), (None, texts[-2])]
     plainly = library_ids if name.endswith(".json") else rank_encoder().encode_ordinary
     encoded = bpe.encode(documents(spark, rows), vocabulary(name), chunk_bytes)
-    decoded = bpe.decode(encoded.withColumn("kept", F.col("ids")), vocabulary(name))
+    decoded = bpe.decode(encoded, vocabulary(name))
     expected = [(key, packed(plainly(text or "")), (text or "").encode()) for key, text in rows]
     assert_rows(decoded, expected)
 
