@@ -32,7 +32,7 @@ from tasteloom.functions.vectors import array_literal
 from tasteloom.operators.cells import Balls, balls_by_length, balls_by_region
 from tasteloom.operators.skew import lookup
 from tasteloom.operators.tiles import cogroup_tiles, spread_senders, tile_count, to_tiles
-from tasteloom.session import materialize
+from tasteloom.session import materialize, release
 
 MATCHES_SCHEMA = "block int, query_id bigint, matches array<struct<cost: double, item_id: bigint>>"
 
@@ -345,6 +345,7 @@ def top_k(
     balls = divide(items, n_blocks, sizes.max_items)
     n_blocks, visits = len(balls.radii), _route(queries, balls, metric)
     first = materialize(search(visits, balls.items, count_visitors(visits, n_blocks)))
+    release(visits)
     visits = _route(queries.join(first, "query_id"), balls, metric, F.get("matches", k - 1)["cost"])
     others = search(visits, balls.items, count_visitors(visits, n_blocks))
     return merge_lists(first.union(others), n_blocks, k)
