@@ -42,6 +42,7 @@ from tasteloom.session import release, shuffle_width
 # A word with the whitespace after it; the first word also takes what comes before it.
 WORD_WITH_SPACE = r"[ \t-\r]*+[^ \t-\r]++[ \t-\r]*+"
 
+_HASH_BYTES = 4
 _PASSAGE_SCHEMA = "doc_id long, text_key long, start int, stop int, source_id long, edits int"
 
 
@@ -88,10 +89,12 @@ def repeated_passages(
         )
     )
     originals = finish_phase(_first_of_equal_regions(regions))
-    pairs = _pair_regions(originals, seeding)
+    seeds = _seeds_of(originals, seeding)
+    firsts = finish_phase(_first_occurrences(seeds))
+    pairs = _pair_regions(originals, lookup(seeds, firsts, "seed"), seeding)
     aligned = map_batches(pairs, partial(_align_pairs, seeding), _PASSAGE_SCHEMA)
     result = finish_phase(aligned.unionByName(_later_of_equal_regions(regions, originals)))
-    release(regions, originals)
+    release(regions, originals, firsts)
     return result
 
 
@@ -191,7 +194,7 @@ def _first_of_equal_regions(regions: DataFrame) -> DataFrame:
 
 
 def _later_of_equal_regions(regions: DataFrame, originals: DataFrame) -> DataFrame:
-    n_words = (F.length("words") / 4).cast("int")
+    n_words = (F.length("words") / _HASH_BYTES).cast("int")
     whole = regions.select(
         *DOCUMENT_KEY,
         _digest("words"),
@@ -224,57 +227,74 @@ def _list_seeds(seeding: Seeding, batches: Iterator[pa.RecordBatch]) -> Iterator
             }
 
 
-def _span(place: str) -> Column:
-    return F.max(F.col(place) + F.col("width")) - F.min(place)
-
-
-def _pair_regions(regions: DataFrame, seeding: Seeding) -> DataFrame:
-    """Each region beside each earlier one where some of its seeds first occur, and those seeds."""
-    seeds = map_batches(
+def _seeds_of(regions: DataFrame, seeding: Seeding) -> DataFrame:
+    return map_batches(
         regions.select("doc_id", "region", "words", "is_shared"),
         partial(_list_seeds, seeding),
         "seed long, doc_id long, region long, at int, width int",
     )
-    firsts = (
+
+
+def _first_occurrences(seeds: DataFrame) -> DataFrame:
+    """Where each seed that several documents have occurs first."""
+    first = F.min(F.struct("doc_id", "region", "at")).alias("first")
+    return (
         seeds.groupBy("seed")
-        .agg(
-            F.min(F.struct("doc_id", "region", "at")).alias("first"), F.max("doc_id").alias("last")
-        )
+        .agg(first, F.max("doc_id").alias("last"))
         .filter("first.doc_id < last")
         .select("seed", "first.*")
         .toDF("seed", "source_id", "source", "source_at")
     )
+
+
+def _pair_regions(regions: DataFrame, matched: DataFrame, seeding: Seeding) -> DataFrame:
+    """Each region beside each earlier one where some of its seeds first occur, and those seeds.
+
+    A pair takes along only the words around its seeds, as a long region may be in many pairs.
+    """
+    margin = seeding.min_words + seeding.max_gap
+
+    def core(place: str) -> Column:
+        return F.struct(F.min(place).alias("start"), F.expr(f"max({place} + width) AS stop"))
+
+    def around(span: Column, words: str) -> dict[str, Column]:
+        skipped = F.greatest(span.start - margin, F.lit(0))
+        n_bytes = (span.stop + margin - skipped) * _HASH_BYTES
+        part = F.substring(words, skipped * _HASH_BYTES + 1, n_bytes)
+        return {words: part, f"{words}_skipped": skipped}
+
+    own, other = F.col("core"), F.col("source_core")
+    seeds = F.flatten(F.collect_list(F.array("at", "source_at", "width"))).alias("seeds")
     shared = (
-        lookup(seeds, firsts, "seed")
-        .filter("doc_id > source_id")
+        matched.filter("doc_id > source_id")
         .groupBy("region", "source", "source_id")
-        .agg(
-            F.flatten(F.collect_list(F.array("at", "source_at", "width"))).alias("seeds"),
-            F.least(*(_span(place) for place in ("at", "source_at"))).alias("core"),
-        )
-        .filter(F.col("core") >= seeding.least_core)
+        .agg(seeds, core("at").alias("core"), core("source_at").alias("source_core"))
+        .filter(F.least(own.stop - own.start, other.stop - other.start) >= seeding.least_core)
     )
     sources = regions.select(F.col("region").alias("source"), F.col("words").alias("source_words"))
+    with_source = lookup(shared, sources, "source").withColumns(around(other, "source_words"))
+    pairs = lookup(with_source, regions.drop("digest", "is_shared"), "region")
     width = shuffle_width(regions.sparkSession)
-    with_source = lookup(shared, sources, "source").repartition(width, "region")
-    return with_source.join(regions.drop("digest", "is_shared"), "region")
+    return pairs.withColumns(around(own, "words")).repartition(width, "region", "source")
 
 
 def _align_pairs(seeding: Seeding, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    sides = ("words", "source_words")
     for batch in batches:
-        targets = Ragged.from_binary(batch["words"], np.uint32)
-        sources = Ragged.from_binary(batch["source_words"], np.uint32)
+        targets, sources = (Ragged.from_binary(batch[side], np.uint32) for side in sides)
+        skipped, source_skipped = (batch[f"{side}_skipped"].to_numpy() for side in sides)
         rows, found = [], []
         for row, seeds in enumerate(Ragged.from_lists(batch["seeds"])):
-            matches = merge_seeds(*seeds.astype(np.int64).reshape(-1, 3).T)
+            at, source_at, widths = seeds.astype(np.int64).reshape(-1, 3).T
+            matches = merge_seeds(at - skipped[row], source_at - source_skipped[row], widths)
             target, source = memoryview(targets[row]), memoryview(sources[row])
             found += common_passages(matches, target, source, seeding.min_words, seeding.max_gap)
             rows += [row] * (len(found) - len(rows))
-        pairs = batch.select([*DOCUMENT_KEY, "source_id", "first_word"]).take(np.array(rows, int))
+        rows = np.array(rows, int)
         starts, stops, edits = np.array(found, int).reshape(-1, len(Passage._fields)).T
-        shift = pairs["first_word"].to_numpy()
+        shift = (batch["first_word"].to_numpy() + skipped)[rows]
         spans = {"start": starts + shift, "stop": stops + shift, "edits": edits.copy()}
-        yield {name: pairs[name] for name in (*DOCUMENT_KEY, "source_id")} | spans
+        yield {name: batch[name].take(rows) for name in (*DOCUMENT_KEY, "source_id")} | spans
 
 
 def _merge_overlaps(passages: DataFrame) -> DataFrame:
