@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tasteloom.functions.arrow import to_numpy
 from tasteloom.llm.components import connected_components
-from tasteloom.llm.corpus import DOCUMENT_KEY, Columns, keyed_rows
+from tasteloom.llm.corpus import DOCUMENT_KEY, Columns, finish_phase, keyed_rows
 from tasteloom.llm.frequencies import BLOCK_BYTES, HolderCounts, map_with_holder_counts
 from tasteloom.llm.ragged import Ragged
 from tasteloom.llm.skip_join import (
@@ -36,7 +36,7 @@ from tasteloom.llm.skip_join import (
 )
 from tasteloom.llm.words import distinct, find_words, shingles
 from tasteloom.operators.skew import lookup, top_per_group
-from tasteloom.session import materialize, release, shuffle_width
+from tasteloom.session import release, shuffle_width
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
@@ -65,7 +65,7 @@ def near_duplicate_classes(
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, got {threshold}")
     ratio = Fraction(threshold).limit_denominator(10**6)
-    summaries = materialize(
+    summaries = finish_phase(
         map_with_holder_counts(
             docs,
             partial(_shingle_sets, shingle_words),
@@ -74,11 +74,11 @@ def near_duplicate_classes(
             block_bytes,
         )
     )
-    sets = materialize(_distinct_sets(summaries))
+    sets = finish_phase(_distinct_sets(summaries))
     members = _with_leaders_and_cliques(sets, ratio)
-    found = materialize(_join_groups(members, ratio, block_tokens).unionByName(_cliques(members)))
+    found = finish_phase(_join_groups(members, ratio, block_tokens).unionByName(_cliques(members)))
     classes = _classes(sets, found)
-    result = materialize(
+    result = finish_phase(
         lookup(summaries.drop("tokens"), classes, "digest", "left").select(
             *DOCUMENT_KEY,
             "n_shingles",
@@ -145,7 +145,7 @@ def _with_leaders_and_cliques(sets: DataFrame, threshold: Fraction) -> DataFrame
     token = F.explode(F.slice("tokens", 1, F.col("n_prefix"))).alias("token")
     entries = sets.select("set_id", token)
     lists = entries.groupBy("token").agg(F.min("set_id").alias("leader"), F.count("*").alias("n"))
-    routes = materialize(
+    routes = finish_phase(
         lookup(entries, lists.filter("n > 1").drop("n"), "token")
         .groupBy("set_id")
         .agg(F.collect_set("leader").alias("leaders"), F.mode("leader", True).alias("pivot"))
@@ -157,7 +157,7 @@ def _with_leaders_and_cliques(sets: DataFrame, threshold: Fraction) -> DataFrame
     t, one, pivot_size = *threshold.as_integer_ratio(), F.size("pivot_tokens").cast("long")
     distance = one * (pivot_size - F.col("common")) + t * (F.col("size") - F.col("common"))
     clique = F.when(2 * distance <= (one - t) * pivot_size, F.col("pivot")).alias("clique")
-    members = materialize(paired.select("set_id", "size", "weight", "tokens", "leaders", clique))
+    members = finish_phase(paired.select("set_id", "size", "weight", "tokens", "leaders", clique))
     release(routes)
     return members
 
