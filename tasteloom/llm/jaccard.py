@@ -188,25 +188,27 @@ def _join_groups(members: DataFrame, threshold: Fraction, block_tokens: int) ->
 def _deal_into_tiles(members: DataFrame, block_tokens: int) -> DataFrame:
     """Cut each group into blocks, and send each set to the tiles ``(low, high)`` of its block.
 
-    The group's heaviest clique gets blocks of its own, numbered last. These need not meet each
-    other, so a flood of close copies costs work in proportion to its size.
+    Sets of one clique need not meet, and neither need those that met in the same earlier group. The
+    heaviest such circle gets blocks of its own, numbered last, which are not paired with each
+    other. So a flood of close copies costs work in proportion to its size.
     """
-    load = F.greatest(F.col("size"), F.lit(SET_TOKENS))
-    grouped = members.withColumn("leader", F.explode("leaders"))
-    loads = grouped.groupBy("leader", "clique").agg(F.sum(load).alias("load"))
-    clique_load = F.when(F.col("clique").isNotNull(), F.col("load")).otherwise(0)
-    heaviest = F.max(F.struct(clique_load.alias("load"), "clique"))
+    load, first_group = F.greatest(F.col("size"), F.lit(SET_TOKENS)), F.array_min("leaders")
+    circle = F.coalesce("clique", F.when(first_group < F.col("leader"), -1 - first_group))
+    grouped = members.withColumn("leader", F.explode("leaders")).withColumn("circle", circle)
+    loads = grouped.groupBy("leader", "circle").agg(F.sum(load).alias("load"))
+    circle_load = F.when(F.col("circle").isNotNull(), F.col("load")).otherwise(0)
+    heaviest = F.max(F.struct(circle_load.alias("load"), "circle"))
 
     def n_blocks(tokens: Column) -> Column:
         return F.ceil(tokens / block_tokens)
 
     layouts = loads.groupBy("leader").agg(
-        heaviest["clique"].alias("core"),
+        heaviest["circle"].alias("core"),
         n_blocks(heaviest["load"]).alias("n_inner"),
         n_blocks(F.sum("load") - heaviest["load"]).alias("n_outer"),
     )
     n_inner, n_outer, draw = F.col("n_inner"), F.col("n_outer"), F.xxhash64("set_id")
-    is_inner = F.col("clique") == F.col("core")
+    is_inner = F.col("circle") == F.col("core")
     block = F.when(is_inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
     last_met = F.when(is_inner, n_outer).otherwise(n_outer + n_inner) - 1
     return (
