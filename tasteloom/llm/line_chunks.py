@@ -2,13 +2,15 @@
 
 A hash rolls over the hashes of a text's lines, and a chunk ends wherever it has a local minimum.
 A boundary thus depends only on the lines around it: inserting a line above moves it along, and a
-block that two texts share is cut alike in both. Chunks have at least two lines. They are first
-matched by hash, and only those whose hash repeats are shuffled to be compared byte by byte.
+block that two texts share is cut alike in both. Minima alone would tie the ends of such a block,
+and all of a short footer, to the unique lines around it. So chunks also end where the rolling hash
+takes a value that the corpus has only once, as in frequency-based chunking (Lu et al., 2010). Only
+the chunks between such places can repeat, and only they are shuffled to be compared byte by byte.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteloom.llm.corpus import (
@@ -35,18 +37,18 @@ def repeated_chunks(
 ) -> DataFrame:
     """Every chunk that repeats an earlier one: its ``DOCUMENT_KEY``, lines ``start`` to ``stop``.
 
-    Earlier means a smaller id, or an earlier line of the same text. Lines end at line feeds. A text
-    of one line, an empty or null text, and a chunk of nothing but whitespace are never reported.
-    Identical rows are one document, and rows without an id take no part.
+    Earlier means a smaller id, or an earlier line of the same text. Lines end at line feeds. A
+    chunk has at least two lines that are not blank, so a lone line and an empty, blank or null text
+    are never reported. Identical rows are one document, and rows without an id take no part.
     """
+    if min(window_lines, max_lines) < 2:
+        raise ValueError("Windows and chunks need at least two lines")
     texts = keyed_texts(docs)
-    listed = let(_lines("text"), lambda lines: _hashed_chunks(lines, window_lines, max_lines))
-    chunks = finish_phase(texts.select(*DOCUMENT_KEY, F.inline(listed)))
-    repeats = chunks.groupBy("hash").count().filter(F.col("count") > 1).select("hash")
-    suspects = finish_phase(lookup(chunks, repeats, "hash").select(*_PLACE).distinct())
-    firsts = _chunk_bytes(texts, suspects).groupBy("bytes").agg(F.min("place").alias("first"))
-    result = finish_phase(suspects.join(firsts.select("first.*"), list(_PLACE), "left_anti"))
-    release(chunks, suspects)
+    windows = finish_phase(rolling_hashes(texts, window_lines))
+    chunks = finish_phase(cut_chunks(_repeated_windows(windows), max_lines))
+    firsts = _chunk_bytes(texts, chunks).groupBy("bytes").agg(F.min("place").alias("first"))
+    result = finish_phase(chunks.join(firsts.select("first.*"), list(_PLACE), "left_anti"))
+    release(windows, chunks)
     return result
 
 
@@ -63,78 +65,86 @@ def remove_repeated_chunks(docs: DataFrame, **settings: int) -> DataFrame:
     return edited_documents(cut_repeated_chunks(docs, **settings))
 
 
-def chunk_bounds(lines: Column, window_lines: int, max_lines: int) -> Column:
-    """The line at which each chunk starts, followed by the number of lines.
+def rolling_hashes(texts: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:
+    """Every window of each text: the ``DOCUMENT_KEY``, lines ``start`` to ``stop``, and ``hash``.
 
-    A stretch without a minimum, such as one line many times over, is cut every ``max_lines``.
+    The hash is a cyclic polynomial over the hashes of ``window_lines`` lines, skipping blank ones.
     """
-    n_lines = F.size(lines)
 
-    def roll(hashes: Column) -> Column:
-        def window_ending(_: Column, line: Column) -> Column:
-            rolled = F.lit(0).cast("long")
-            for age in range(window_lines):
-                value = F.coalesce(F.get(hashes, line - age), F.lit(0))
+    def describe(line: Column, number: Column) -> Column:
+        hashed = F.when(line.rlike(r"\S"), F.xxhash64(line))
+        return F.struct(number.alias("number"), hashed.alias("hash"))
+
+    def roll(lines: Column) -> Column:
+        def window_ending(last: Column, first: Column) -> Column:
+            rolled = last.hash
+            for age in range(1, window_lines):
+                value = lines[first + (window_lines - 1 - age)].hash
                 turned = F.shiftleft(value, age).bitwiseOR(F.shiftrightunsigned(value, 64 - age))
                 rolled = rolled.bitwiseXOR(turned)
-            return F.xxhash64(rolled)
-
-        return F.transform(hashes, window_ending)
+            start, stop = lines[first].number.alias("start"), (last.number + 1).alias("stop")
+            return F.struct(start, stop, F.xxhash64(rolled).alias("hash"))
 
-    def minima(rolled: Column) -> Column:
-        def follows_minimum(line: Column) -> Column:
-            before, last, after = (F.get(rolled, line + step) for step in (-2, -1, 0))
-            return (line + 1 < n_lines) & (last < before) & (last < after)
+        return F.transform(F.slice(lines, window_lines, F.size(lines)), window_ending)
 
-        lines_and_end = F.sequence(F.lit(0), n_lines)
-        return F.filter(lines_and_end, lambda at: (at == 0) | (at == n_lines) | follows_minimum(at))
+    filled = F.filter(F.transform(_lines("text"), describe), lambda line: line.hash.isNotNull())
+    return texts.select(*DOCUMENT_KEY, F.inline(let(filled, roll)))
 
-    def subdivide(bounds: Column) -> Column:
-        def starts_from(start: Column, nth: Column) -> Column:
-            latest = F.greatest(start, F.get(bounds, nth + 1) - 2)
-            return F.sequence(start, latest, F.lit(max_lines))
 
-        return F.flatten(F.transform(bounds, starts_from))
+def cut_chunks(windows: DataFrame, max_lines: int = MAX_CHUNK_LINES) -> DataFrame:
+    """Cut each run of overlapping ``windows`` into chunks, after the first line of every minimum.
 
-    line_hashes = F.transform(lines, lambda line: F.xxhash64(line))
-    return let(let(let(line_hashes, roll), minima), subdivide)
+    A stretch without a minimum, such as one line many times over, is cut every ``max_lines``.
+    """
+    in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("start")
+    start, stop, opens, closes = (F.col(name) for name in ("start", "stop", "opens", "closes"))
+    nth, is_minimum, is_cut = F.col("nth"), F.col("is_minimum"), F.col("is_cut")
+    is_inner = ~opens & ~closes
+    neighbours = F.least(F.lag("hash").over(in_order), F.lead("hash").over(in_order))
+    last_boundary = F.max(F.when(opens, nth - 1).when(is_minimum, nth)).over(in_order)
+    is_due = ((nth - last_boundary) % max_lines == 0) & ~F.lead(is_minimum).over(in_order)
+    end = F.when(closes, stop).otherwise(start + 1)
+    return (
+        windows.withColumns(
+            {
+                "nth": F.row_number().over(in_order),
+                "opens": F.lag(stop, default=0).over(in_order) <= start,
+                "closes": F.coalesce(F.lead(start).over(in_order), stop) >= stop,
+                "neighbours": neighbours,
+            }
+        )
+        .withColumn("is_minimum", is_inner & (F.col("hash") < F.col("neighbours")))
+        .withColumn("is_cut", is_minimum | (is_inner & is_due))
+        .filter(opens | is_cut | closes)
+        .withColumn("stop", F.when(closes, end).otherwise(F.lead(end).over(in_order)))
+        .filter(opens | is_cut)
+        .select(*DOCUMENT_KEY, (start + is_cut.cast("int")).alias("start"), "stop")
+    )
 
 
 def _lines(text: Column | str) -> Column:
     return F.split(text, "\n")
 
 
-def _lines_between(lines: Column, start: Column, stop: Column) -> Column:
-    return F.array_join(F.slice(lines, start + 1, stop - start), "\n")
-
-
-def _hashed_chunks(lines: Column, window_lines: int, max_lines: int) -> Column:
-    """The ``start``, ``stop`` and ``hash`` of each chunk of several lines that is not blank."""
-
-    def hash_unless_blank(content: Column) -> Column:
-        return F.when(F.ltrim(content, F.lit(" \t\n\v\f\r")) != "", F.xxhash64(content))
-
-    def describe(bounds: Column) -> Column:
-        def chunk(stop: Column, nth: Column) -> Column:
-            hashed = let(_lines_between(lines, bounds[nth], stop), hash_unless_blank)
-            return F.struct(bounds[nth].alias("start"), stop.alias("stop"), hashed.alias("hash"))
-
-        return F.transform(F.slice(bounds, 2, F.size(bounds)), chunk)
-
-    chunks = let(chunk_bounds(lines, window_lines, max_lines), describe)
-    return F.filter(chunks, lambda chunk: (chunk.stop > chunk.start + 1) & chunk.hash.isNotNull())
+def _repeated_windows(windows: DataFrame) -> DataFrame:
+    """The windows whose hash occurs in more than one place, each once."""
+    place = F.xxhash64(*_PLACE)
+    spread = windows.groupBy("hash").agg((F.min(place) < F.max(place)).alias("repeats"))
+    repeats = spread.filter("repeats").select("hash").hint("shuffle_hash")
+    return lookup(windows, repeats, "hash").distinct()
 
 
-def _chunk_bytes(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The ``place`` and ``bytes`` of each suspected chunk."""
+def _chunk_bytes(texts: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The ``place`` and ``bytes`` of each chunk."""
 
     def read(lines: Column) -> Column:
         def with_bytes(span: Column) -> Column:
-            return span.withField("bytes", _lines_between(lines, span.start, span.stop))
+            inside = F.slice(lines, span.start + 1, span.stop - span.start)
+            return span.withField("bytes", F.array_join(inside, "\n"))
 
         return F.transform("spans", with_bytes)
 
     spans = F.collect_list(F.struct("start", "stop")).alias("spans")
-    wanted = join_to_texts(texts, suspects.groupBy(*DOCUMENT_KEY).agg(spans), "inner")
-    chunks = wanted.select(*DOCUMENT_KEY, F.inline(let(_lines("text"), read)))
-    return chunks.select(F.struct(*_PLACE).alias("place"), F.col("bytes").cast("binary"))
+    wanted = join_to_texts(texts, chunks.groupBy(*DOCUMENT_KEY).agg(spans), "inner")
+    filled = wanted.select(*DOCUMENT_KEY, F.inline(let(_lines("text"), read)))
+    return filled.select(F.struct(*_PLACE).alias("place"), F.col("bytes").cast("binary"))

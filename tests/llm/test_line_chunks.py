@@ -3,24 +3,46 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+from collections import Counter
+from itertools import groupby, pairwise
 
+import pytest
 from pyspark.sql import functions as F
 
 from tasteloom.llm import line_chunks
+from tasteloom.llm.corpus import keyed_texts
 from tests.llm.corpora import ODD_ROWS, documents, fresh_words
-from tests.support import assert_rows, frame
+from tests.support import assert_rows
+
+
+def numbered(texts):
+    return [(key, "\n".join(lines)) for key, lines in enumerate(texts)]
 
 
 def bounds_of(spark, texts):
-    rows = frame(spark, enumerate(texts), "key int, lines array<string>")
-    bounds = line_chunks.chunk_bounds(F.col("lines"), line_chunks.WINDOW_LINES, 16)
-    return [found for _, found in sorted(rows.select("key", bounds).collect())]
+    """Where the rolling hash alone cuts each list of lines; the chunks must leave no gaps."""
+    windows = line_chunks.rolling_hashes(keyed_texts(documents(spark, numbered(texts))))
+    bounds = [[0] for _ in texts]
+    for key, _, start, stop in sorted(line_chunks.cut_chunks(windows).collect()):
+        assert start == bounds[key][-1]
+        bounds[key].append(stop)
+    return bounds
+
+
+def repeated_runs(texts):
+    """Text number, start and stop of every run of neighbouring lines that recur as neighbours."""
+    counts = Counter(pair for lines in texts for pair in pairwise(lines) if all(pair))
+    for key, lines in enumerate(texts):
+        for repeats, pairs in groupby(enumerate(pairwise(lines)), lambda at: counts[at[1]] > 1):
+            if repeats:
+                places = [place for place, _ in pairs]
+                yield key, places[0], places[-1] + 2
 
 
 def test_chunks_cover_the_text_and_have_several_lines(spark):
     rng = random.Random(0)
     texts = [fresh_words(rng, n) for n in range(2, 60)] + [["same"] * n for n in (16, 17, 18, 100)]
+    texts += [["same"] * n + fresh_words(rng, 4) for n in range(12, 20) for _ in range(5)]
     for lines, bounds in zip(texts, bounds_of(spark, texts)):
         assert (bounds[0], bounds[-1]) == (0, len(lines))
         assert all(2 <= stop - start <= 17 for start, stop in pairwise(bounds))
@@ -40,16 +62,20 @@ def test_only_the_first_of_equal_chunks_stays(spark):
     texts = [fresh_words(rng, rng.randrange(9)) + shared + fresh_words(rng, 3) for _ in range(40)]
     texts += [texts[5], ["again"] * 70, [""] * 9, [""] * 9, ["alone"], ["alone"]]
     texts += [fresh_words(rng, 20_000) + shared, fresh_words(rng, 9)]
-    seen, expected = set(), []
-    for key, (lines, bounds) in enumerate(zip(texts, bounds_of(spark, texts))):
-        kept = []
-        for chunk in (tuple(lines[start:stop]) for start, stop in pairwise(bounds)):
-            kept += [] if chunk in seen and len(chunk) > 1 and any(chunk) else chunk
+    runs, seen, cut = list(repeated_runs(texts)), set(), set()
+    run_bounds = bounds_of(spark, [texts[key][start:stop] for key, start, stop in runs])
+    for (key, first, _), bounds in zip(runs, run_bounds):
+        for start, stop in pairwise(first + at for at in bounds):
+            if (chunk := tuple(texts[key][start:stop])) in seen:
+                cut |= {(key, at) for at in range(start, stop)}
             seen.add(chunk)
+    expected = []
+    for key, lines in enumerate(texts):
+        kept = [line for at, line in enumerate(lines) if (key, at) not in cut]
         expected += [(key, "\n".join(kept))] if kept else []
     assert sum(shared[15] in text for _, text in expected) == 1 and len(expected) == len(texts) - 1
 
-    rows = [(key, "\n".join(lines)) for key, lines in enumerate(texts)] + ODD_ROWS
+    rows = numbered(texts) + ODD_ROWS
     docs = documents(spark, [*rows, rows[3]]).withColumn("n_chars", F.length("text").cast("long"))
     result = line_chunks.remove_repeated_chunks(docs)
     assert result.dtypes == docs.dtypes
@@ -58,10 +84,30 @@ def test_only_the_first_of_equal_chunks_stays(spark):
     assert_rows(result.select("doc_id", "text", "n_chars"), lengths)
 
 
+@pytest.mark.parametrize("window_lines", [2, 3])
+def test_a_block_among_unique_lines_goes_to_its_very_ends(spark, window_lines):
+    rng, texts, expected = random.Random(3), [], []
+    for n_lines in range(1, 25):
+        block = fresh_words(rng, n_lines)
+        for copy in range(3):
+            above, below = (fresh_words(rng, rng.randrange(low, 5)) for low in (1, 0))
+            stays = copy == 0 or n_lines < window_lines
+            texts.append(above + block + below)
+            expected.append(above + block * stays + below)
+    docs = documents(spark, numbered(texts))
+    result = line_chunks.remove_repeated_chunks(docs, window_lines=window_lines)
+    assert_rows(result.select("doc_id", "text"), numbered(expected))
+
+
+def test_blank_lines_neither_make_nor_break_a_chunk(spark):
+    rows = [(key, f"top {key}\n\nSummary\n\nbody {key}\n\nShare\n \nPrint") for key in (1, 2)]
+    assert_rows(line_chunks.repeated_chunks(documents(spark, rows)).drop("text_key"), [(2, 6, 9)])
+
+
 def test_chunks_that_share_only_their_hash_stay(spark, monkeypatch):
-    def all_colliding(*arguments, hashed=line_chunks._hashed_chunks):
-        return F.transform(hashed(*arguments), lambda chunk: chunk.withField("hash", F.lit(1)))
+    def all_colliding(*arguments, hashed=line_chunks.rolling_hashes):
+        return hashed(*arguments).withColumn("hash", F.lit(1))
 
-    monkeypatch.setattr(line_chunks, "_hashed_chunks", all_colliding)
+    monkeypatch.setattr(line_chunks, "rolling_hashes", all_colliding)
     docs = documents(spark, [(1, "a\nb"), (2, "a\nB"), (3, "a\nb")])
     assert_rows(line_chunks.repeated_chunks(docs).drop("text_key"), [(3, 0, 2)])
