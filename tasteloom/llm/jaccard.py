@@ -62,6 +62,32 @@ def near_duplicate_classes(
     share only their id are several, and rows without an id are left out. Block sizes change no
     result.
     """
+    return _classify(docs, shingle_words, threshold, block_tokens, block_bytes).drop("root")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Keep of each class the document with the smallest id, once, with all its columns.
+
+    Where several texts of a class have that id, their hashes decide. Rows without an id are
+    compared with nothing, but identical ones among them also stay only once.
+    """
+    linked = _classify(docs, shingle_words, threshold).filter(F.col("n_links") > 0)
+    firsts = linked.groupBy("root").agg(F.min(F.struct(*DOCUMENT_KEY)).alias("first"))
+    copies = linked.join(firsts.select("first.*"), list(DOCUMENT_KEY), "left_anti")
+    once = top_per_group(keyed_rows(docs), DOCUMENT_KEY, ["doc_id"], 1)
+    return once.join(copies, list(DOCUMENT_KEY), "left_anti").select("row.*")
+
+
+def _classify(
+    docs: DataFrame,
+    shingle_words: int,
+    threshold: float,
+    block_tokens: int = BLOCK_TOKENS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """The classes with a ``root``, which tells them apart even where they share a smallest id."""
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, got {threshold}")
     ratio = Fraction(threshold).limit_denominator(10**6)
@@ -84,25 +110,13 @@ def near_duplicate_classes(
             "n_shingles",
             F.coalesce("component_id", "doc_id").alias("component_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            "root",
         )
     )
     release(summaries, sets, members, found)
     return result
 
 
-def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
-) -> DataFrame:
-    """Keep of each class the document with the smallest id, once, with all its columns.
-
-    Rows without an id are compared with nothing, but identical ones among them also stay only once.
-    """
-    classes = near_duplicate_classes(docs, shingle_words, threshold)
-    copies = classes.filter(F.col("doc_id") != F.col("component_id")).select(*DOCUMENT_KEY)
-    once = top_per_group(keyed_rows(docs), DOCUMENT_KEY, ["doc_id"], 1)
-    return once.join(copies, list(DOCUMENT_KEY), "left_anti").select("row.*")
-
-
 def _shingle_sets(width: int, texts: Ragged) -> Ragged:
     return distinct(shingles(find_words(texts).hashes, width, keep_short=True))
 
@@ -259,11 +273,11 @@ def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
 
 def _classes(sets: DataFrame, found: DataFrame) -> DataFrame:
-    """The ``component_id`` and ``n_links`` of the documents of each set, by its ``digest``."""
+    """The ``root``, ``component_id`` and ``n_links`` of each set's documents, by its ``digest``."""
     roots = connected_components(found.select("set_id", "partner")).toDF("set_id", "root")
     links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
     rooted = sets.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     firsts = rooted.groupBy("root").agg(F.min("first_doc").alias("component_id"))
     n_links = (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     counted = rooted.join(links, "set_id", "left")
-    return lookup(counted, firsts, "root").select("digest", "component_id", n_links)
+    return lookup(counted, firsts, "root").select("digest", "root", "component_id", n_links)

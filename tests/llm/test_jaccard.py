@@ -75,6 +75,15 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert_rows(kept.select("doc_id", "text"), {rows[1], *ODD_ROWS})
 
 
+def test_one_row_of_each_class_stays_where_ids_repeat(spark):
+    rng = random.Random(3)
+    originals = [fresh_words(rng, 200) for _ in range(2)]
+    rows = [(key, " ".join(edited(rng, words, 1))) for words in originals for key in (1, 1, 1, 2)]
+    kept = jaccard.drop_near_duplicates(documents(spark, rows)).collect()
+    assert [row.doc_id for row in kept] == [1, 1]
+    assert not shingle_set(kept[0].text) & shingle_set(kept[1].text)
+
+
 def test_a_flood_of_close_copies_is_not_tiled_against_itself(spark):
     schema = (
         "set_id long, size long, weight long, tokens array<long>, leaders array<long>, clique long"
