@@ -186,7 +186,9 @@ def _place_remainders(remainders: DataFrame, capacity: int, max_slack: int) -> D
     histogram = dict(remainders.groupBy("length").count().collect())
     slots = _literal_table(remainders, plan_slots(histogram, capacity, max_slack), Slot._fields)
     remainders = remainders.drop("task", "full_before")
-    ranked = number_rows(remainders, ["length"], ["doc_id"], "rank", HOT_LENGTH_ROWS)
+    # Rows that share an id must rank alike in whatever order a retried task receives them.
+    order = ["doc_id", "start", F.xxhash64("ids")]
+    ranked = number_rows(remainders, ["length"], order, "rank", HOT_LENGTH_ROWS)
     nth = F.col("rank") - 1 - F.col("first")
     group, beside = _quotient(nth, F.col("copies")), nth % F.col("copies")
     place = F.col("place") + group * F.col("stride") + beside * F.col("length")

@@ -84,3 +84,13 @@ def test_every_id_lies_in_exactly_one_place(spark, monkeypatch, max_slack):
         ids = sequences[row.sequence_id]
         padding = [] if len(ids).bit_count() == 1 else [9] * (64 - len(ids))
         assert np.frombuffer(row.ids, "<u4").tolist() == ids + padding
+
+
+def test_remainders_that_share_an_id_are_placed_alike_in_any_order(spark):
+    rows = [(None, f" {letter}" * 20) for letter in "abcdefghijkl"]
+    vocabulary = load_vocabulary(vocabulary_path("byte_bpe_50k.json"))
+    one, other = (
+        pack_documents(documents(spark, order, n_partitions), vocabulary, 64)
+        for order, n_partitions in ((rows, 1), (rows[::-1], 3))
+    )
+    assert sorted(one.drop("doc_id").collect()) == sorted(other.drop("doc_id").collect())
