@@ -1,13 +1,7 @@
 """The notices that a license scan looks for unless it is given others."""
 
 # Standard wordings of public licenses and of their usual notices, by SPDX identifier.
-TEMPLATES = {
-    "AGPL-3.0": (
-        "This work is licensed under the GNU Affero General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU Affero General Public License as published by the Free Software Foundation, "
-        "either version 3 of the License, or (at your option) any later version.",
-    ),
+SINGLE_LICENSES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
@@ -24,35 +18,18 @@ TEMPLATES = {
         "to endorse or promote products derived from this software without specific prior written "
         "permission.",
     ),
-    "CC-BY-4.0": (
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-NC-4.0": (
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
-        "International License.",
-    ),
-    "CC-BY-SA-4.0": (
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
-        "License.",
-    ),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
     "CC0-1.0": (
         "To the extent possible under law, the author has waived all copyright and related or "
         "neighboring rights to this work.",
     ),
-    "GPL-2.0": (
-        "This work is licensed under the GNU General Public License, version 2.",
-        "This program is free software; you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation; either "
-        "version 2 of the License, or (at your option) any later version.",
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the "
+        "Eclipse Public License 2.0",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version.",
+    "GFDL-1.3": (
+        "Permission is granted to copy, distribute and/or modify this document under the terms of "
+        "the GNU Free Documentation License, Version 1.3",
     ),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
@@ -72,4 +49,64 @@ TEMPLATES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "Zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including "
+        "commercial applications, and to alter it and redistribute it freely, subject to the "
+        "following restrictions",
+    ),
+}
+
+# The licenses of a family differ in a word or two. One that is missing here would be reported as a
+# sibling with other terms, so each family is built from its parts.
+GNU_LICENSES = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+}
+CREATIVE_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+CREATIVE_COMMONS_SCOPES = {
+    "2.0": "Generic",
+    "2.5": "Generic",
+    "3.0": "Unported",
+    "4.0": "International",
+}
+
+
+def _gnu_notices(title: str, version: str) -> tuple[str, ...]:
+    return (
+        f"This work is licensed under the {title}, version {version}.",
+        "This program is free software: you can redistribute it and/or modify it under the terms "
+        f"of the {title} as published by the Free Software Foundation, either version {version} "
+        "of the License, or (at your option) any later version.",
+    )
+
+
+def _creative_commons_notices(code: str, version: str) -> tuple[str, ...]:
+    terms, scope = CREATIVE_COMMONS_TERMS[code], CREATIVE_COMMONS_SCOPES[version]
+    if version != "4.0":
+        terms = terms.replace("NoDerivatives", "NoDerivs")
+    return (
+        f"Licensed under CC {code} {version}.",
+        f"This work is licensed under a Creative Commons {terms} {version} {scope} License.",
+    )
+
+
+TEMPLATES = {
+    **SINGLE_LICENSES,
+    **{name: _gnu_notices(*parts) for name, parts in GNU_LICENSES.items()},
+    **{
+        f"CC-{code}-{version}": _creative_commons_notices(code, version)
+        for code in CREATIVE_COMMONS_TERMS
+        for version in CREATIVE_COMMONS_SCOPES
+    },
 }

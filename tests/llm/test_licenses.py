@@ -65,3 +65,15 @@ def test_notices_are_found_anywhere_in_any_layout(spark):
     result = licenses.scan_licenses(documents(spark, [(1, comment), (2, long), *ODD_ROWS]))
     expected = [(1, ["GPL-2.0"]), (2, ["LicenseRef-All-Rights-Reserved", "MIT"])]
     assert_rows(result.drop("matches"), expected + [(key, []) for key, _ in ODD_ROWS])
+
+
+def test_a_license_is_not_taken_for_a_sibling_with_other_terms():
+    commons = "This work is licensed under a Creative Commons Attribution"
+    notices = {
+        "CC-BY-ND-4.0": f"{commons}-NoDerivatives 4.0 International License.",
+        "CC-BY-NC-SA-4.0": f"{commons}-NonCommercial-ShareAlike 4.0 International License.",
+        "CC-BY-NC-ND-3.0": f"{commons}-NonCommercial-NoDerivs 3.0 Unported License.",
+        "LGPL-2.1": "The code is licensed under the GNU Lesser General Public License, version 2.1",
+    }
+    found = [[match[0] for match in matches] for matches in scan(notices.values())]
+    assert found == [[name] for name in notices]
