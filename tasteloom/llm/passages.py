@@ -2,7 +2,8 @@
 
 1. Winnowed short seeds are counted over the corpus. Stretches dense in shared seeds become regions,
    kept as word hashes; everything else in the corpus is done.
-2. Of equal regions, all but the first are repeats as they stand.
+2. Of equal regions only the first is aligned, and what is found in it holds for them all. Those in
+   later documents are also repeats as they stand.
 3. Each shared seed of the others is joined to its first occurrence, so a passage in a million
    documents makes a million pairs. Short seeds find edited copies. Every run of ``min_words`` words
    without an unshared seed is a seed too, so no verbatim repeat is missed because its short seeds
@@ -43,7 +44,7 @@ from tasteloom.session import release, shuffle_width
 WORD_WITH_SPACE = r"[ \t-\r]*+[^ \t-\r]++[ \t-\r]*+"
 
 _HASH_BYTES = 4
-_PASSAGE_SCHEMA = "doc_id long, text_key long, start int, stop int, source_id long, edits int"
+_PASSAGE_SCHEMA = "region long, start int, stop int, source_id long, edits int"
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,7 @@ def repeated_passages(
     firsts = finish_phase(_first_occurrences(seeds))
     pairs = _pair_regions(originals, lookup(seeds, firsts, "seed"), seeding)
     aligned = map_batches(pairs, partial(_align_pairs, seeding), _PASSAGE_SCHEMA)
-    result = finish_phase(aligned.unionByName(_later_of_equal_regions(regions, originals)))
+    result = finish_phase(_place_in_equal_regions(regions, originals, aligned, seeding))
     release(regions, originals, firsts)
     return result
 
@@ -179,8 +180,8 @@ def _find_regions(
     }
 
 
-def _digest(words: str) -> Column:
-    return F.unhex(F.sha2(words, 256)).alias("digest")
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.concat("words", "is_shared"), 256)).alias("digest")
 
 
 def _first_of_equal_regions(regions: DataFrame) -> DataFrame:
@@ -188,22 +189,36 @@ def _first_of_equal_regions(regions: DataFrame) -> DataFrame:
     return (
         regions.groupBy("words", "is_shared")
         .agg(first)
-        .select("words", "is_shared", _digest("words"), "first.*")
+        .select("words", "is_shared", _digest(), "first.*")
         .withColumn("region", F.monotonically_increasing_id())
     )
 
 
-def _later_of_equal_regions(regions: DataFrame, originals: DataFrame) -> DataFrame:
-    n_words = (F.length("words") / _HASH_BYTES).cast("int")
+def _place_in_equal_regions(
+    regions: DataFrame, originals: DataFrame, aligned: DataFrame, seeding: Seeding
+) -> DataFrame:
+    """An original's passages in each region that equals it, and the whole of its later copies."""
+    passage = F.struct("start", "stop", "source_id", "edits")
+    listed = aligned.groupBy("region").agg(F.collect_set(passage).alias("passages"))
+    known = originals.select("digest", "region", F.col("doc_id").alias("source_id"))
+    known = known.join(listed, "region", "left").hint("shuffle_hash")
     whole = regions.select(
         *DOCUMENT_KEY,
-        _digest("words"),
-        F.col("first_word").alias("start"),
-        (F.col("first_word") + n_words).alias("stop"),
+        "first_word",
+        _digest(),
+        F.lit(0).alias("start"),
+        (F.length("words") / _HASH_BYTES).cast("int").alias("stop"),
         F.lit(0).alias("edits"),
     )
-    sources = originals.select("digest", F.col("doc_id").alias("source_id"))
-    return lookup(whole, sources, "digest").filter("doc_id > source_id").drop("digest")
+    is_copy = (F.col("doc_id") > F.col("source_id")) & (F.col("stop") >= seeding.min_words)
+    inherited = F.coalesce("passages", F.array())
+    passages = F.when(is_copy, F.array_append(inherited, passage)).otherwise(inherited)
+    return (
+        lookup(whole, known, "digest")
+        .select(*DOCUMENT_KEY, "first_word", F.inline(passages))
+        .withColumns({end: F.col(end) + F.col("first_word") for end in ("start", "stop")})
+        .drop("first_word")
+    )
 
 
 def _list_seeds(seeding: Seeding, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -273,7 +288,7 @@ def _pair_regions(regions: DataFrame, matched: DataFrame, seeding: Seeding) -> D
     )
     sources = regions.select(F.col("region").alias("source"), F.col("words").alias("source_words"))
     with_source = lookup(shared, sources, "source").withColumns(around(other, "source_words"))
-    pairs = lookup(with_source, regions.drop("digest", "is_shared"), "region")
+    pairs = lookup(with_source, regions.select("region", "words"), "region")
     width = shuffle_width(regions.sparkSession)
     return pairs.withColumns(around(own, "words")).repartition(width, "region", "source")
 
@@ -292,9 +307,9 @@ def _align_pairs(seeding: Seeding, batches: Iterator[pa.RecordBatch]) -> Iterato
             rows += [row] * (len(found) - len(rows))
         rows = np.array(rows, int)
         starts, stops, edits = np.array(found, int).reshape(-1, len(Passage._fields)).T
-        shift = (batch["first_word"].to_numpy() + skipped)[rows]
+        shift = skipped[rows]
         spans = {"start": starts + shift, "stop": stops + shift, "edits": edits.copy()}
-        yield {name: batch[name].take(rows) for name in (*DOCUMENT_KEY, "source_id")} | spans
+        yield {name: batch[name].take(rows) for name in ("region", "source_id")} | spans
 
 
 def _merge_overlaps(passages: DataFrame) -> DataFrame:
