@@ -1,7 +1,7 @@
 """Find and remove passages that an earlier document holds word for word or nearly so.
 
-1. Winnowed short seeds are counted over the corpus. Stretches dense in shared seeds become regions,
-   kept as word hashes; everything else in the corpus is done.
+1. All short seeds are counted over the corpus. Stretches with enough shared seeds to be a passage
+   or its source become regions, kept as word hashes; everything else in the corpus is done.
 2. Of equal regions only the first is aligned, and what is found in it holds for them all. Those in
    later documents are also repeats as they stand.
 3. Each shared seed of the others is joined to its first occurrence, so a passage in a million
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasteloom.functions.arrow import offsets_of
-from tasteloom.llm.chaining import OVERLAP, Passage, common_passages, merge_seeds
+from tasteloom.llm.chaining import EDIT_COST, OVERLAP, Passage, common_passages, merge_seeds
 from tasteloom.llm.corpus import (
     DOCUMENT_KEY,
     Columns,
@@ -49,11 +49,15 @@ _PASSAGE_SCHEMA = "region long, start int, stop int, source_id long, edits int"
 
 @dataclass(frozen=True)
 class Seeding:
-    """Any ``seed_words + window - 1`` equal words share a seed; chains bridge ``max_gap`` words."""
+    """A passage begins and ends with ``seed_words`` equal words; chains bridge ``max_gap`` words.
+
+    One edit in five words always leaves four equal words in a row, and may leave no more. Only the
+    join to first occurrences thins the seeds, to the smallest of each ``window``.
+    """
 
     min_words: int = 50
-    seed_words: int = 8
-    window: int = 6
+    seed_words: int = 4
+    window: int = 1
     max_gap: int = 48
 
     def __post_init__(self) -> None:
@@ -64,8 +68,8 @@ class Seeding:
 
     @property
     def least_core(self) -> int:
-        """The fewest words that a passage's seeds span. Verbatim, they nearly reach its ends."""
-        return min(self.min_words // 2, self.min_words - 2 * (self.window - 1))
+        """The fewest words in the source of a passage, which is when all edits are insertions."""
+        return self.min_words - self.min_words // (EDIT_COST + 1)
 
 
 def repeated_passages(
@@ -143,35 +147,50 @@ def _marked(picks: np.ndarray, n_places: int) -> np.ndarray:
 
 
 def _seed_sets(seeding: Seeding, texts: Ragged) -> Ragged:
-    grams, picks = _winnow(_word_hashes(texts), seeding)
-    return distinct(grams.where(_marked(picks, len(picks))))
+    return distinct(shingles(_word_hashes(texts), seeding.seed_words))
+
+
+def _stretches(
+    owners: np.ndarray, places: np.ndarray, seeding: Seeding
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last shared seed of each stretch whose words can pay for its unshared seeds.
+
+    A replaced or deleted word spoils at most ``seed_words`` seeds. In the source, a word that the
+    copy inserts spoils one fewer and costs one less.
+    """
+    width = seeding.seed_words
+    least_cost = min((EDIT_COST + 1) / width, EDIT_COST / (width - 1))
+    steps = np.diff(places, prepend=0)
+    is_edge = (np.diff(owners, prepend=-1) > 0) | (steps > width + seeding.max_gap)
+    scores = np.cumsum(np.where(is_edge, 0, steps - (steps - 1) * least_cost))
+    scores -= np.cumsum(is_edge) * 2 * (places.max(initial=0) + width)
+    best_ahead = np.maximum.accumulate(scores[::-1])[::-1]
+    lasts = np.searchsorted(-best_ahead, width - scores, "right") - 1
+    firsts = np.flatnonzero(places[lasts] + width - places >= seeding.least_core)
+    lasts = np.maximum.accumulate(lasts[firsts])
+    is_apart = np.ones(len(firsts) + 1, bool)
+    is_apart[1:-1] = firsts[1:] > lasts[:-1]
+    return firsts[is_apart[:-1]], lasts[is_apart[1:]]
 
 
 def _find_regions(
     seeding: Seeding, texts: Ragged, holders: HolderCounts
 ) -> tuple[np.ndarray, Columns]:
-    """Runs of shared seeds that could be a passage, with room on both sides to extend into.
+    """Runs of shared seeds that could be a passage or the source of one.
 
-    ``is_shared`` tells for each word whether the window that it opens has a shared seed.
+    ``is_shared`` tells for each word whether the seed that it opens is shared.
     """
     words = _word_hashes(texts)
-    grams, picks = _winnow(words, seeding)
-    is_shared_seed = _marked(picks, len(picks))
-    is_shared_seed[is_shared_seed] = holders(grams.values[is_shared_seed]) > 1
+    grams = shingles(words, seeding.seed_words)
+    is_shared_seed = holders(grams.values) > 1
     is_shared = np.zeros(len(words.values), bool)
-    is_shared[ranges(words.offsets[:-1], grams.lengths)] = is_shared_seed[picks] & (picks >= 0)
+    is_shared[ranges(words.offsets[:-1], grams.lengths)] = is_shared_seed
 
     owners = grams.where(is_shared_seed).owners
     places = np.flatnonzero(is_shared_seed) - grams.offsets[owners]
-    is_edge = np.ones(len(places) + 1, bool)
-    is_edge[1:-1] = (np.diff(owners) > 0) | (np.diff(places) > seeding.seed_words + seeding.max_gap)
-    owners, starts = owners[is_edge[:-1]], places[is_edge[:-1]]
-    stops = places[is_edge[1:]] + seeding.seed_words
-    is_long = stops - starts >= seeding.least_core
-    starts = np.maximum(starts - seeding.max_gap, 0)
-    lengths = np.minimum(stops + seeding.max_gap, words.lengths[owners]) - starts
-    is_long &= lengths >= seeding.min_words
-    owners, starts, lengths = owners[is_long], starts[is_long], lengths[is_long]
+    firsts, lasts = _stretches(owners, places, seeding)
+    owners, starts = owners[firsts], places[firsts]
+    lengths = places[lasts] + seeding.seed_words - starts
     inside, offsets = ranges(words.offsets[owners] + starts, lengths), offsets_of(lengths)
     return owners, {
         "first_word": starts,
@@ -222,16 +241,16 @@ def _place_in_equal_regions(
 
 
 def _list_seeds(seeding: Seeding, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    n_windows = seeding.min_words - seeding.seed_words - seeding.window + 2
+    n_seeds = seeding.min_words - seeding.seed_words + 1
     for batch, _ in slices(batches, "words"):
         words = Ragged.from_binary(batch["words"], np.uint32)
         is_shared = Ragged.from_binary(batch["is_shared"], bool).values
         (short, picks), long = _winnow(words, seeding), shingles(words, seeding.min_words)
         short_at, long_at = (ranges(words.offsets[:-1], grams.lengths) for grams in (short, long))
         n_shared = offsets_of(is_shared)
-        is_all_shared = n_shared[long_at + n_windows] - n_shared[long_at] == n_windows
+        is_all_shared = n_shared[long_at + n_seeds] - n_shared[long_at] == n_seeds
         for grams, width, is_seed in (
-            (short, seeding.seed_words, _marked(picks[is_shared[short_at]], len(picks))),
+            (short, seeding.seed_words, _marked(picks, len(picks)) & is_shared[short_at]),
             (long, seeding.min_words, is_all_shared),
         ):
             seeds = grams.where(is_seed)
