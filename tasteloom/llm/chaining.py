@@ -170,13 +170,20 @@ def common_passages(
     source: Sequence[int],
     min_words: int,
     max_gap: int,
+) -> Iterator[Passage]:
+    """The passages that the chains of all ``matches`` give."""
+    return aligned_chains(list(chains(matches, max_gap)), target, source, min_words)
+
+
+def aligned_chains(
+    best_first: list[list[Match]], target: Sequence[int], source: Sequence[int], min_words: int
 ) -> Iterator[Passage]:
     """The aligned chains of at least ``min_words`` words with at most one edit in five.
 
     A chain with too many edits is halved, so a long exact match is never lost to its neighbours.
     """
     covered = np.zeros(len(target), bool)
-    pending = list(chains(matches, max_gap))[::-1]
+    pending = best_first[::-1]
     while pending:
         chain = pending.pop()
         if covered[chain[0].target : chain[-1].target + chain[-1].length].all():

@@ -4,11 +4,12 @@
    or its source become regions, kept as word hashes; everything else in the corpus is done.
 2. Of equal regions only the first is aligned, and what is found in it holds for them all. Those in
    later documents are also repeats as they stand.
-3. Each shared seed of the others is joined to its first occurrence, so a passage in a million
-   documents makes a million pairs. Short seeds find edited copies. Every run of ``min_words`` words
-   without an unshared seed is a seed too, so no verbatim repeat is missed because its short seeds
-   first occur somewhere else.
-4. The seeds of each pair of regions are chained and aligned by :mod:`tasteloom.llm.chaining`.
+3. Winnowed shared seeds are joined to their first occurrences, so a passage in a million documents
+   makes a million pairs. Every run of ``min_words`` words without an unshared seed is a seed too,
+   which settles all verbatim repeats. :mod:`tasteloom.llm.chaining` chains and aligns each pair.
+4. Every seed that these passages leave open meets all its earlier holders, in bounded tiles. There
+   :mod:`tasteloom.llm.seed_holders` chains all the seeds that two holders have in common around it.
+5. Regions that turn out to share a passage there, and go on beyond it, are aligned in full.
 """
 
 from __future__ import annotations
@@ -16,13 +17,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tasteloom.functions.arrow import offsets_of
+from tasteloom.functions.arrow import offsets_of, to_numpy
 from tasteloom.llm.chaining import EDIT_COST, OVERLAP, Passage, common_passages, merge_seeds
 from tasteloom.llm.corpus import (
     DOCUMENT_KEY,
@@ -36,13 +38,20 @@ from tasteloom.llm.corpus import (
 )
 from tasteloom.llm.frequencies import BLOCK_BYTES, HolderCounts, map_with_holder_counts
 from tasteloom.llm.ragged import Ragged, ranges
+from tasteloom.llm.seed_holders import Holder, Sources, all_matches
 from tasteloom.llm.words import distinct, find_words, shingles
 from tasteloom.operators.skew import lookup
+from tasteloom.operators.tiles import hash_block, map_tiles, tile_count, to_tiles
 from tasteloom.session import release, shuffle_width
 
 # A word with the whitespace after it; the first word also takes what comes before it.
 WORD_WITH_SPACE = r"[ \t-\r]*+[^ \t-\r]++[ \t-\r]*+"
 
+# The holders of a seed are divided into groups of about this size, which meet in all combinations.
+GROUP_HOLDERS = 4096
+SMALLEST_TILE_ROWS = 1000
+TILE_ROWS = 20_000
+
 _HASH_BYTES = 4
 _PASSAGE_SCHEMA = "region long, start int, stop int, source_id long, edits int"
 
@@ -52,12 +61,13 @@ class Seeding:
     """A passage begins and ends with ``seed_words`` equal words; chains bridge ``max_gap`` words.
 
     One edit in five words always leaves four equal words in a row, and may leave no more. Only the
-    join to first occurrences thins the seeds, to the smallest of each ``window``.
+    join to first occurrences thins the seeds, to the smallest of each ``window``; the search of all
+    holders that follows it uses every seed.
     """
 
     min_words: int = 50
     seed_words: int = 4
-    window: int = 1
+    window: int = 6
     max_gap: int = 48
 
     def __post_init__(self) -> None:
@@ -73,16 +83,19 @@ class Seeding:
 
 
 def repeated_passages(
-    docs: DataFrame, seeding: Seeding = Seeding(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    seeding: Seeding = Seeding(),
+    block_bytes: int = BLOCK_BYTES,
+    group_holders: int = GROUP_HOLDERS,
 ) -> DataFrame:
     """The passages that documents share with one of a smaller id.
 
     One row per passage: the ``DOCUMENT_KEY``, its words ``start`` to ``stop``, the ``source_id``
     and the ``edits`` between the two. Passages may overlap. They cover every run of ``min_words``
-    words that an earlier document has too, and copies with up to one edit in five words as far as
-    these keep seeds. Words are what lies between ASCII whitespace, with A to Z lowered. Repeats
-    within one document do not count. Rows that share an id are not compared with each other, and
-    rows without an id or a text take no part.
+    words that an earlier document has too, and copies with up to one edit in five words, from their
+    first seed to their last. Words are what lies between ASCII whitespace, with A to Z lowered.
+    Repeats within one document do not count. Rows that share an id are not compared with each
+    other, and rows without an id or a text take no part.
     """
     regions = finish_phase(
         map_with_holder_counts(
@@ -97,9 +110,12 @@ def repeated_passages(
     seeds = _seeds_of(originals, seeding)
     firsts = finish_phase(_first_occurrences(seeds))
     pairs = _pair_regions(originals, lookup(seeds, firsts, "seed"), seeding)
-    aligned = map_batches(pairs, partial(_align_pairs, seeding), _PASSAGE_SCHEMA)
+    known = finish_phase(map_batches(pairs, partial(_align_pairs, seeding), _PASSAGE_SCHEMA))
+    further = _search_all_holders(originals, known, seeding, group_holders)
+    widened = _align_in_full(originals, further.filter("is_partial"), seeding)
+    aligned = known.union(further.select(known.columns)).union(widened)
     result = finish_phase(_place_in_equal_regions(regions, originals, aligned, seeding))
-    release(regions, originals, firsts)
+    release(regions, originals, firsts, known, further)
     return result
 
 
@@ -285,6 +301,7 @@ def _pair_regions(regions: DataFrame, matched: DataFrame, seeding: Seeding) -> D
     """Each region beside each earlier one where some of its seeds first occur, and those seeds.
 
     A pair takes along only the words around its seeds, as a long region may be in many pairs.
+    Pairs whose seeds span few words are left to the search of all holders.
     """
     margin = seeding.min_words + seeding.max_gap
 
@@ -331,6 +348,166 @@ def _align_pairs(seeding: Seeding, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield {name: batch[name].take(rows) for name in ("region", "source_id")} | spans
 
 
+def _list_holders(seeding: Seeding, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Every shared seed of the regions, with the fields of a :class:`Holder` but for its words."""
+    for batch, _ in slices(batches, "words"):
+        words = Ragged.from_binary(batch["words"], np.uint32)
+        depths = np.zeros(len(words.values) + 1, np.int64)
+        for name, change in ("starts", 1), ("stops", -1):
+            ends = Ragged.from_lists(batch[name])
+            np.add.at(depths, words.offsets[ends.owners] + ends.values, change)
+        n_uncovered = offsets_of(np.cumsum(depths[:-1]) == 0)
+        grams = shingles(words, seeding.seed_words)
+        places = ranges(words.offsets[:-1], grams.lengths)
+        is_shared = Ragged.from_binary(batch["is_shared"], bool).values[places]
+        seeds, places = grams.where(is_shared), places[is_shared]
+        owners, numbers = seeds.owners, np.arange(len(places))
+        is_open = n_uncovered[places + seeding.seed_words] > n_uncovered[places]
+        is_open &= words.lengths[owners] >= seeding.min_words
+        follows = (np.diff(places, prepend=-2) == 1) & (np.roll(is_open, 1) | ~is_open)
+        breaks = np.append(np.flatnonzero(~(follows & is_open)), len(places))
+        yield {name: batch[name].take(owners) for name in ("doc_id", "region")} | {
+            "seed": seeds.values.view(np.int64),
+            "at": places - words.offsets[owners],
+            "before": np.where(follows, words.values[places - 1].astype(np.int64), -1),
+            "n_open": (breaks[np.searchsorted(breaks, numbers, "right")] - numbers) * is_open,
+        }
+
+
+def _unsettled_holders(regions: DataFrame, known: DataFrame, seeding: Seeding) -> DataFrame:
+    """The holders of each seed at which a match with an earlier document enters open words."""
+    spans = known.groupBy("region").agg(
+        *(F.collect_list(end).alias(f"{end}s") for end in ("start", "stop"))
+    )
+    columns = regions.select("doc_id", "region", "words", "is_shared")
+    holders = map_batches(
+        columns.join(spans.hint("shuffle_hash"), "region", "left"),
+        partial(_list_holders, seeding),
+        "seed long, doc_id long, region long, at int, before long, n_open int",
+    )
+    open_id = F.when(F.col("n_open") > 0, F.col("doc_id"))
+    unsettled = finish_phase(
+        holders.groupBy("seed")
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.max(open_id).alias("last_id"),
+            F.count("*").alias("n_sources"),
+            F.count(open_id).alias("n_targets"),
+            F.expr("min(before) < greatest(max(before), 0) AS opens_match"),
+        )
+        .filter("opens_match AND first_id < last_id")
+    )
+    roles = lookup(holders, unsettled, "seed").selectExpr(
+        *holders.columns,
+        *("n_sources", "doc_id < last_id AS is_source"),
+        *("n_targets", "n_open > 0 AND doc_id > first_id AS is_target"),
+    )
+    stored = finish_phase(roles.filter("is_source OR is_target"))
+    release(unsettled)
+    return stored
+
+
+def _search_all_holders(
+    regions: DataFrame, known: DataFrame, seeding: Seeding, group_holders: int
+) -> DataFrame:
+    """Passages around the seeds that the ``known`` ones leave open, each with its ``source``.
+
+    A holder takes along its words for a passage and two gaps on either side. ``is_partial`` tells
+    that one of the two regions has more.
+    """
+    holders = _unsettled_holders(regions, known, seeding)
+
+    def cells(side: str, other: str) -> Column:
+        n_own, n_other = (F.ceil(F.col(f"n_{name}s") / group_holders) for name in (side, other))
+        own = F.pmod(F.xxhash64("doc_id", "at"), n_own)
+
+        def cell(group: Column) -> Column:
+            groups = {side: own, other: group}
+            numbers = (groups[name].alias(f"{name}_group") for name in sorted(groups))
+            return F.struct(*numbers, F.lit(side == "target").alias("is_target"))
+
+        met = F.transform(F.sequence(F.lit(0), n_other - 1), cell)
+        return F.when(F.col(f"is_{side}"), met).otherwise(F.array())
+
+    placed = holders.withColumn(
+        "cells", F.concat(cells("source", "target"), cells("target", "source"))
+    )
+    n_rows = placed.agg(F.sum(F.size("cells"))).first()[0] or 0
+    n_tiles = tile_count(regions.sparkSession, n_rows, SMALLEST_TILE_ROWS, TILE_ROWS)
+    margin = seeding.min_words + 2 * seeding.max_gap
+    skipped = F.greatest(F.col("at") - margin, F.lit(0))
+    n_bytes = (F.col("at") + seeding.seed_words + margin - skipped) * _HASH_BYTES
+    rows = lookup(placed, regions.select("region", "words"), "region").select(
+        *("seed", "doc_id", "region", "before", "n_open"),
+        skipped.alias("skipped"),
+        (F.col("at") - skipped).alias("at"),
+        F.substring("words", skipped * _HASH_BYTES + 1, n_bytes).alias("words"),
+        ((skipped > 0) | (n_bytes < F.length("words"))).alias("is_partial"),
+        F.inline("cells"),
+    )
+    tile = hash_block(n_tiles, "seed", "source_group", "target_group")
+    tiles = to_tiles(rows.withColumn("tile", tile), n_tiles)
+    schema = f"{_PASSAGE_SCHEMA}, source long, is_partial boolean"
+    found = finish_phase(map_tiles(tiles, partial(_search_tile, seeding), schema))
+    release(holders)
+    return found
+
+
+def _search_tile(seeding: Seeding, tile: pa.Table) -> pa.Table:
+    cell = ("seed", "source_group", "target_group")
+    order = (*cell, "is_target", "doc_id", "words", "at", "skipped")
+    tile = tile.sort_by([(name, "ascending") for name in order])
+    words = Ragged.from_binary(tile["words"], np.uint32)
+    fields = (words if name == "words" else tile[name].to_pylist() for name in Holder._fields)
+    holders, is_target = list(map(Holder, *fields)), to_numpy(tile["is_target"])
+    keys = np.stack([to_numpy(tile[name]) for name in cell])
+    edges = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+    limits, found = (seeding.seed_words, seeding.min_words, seeding.max_gap), []
+    for start, stop in pairwise([0, *edges, len(tile)]):
+        middle = stop - is_target[start:stop].sum()
+        if start < middle < stop:
+            earlier = Sources(holders[start:middle], *limits)
+            for row in range(middle, stop):
+                found += [(row, start + nth, *span) for nth, span in earlier.passages(holders[row])]
+    rows, sources, starts, stops, edits = np.array(found, int).reshape(-1, 5).T
+    region, skipped, doc_id, is_partial = (
+        to_numpy(tile[name]) for name in ("region", "skipped", "doc_id", "is_partial")
+    )
+    return pa.table(
+        {
+            "region": region[rows],
+            "start": starts + skipped[rows],
+            "stop": stops + skipped[rows],
+            "source_id": doc_id[sources],
+            "edits": edits.copy(),
+            "source": region[sources],
+            "is_partial": is_partial[rows] | is_partial[sources],
+        }
+    )
+
+
+def _align_in_full(regions: DataFrame, pairs: DataFrame, seeding: Seeding) -> DataFrame:
+    """The passages of each ``region`` and ``source``, from all seeds that they have in common."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            both = (Ragged.from_binary(batch[side], np.uint32) for side in ("words", "others"))
+            rows, found = [], []
+            for row, sides in enumerate(zip(*both)):
+                matches, views = all_matches(*sides, seeding.seed_words), map(memoryview, sides)
+                found += common_passages(matches, *views, seeding.min_words, seeding.max_gap)
+                rows += [row] * (len(found) - len(rows))
+            spans = np.array(found, int).reshape(-1, len(Passage._fields)).T.copy()
+            keys = {name: batch[name].take(np.array(rows, int)) for name in ("region", "source_id")}
+            yield keys | dict(zip(Passage._fields, spans))
+
+    words = regions.select("region", "words")
+    pairs = pairs.select("region", "source", "source_id").distinct()
+    pairs = lookup(lookup(pairs, words.toDF("source", "others"), "source"), words, "region")
+    spread = pairs.repartition(shuffle_width(regions.sparkSession), "region", "source")
+    return map_batches(spread, align, _PASSAGE_SCHEMA)
+
+
 def _merge_overlaps(passages: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
