@@ -106,3 +106,10 @@ def final_plan(result: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffles_on_disk(spark: SparkSession) -> set[str]:
+    """The ids of the shuffles that have files in a local session's scratch folders."""
+    disk = spark._jsc.sc().env().blockManager().diskBlockManager()
+    names = (name for top in disk.localDirsString() for *_, own in os.walk(top) for name in own)
+    return {name.split("_")[1] for name in names if name.startswith("shuffle_")}

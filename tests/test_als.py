@@ -11,13 +11,13 @@ import pandas as pd
 import pytest
 from pyspark.ml.recommendation import ALS
 
-from tasteloom.models import als
+from tasteloom.models import als, least_squares
 from tasteloom.operators.recommend import predict_ratings
 from tasteloom.plans import scoring, training
 from tasteloom.sources.tables import read_table, table_path
 from tests import properties
 from tests.properties import complete_rows, side_vectors, stored_vectors
-from tests.support import assert_rows, load
+from tests.support import assert_rows, load, shuffles_on_disk
 
 SPLIT_HISTORIES = {"max_pairs_per_tile": 100}
 
@@ -43,6 +43,14 @@ def test_split_histories_give_the_same_model_as_one_tile(spark, awkward):
     np.testing.assert_allclose(side_vectors(split, "item"), side_vectors(whole, "item"), atol=1e-5)
 
 
+def test_a_fit_does_not_keep_the_shuffles_of_its_iterations(spark, planted):
+    train = read_table(spark, planted, "train_ratings")
+    with als.als_learner(train, 6, max_pairs_per_tile=4000) as fit:
+        earlier = shuffles_on_disk(spark)
+        fit(3, 0.01)
+        assert len(shuffles_on_disk(spark) - earlier) <= 2
+
+
 def test_many_tiles_fit_as_well_as_mllib(spark, planted):
     def error(predictions):
         return predictions.selectExpr("sqrt(avg(pow(prediction - rating, 2)))").first()[0]
