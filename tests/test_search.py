@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from unittest import mock
 
 import numpy as np
@@ -11,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from tasteloom.functions.arrow import from_matrix
 from tasteloom.operators import search
 from tasteloom.operators.cell_search import approximate_top_k
 from tasteloom.operators.search import EUCLIDEAN, INNER_PRODUCT, TileSizes, match_rows, top_k
@@ -74,6 +76,35 @@ def test_a_tile_is_exact_despite_estimates_and_early_stops(metric, queries, item
     assert actual == brute_force(queries, items, k, metric, hidden)
 
 
+def random_tile(n_queries, n_items):
+    """The queries and items of one tile, in which every query visits all of eight cells."""
+    rng = np.random.default_rng(3)
+    queries = {
+        "block": np.zeros(n_queries, int),
+        "query_id": np.arange(n_queries),
+        "vector": from_matrix(rng.normal(size=(n_queries, 20))),
+        "hidden": from_matrix(np.empty((n_queries, 0), int)),
+        "cells": from_matrix(np.tile(np.arange(8), (n_queries, 1))),
+    }
+    ids, vectors = np.arange(n_items), from_matrix(rng.normal(size=(n_items, 20)))
+    return pa.table(queries), pa.table({"item_id": ids, "vector": vectors, "cell": ids % 8})
+
+
+def peak_bytes(work, *arguments):
+    tracemalloc.start()
+    try:
+        work(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@both_metrics
+def test_a_tile_makes_few_copies_of_its_vectors(metric):
+    queries, items = random_tile(10, 100_000)
+    assert peak_bytes(search._search_tile, queries, items, metric, 5) < 2.2 * items["vector"].nbytes
+
+
 @both_metrics
 def test_lists_merge_across_many_item_blocks(spark, monkeypatch, metric):
     monkeypatch.setattr(search, "MERGE_FAN_IN", 3)
