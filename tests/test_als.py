@@ -92,6 +92,14 @@ def test_implicit_model_finds_planted_tastes(spark, planted, tmp_path):
     assert json.loads(load(tmp_path, "results").settings[0])["rank"] == 4
 
 
+@pytest.mark.parametrize(("rank", "n_pairs"), [(10, 4_000_000), (200, 500_000)])
+def test_short_vectors_are_copied_to_fewer_and_larger_tiles(spark, awkward, rank, n_pairs):
+    stop = mock.patch.object(least_squares, "tile_count", side_effect=KeyboardInterrupt)
+    with stop as count, pytest.raises(KeyboardInterrupt):
+        als.fit_als(read_table(spark, awkward, "train_ratings"), rank)
+    assert count.call_args.args[-1] == n_pairs
+
+
 def test_published_lists_follow_from_their_factors_after_a_stop(spark, awkward, tmp_path):
     publish = partial(training.als_publish_recommendations, spark, awkward, str(tmp_path))
     lists = publish(rank=4, iterations=2)
