@@ -137,6 +137,19 @@ def test_refresh_with_split_histories_is_exact(spark, awkward, tmp_path):
     properties.check_refresh(entries.toPandas(), awkward, iterations=1)
 
 
+def test_a_refresh_keeps_only_the_shuffles_of_its_layout(spark, awkward, tmp_path):
+    train, items = (read_table(spark, awkward, name) for name in ("train_ratings", "item_factors"))
+    on_disk, run_once = [], als.run_once
+
+    def run_and_look(*step):
+        run_once(*step)
+        on_disk.append(shuffles_on_disk(spark))
+
+    with mock.patch.object(als, "run_once", run_and_look):
+        als.refresh(train, items, str(tmp_path), "x", iterations=3)
+    assert len(on_disk[-1] - on_disk[0]) <= 1
+
+
 def test_fold_in_adds_new_users_and_leaves_the_others(spark, awkward, tmp_path):
     result = training.fold_in_users(spark, awkward, str(tmp_path)).toPandas()
     properties.check_fold_in(result, awkward)
