@@ -14,7 +14,7 @@ from hypothesis.extra.numpy import arrays
 
 from tasteloom.functions.arrow import from_matrix
 from tasteloom.operators import search
-from tasteloom.operators.cell_search import approximate_top_k
+from tasteloom.operators.cell_search import _search_cells, approximate_top_k
 from tasteloom.operators.search import EUCLIDEAN, INNER_PRODUCT, TileSizes, match_rows, top_k
 from tasteloom.plans import fast_search, maps, scoring
 from tests.properties import check_approximate_lists, check_approximate_neighbors, stored_vectors
@@ -189,3 +189,7 @@ def test_the_study_reaches_each_recall_and_leaves_an_index_to_reuse(spark, tmp_p
     with mock.patch("tasteloom.operators.cell_search.build_index", side_effect=AssertionError):
         reused = scoring.approx_recommend(spark, data, index_dir=str(tmp_path))
     check_approximate_lists(reused.toPandas(), data)
+
+
+def test_a_cell_search_holds_the_candidates_of_few_queries_at_once():
+    assert peak_bytes(_search_cells, *random_tile(8192, 800), EUCLIDEAN, 100) < 100 * 2**20
