@@ -134,6 +134,17 @@ def test_blocks_that_cannot_improve_a_list_are_never_visited(spark, metric):
     assert first.sum() == 40 and second.sum() < 40 * len(second) / 4
 
 
+@both_metrics
+def test_later_blocks_return_only_what_could_enter_a_list(spark, metric):
+    rng = np.random.default_rng(4)
+    queries, items = rng.normal(size=(20, 12)), rng.normal(size=(400, 12))
+    frames = vector_frames(spark, queries, items)
+    with mock.patch.object(search, "merge_lists", wraps=search.merge_lists) as spy:
+        lists = top_k(*frames, 10, metric, sizes=TileSizes(max_items=50))
+    assert_rows(match_rows(lists), brute_force(queries, items, 10, metric))
+    assert spy.call_args.args[0].selectExpr("avg(size(matches))").first()[0] < 8
+
+
 @both_metrics
 @pytest.mark.parametrize("clustered", [True, False], ids=["clustered", "structureless"])
 def test_cell_search_goes_as_deep_as_the_data_needs(spark, metric, clustered):
