@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -113,3 +115,17 @@ def shuffles_on_disk(spark: SparkSession) -> set[str]:
     disk = spark._jsc.sc().env().blockManager().diskBlockManager()
     names = (name for top in disk.localDirsString() for *_, own in os.walk(top) for name in own)
     return {name.split("_")[1] for name in names if name.startswith("shuffle_")}
+
+
+@contextmanager
+def cleanup_of_writes(spark: SparkSession) -> Iterator[list[bool]]:
+    """Note whether each write drops its shuffles, as a garbage collection may also do by chance."""
+    drops, write = [], DataFrameWriter.parquet
+
+    def note_and_write(*arguments, **options):
+        setting = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+        drops.append(setting == "true")
+        write(*arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield drops

@@ -17,7 +17,7 @@ from tasteloom.plans import scoring, training
 from tasteloom.sources.tables import read_table, table_path
 from tests import properties
 from tests.properties import complete_rows, side_vectors, stored_vectors
-from tests.support import assert_rows, load, shuffles_on_disk
+from tests.support import assert_rows, cleanup_of_writes, load, shuffles_on_disk
 
 SPLIT_HISTORIES = {"max_pairs_per_tile": 100}
 
@@ -47,7 +47,9 @@ def test_a_fit_does_not_keep_the_shuffles_of_its_iterations(spark, planted):
     train = read_table(spark, planted, "train_ratings")
     with als.als_learner(train, 6, max_pairs_per_tile=4000) as fit:
         earlier = shuffles_on_disk(spark)
-        fit(3, 0.01)
+        with cleanup_of_writes(spark) as drops:
+            fit(3, 0.01)
+        assert len(drops) > 1 and all(drops)
         assert len(shuffles_on_disk(spark) - earlier) <= 2
 
 
