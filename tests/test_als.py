@@ -163,3 +163,10 @@ def test_fold_in_adds_new_users_and_leaves_the_others(spark, awkward, tmp_path):
 def test_fold_in_refuses_to_overwrite_its_input(spark, awkward):
     with pytest.raises(ValueError, match="cannot replace"):
         training.fold_in_users(spark, awkward, awkward)
+
+
+def test_explicit_vectors_are_stored_no_wider_than_they_are_used(spark, planted):
+    with als.als_learner(read_table(spark, planted, "train_ratings"), 1, None, 0, 4000) as fit:
+        with mock.patch.object(als, "finish_phase", wraps=als.finish_phase) as spy:
+            fit(3, 0.01)
+    assert dict(spy.call_args.args[0].dtypes)["features"] == "array<float>"
