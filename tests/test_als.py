@@ -8,11 +8,13 @@ from unittest import mock
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.recommendation import ALS
 
 from tasteloom.models import als, least_squares
 from tasteloom.operators.recommend import predict_ratings
+from tasteloom.operators.tiles import unpack
 from tasteloom.plans import scoring, training
 from tasteloom.sources.tables import read_table, table_path
 from tests import properties
@@ -170,3 +172,12 @@ def test_explicit_vectors_are_stored_no_wider_than_they_are_used(spark, planted)
         with mock.patch.object(als, "finish_phase", wraps=als.finish_phase) as spy:
             fit(3, 0.01)
     assert dict(spy.call_args.args[0].dtypes)["features"] == "array<float>"
+
+
+@pytest.mark.parametrize(("weight", "target", "n_bytes"), [(1, 4.5, 10), (300, 0.1, 17)])
+def test_histories_are_packed_as_narrowly_as_is_exact(weight, target, n_bytes):
+    lists = {"weights": [[float(weight)] * 5000], "targets": [[target] * 5000]}
+    lists["partners"] = [list(range(5000))]
+    parcels = least_squares._pack_histories(pa.table({"tile": [0], "raw_id": [7]} | lists))
+    assert unpack(parcels).select(list(lists)).to_pydict() == lists
+    assert parcels.nbytes < 5000 * n_bytes
