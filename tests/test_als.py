@@ -14,7 +14,7 @@ from pyspark.ml.recommendation import ALS
 
 from tasteloom.models import als, least_squares
 from tasteloom.operators.recommend import predict_ratings
-from tasteloom.operators.tiles import unpack
+from tasteloom.operators.tiles import cached_tiles, unpack
 from tasteloom.plans import scoring, training
 from tasteloom.sources.tables import read_table, table_path
 from tests import properties
@@ -181,3 +181,11 @@ def test_histories_are_packed_as_narrowly_as_is_exact(weight, target, n_bytes):
     parcels = least_squares._pack_histories(pa.table({"tile": [0], "raw_id": [7]} | lists))
     assert unpack(parcels).select(list(lists)).to_pydict() == lists
     assert parcels.nbytes < 5000 * n_bytes
+
+
+def test_a_finished_loop_leaves_no_shuffles_of_its_tiles(spark):
+    earlier = shuffles_on_disk(spark)
+    with cached_tiles(spark.range(99).selectExpr("int(id % 3) AS tile"), 3) as tiles:
+        assert shuffles_on_disk(spark) - earlier
+    assert not shuffles_on_disk(spark) - earlier
+    assert tiles.count() == 99
