@@ -16,6 +16,7 @@ from tasteloom.models import als, least_squares
 from tasteloom.operators.recommend import predict_ratings
 from tasteloom.operators.tiles import cached_tiles, unpack
 from tasteloom.plans import scoring, training
+from tasteloom.sources.sinks import stage_parquet
 from tasteloom.sources.tables import read_table, table_path
 from tests import properties
 from tests.properties import complete_rows, side_vectors, stored_vectors
@@ -189,3 +190,9 @@ def test_a_finished_loop_leaves_no_shuffles_of_its_tiles(spark):
         assert shuffles_on_disk(spark) - earlier
     assert not shuffles_on_disk(spark) - earlier
     assert tiles.count() == 99
+
+
+def test_stored_scores_do_not_keep_the_shuffles_of_their_search(spark, awkward, tmp_path):
+    with cleanup_of_writes(spark) as drops:
+        stage_parquet(scoring.recommend_top_k(spark, awkward), str(tmp_path), "lists")
+    assert drops[-1]
