@@ -196,3 +196,12 @@ def test_stored_scores_do_not_keep_the_shuffles_of_their_search(spark, awkward,
     with cleanup_of_writes(spark) as drops:
         stage_parquet(scoring.recommend_top_k(spark, awkward), str(tmp_path), "lists")
     assert drops[-1]
+
+
+def test_further_fits_do_not_go_through_the_pairs_again(spark, planted):
+    with als.als_learner(read_table(spark, planted, "train_ratings"), 1, None, 0, 4000) as fit:
+        pairs = set(fit.args[0].pairs.inputFiles())
+        stop = mock.patch.object(least_squares, "pack_batches", side_effect=KeyboardInterrupt)
+        with stop as send, pytest.raises(KeyboardInterrupt):
+            fit(3, 0.01)
+        assert pairs and pairs.isdisjoint(send.call_args.args[0].inputFiles())
