@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from tasteloom.functions.arrow import from_matrix
-from tasteloom.operators import search
+from tasteloom.operators import cell_search, search
 from tasteloom.operators.cell_search import _search_cells, approximate_top_k
 from tasteloom.operators.search import EUCLIDEAN, INNER_PRODUCT, TileSizes, match_rows, top_k
 from tasteloom.plans import fast_search, maps, scoring
@@ -204,3 +204,16 @@ def test_the_study_reaches_each_recall_and_leaves_an_index_to_reuse(spark, tmp_p
 
 def test_a_cell_search_holds_the_candidates_of_few_queries_at_once():
     assert peak_bytes(_search_cells, *random_tile(8192, 800), EUCLIDEAN, 100) < 100 * 2**20
+
+
+def test_a_block_is_told_only_of_its_own_cells(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(10, 4)), rng.normal(size=(900, 4))
+    queries, items = vector_frames(spark, *vectors)
+    index, everything = cell_search.build_index(items), cell_search.Depth(900, 0, 1.0)
+    with mock.patch.object(cell_search, "search_blocks", wraps=search.search_blocks) as spy:
+        sizes = TileSizes(max_items=150)
+        lists, _ = cell_search.search_index(queries, index, 5, EUCLIDEAN, everything, sizes)
+    assert_rows(match_rows(lists), brute_force(*vectors, 5, EUCLIDEAN))
+    n_named = spy.call_args.args[0].selectExpr("sum(size(cells))").first()[0]
+    assert n_named <= 10 * (len(index.sizes) + 5)
