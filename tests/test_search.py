@@ -217,3 +217,22 @@ def test_a_block_is_told_only_of_its_own_cells(spark):
     assert_rows(match_rows(lists), brute_force(*vectors, 5, EUCLIDEAN))
     n_named = spy.call_args.args[0].selectExpr("sum(size(cells))").first()[0]
     assert n_named <= 10 * (len(index.sizes) + 5)
+
+
+def test_a_tile_holds_its_items_but_only_a_batch_of_its_queries(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+    rng = np.random.default_rng(6)
+    queries, items = rng.normal(size=(2000, 3)), rng.normal(size=(70, 3))
+    search_blocks = search.search_blocks
+
+    def watched(visits, blocks, visitors, search_tile, sizes):
+        def search_batch(own_queries, own_items):
+            assert len(own_queries) <= 16 and len(own_items) == 70
+            return search_tile(own_queries, own_items)
+
+        return search_blocks(visits, blocks, visitors, search_batch, sizes)
+
+    monkeypatch.setattr(search, "search_blocks", watched)
+    frames = vector_frames(spark, queries, items)
+    lists = top_k(*frames, 2, INNER_PRODUCT, sizes=TileSizes(max_queries=50))
+    assert_rows(match_rows(lists), brute_force(queries, items, 2, INNER_PRODUCT))
