@@ -236,3 +236,12 @@ def test_a_tile_holds_its_items_but_only_a_batch_of_its_queries(spark, configure
     frames = vector_frames(spark, queries, items)
     lists = top_k(*frames, 2, INNER_PRODUCT, sizes=TileSizes(max_queries=50))
     assert_rows(match_rows(lists), brute_force(queries, items, 2, INNER_PRODUCT))
+
+
+def test_long_histories_are_masked_a_few_at_a_time():
+    queries, items = random_tile(128, 20_000)
+    hidden = from_matrix(np.tile(np.arange(3, 20_000), (128, 1)))
+    queries = queries.drop_columns("hidden").append_column("hidden", hidden)
+    assert peak_bytes(search._search_tile, queries, items, INNER_PRODUCT, 5) < hidden.nbytes
+    lists = search._search_tile(queries, items, INNER_PRODUCT, 5)["matches"].to_pylist()
+    assert [sorted(match["item_id"] for match in own) for own in lists] == [[0, 1, 2]] * 128
