@@ -205,3 +205,21 @@ def test_further_fits_do_not_go_through_the_pairs_again(spark, planted):
         with stop as send, pytest.raises(KeyboardInterrupt):
             fit(3, 0.01)
         assert pairs and pairs.isdisjoint(send.call_args.args[0].inputFiles())
+
+
+def test_vectors_that_many_tiles_want_are_packed_a_few_at_a_time(spark, monkeypatch):
+    address = least_squares._address
+
+    def watched(solved, dtype):
+        assert len(solved) < 3000
+        return address(solved, dtype)
+
+    monkeypatch.setattr(least_squares, "_address", watched)
+    vectors = spark.range(6000, numPartitions=1).selectExpr(
+        "id AS raw_id", "array(double(id), 1D) AS features", "sequence(0, 99) AS wanted_by"
+    )
+    sent = least_squares.PairTiles(vectors, {}, frozenset(), 0, 1).send(vectors).toArrow()
+    for tile in range(100):
+        received = least_squares.unpack(sent.filter(sent["tile"].to_numpy() == tile))
+        assert received["raw_id"].to_pylist() == list(range(6000))
+        assert received["features"].to_pylist() == [[number, 1] for number in range(6000)]
